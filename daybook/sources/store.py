@@ -76,3 +76,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return False
         raise
+
+
+def bucket_of(key: str | Iterable[str], buckets: int):
+    """Hash bucket of a key, ``0 <= bucket < buckets``."""
+    names = [key] if isinstance(key, str) else list(key)
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*[F.col(k) for k in names]), F.lit(int(buckets))).cast("int")
+
+
+def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, key: str | Iterable[str], order, buckets: int = 64) -> None:
+    """Merge ``batch`` into a keyed latest-state Parquet table.
+
+    The table is partitioned by a hash bucket of the key (``_bucket``). The
+    batch is reduced to its newest row per key, merged with the stored rows of
+    the buckets it touches, and those buckets are replaced with dynamic
+    partition overwrite; untouched buckets are not read or written. The merged
+    rows are checkpointed to the shared work folder first, so the overwrite
+    never reads the files it replaces. Merging the same batch again leaves the
+    table unchanged, and a failed merge leaves the old buckets in place.
+    """
+    from pyspark.sql import functions as F
+
+    from daybook.operators.versions import latest_by
+
+    keyed = batch.withColumn("_bucket", bucket_of(key, buckets))
+    newest = latest_by(keyed, key, order)
+    if not path_exists(spark, store_path):
+        write_partitioned(newest, store_path, "_bucket", mode="errorifexists")
+        return
+    touched = [r[0] for r in newest.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    existing = spark.read.parquet(store_path).where(F.col("_bucket").isin(touched))
+    merged = latest_by(existing.unionByName(newest), key, order)
+    checkpoint_root(spark)
+    merged = merged.checkpoint(eager=True)
+    write_partitioned(merged, store_path, "_bucket", mode="overwrite", dynamic=True)
