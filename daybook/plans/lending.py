@@ -65,8 +65,9 @@ def loan_daily_clean(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN
     return clean_columns(kept)
 
 
-def clean_columns(rows: DataFrame) -> DataFrame:
-    out = select_cols(rows, CLEAN_COLUMNS)
+def clean_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename the kept snapshot columns to the report names and read the balance as a number."""
+    out = select_cols(rows, {**{k: k for k in keep}, **CLEAN_COLUMNS})
     return out.withColumn("eop", read_money("eop").cast("double"))
 
 

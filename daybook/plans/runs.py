@@ -229,3 +229,83 @@ def run_window_filter_job(
 
 
 RUN_WINDOW_FILTER_SQL = "SELECT * FROM loan_snapshots WHERE mis_date_d = DATE '2021-07-31'"
+
+
+# ---------------------------------------------------------------- config-driven runs
+
+
+def request_settings(requests: DataFrame, request_id: int | None = None, job_name: str | None = None) -> dict:
+    """Typed settings of one valid request: the given id, else the latest valid request (of ``job_name``)."""
+    valid, _ = validate_run_requests(requests)
+    if request_id is not None:
+        valid = valid.where(F.col("request_id") == F.lit(int(request_id)))
+    elif job_name is not None:
+        valid = valid.where(F.col("job_name") == F.lit(job_name))
+    ordered = valid.join(requests.select("request_id", "requested_at"), "request_id").orderBy(
+        F.col("requested_at").desc(), F.col("request_id").desc()
+    )
+    row = ordered.select(*TYPED_COLUMNS).first()
+    if row is None:
+        raise ValueError("no valid run request matches")
+    return row.asDict()
+
+
+def window_of(settings: dict) -> RunWindow:
+    return RunWindow(
+        settings["run_mode"], settings["run_date"], settings["start_date"], settings["end_date"], settings["start_time"], settings["end_time"]
+    )
+
+
+def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
+    """Run the job a request names over the rows its settings select.
+
+    Snapshot-based daily jobs take the run window's rows; year-to-date and
+    distribution jobs take the run date; versioned sources take the captures
+    up to the window's end (all of them for a full scan).
+    """
+    from daybook.plans.collateral import typed_collateral
+    from daybook.plans.customers import customer_refresh
+    from daybook.plans.lending import branch_balance_distribution, clean_columns, loan_ytd_extract
+    from daybook.plans.schedules import schedule_refresh
+
+    job = settings["job_name"]
+    window = window_of(settings)
+    lo, hi = window.date_bounds() if window.start_time is None else (None, None)
+
+    def snaps() -> DataFrame:
+        return read_table(spark, tables_dir, "loan_snapshots")
+
+    if job == "loan_daily_clean":
+        rows = run_window_filter(snaps(), window).where(F.col("sector_id").between(1000, 1999))
+        return clean_columns(rows.withColumn("snapshot_date", F.col("mis_date_d")), keep=("snapshot_date",)).select(
+            "snapshot_date", "branch_code", "cus_id", "eop", "product_code"
+        )
+    if job == "loan_ytd_extract":
+        return loan_ytd_extract(snaps(), settings["run_date"])
+    if job == "branch_balance_distribution":
+        return branch_balance_distribution(snaps(), settings["run_date"])
+    if job == "customer_refresh":
+        captures = read_table(spark, tables_dir, "customer_versions")
+        if hi is not None:
+            captures = captures.where(F.col("date") <= F.lit(hi.strftime("%Y%m%d")))
+        return customer_refresh(captures)
+    if job == "schedule_refresh":
+        captures = read_table(spark, tables_dir, "repayment_schedules")
+        if hi is not None:
+            captures = captures.where(F.col("mis_date") <= F.lit(int(hi.strftime("%Y%m%d"))))
+        from_key = int(lo.strftime("%Y%m%d")) if lo is not None else 0
+        return schedule_refresh(captures, from_key)[0]
+    if job == "collateral_ingest":
+        docs = read_table(spark, tables_dir, "collateral_docs")
+        if hi is not None:
+            from daybook.functions.dates import business_date
+
+            docs = docs.where(business_date("captured_at", "Asia/Saigon").between(F.lit(lo), F.lit(hi)))
+        return typed_collateral(docs)[0]
+    raise ValueError(f"no job named {job!r}")
+
+
+def config_driven_run(spark: SparkSession, tables_dir: str, request_id: int | None = None, job_name: str | None = "loan_daily_clean") -> DataFrame:
+    """Read the run settings of a submitted request and run the job it names."""
+    settings = request_settings(read_table(spark, tables_dir, "run_requests"), request_id, job_name if request_id is None else None)
+    return run_job(spark, tables_dir, settings)
