@@ -77,7 +77,3 @@ def merge_customer_captures(spark: SparkSession, store_path: str, batch: DataFra
     upsert_latest(spark, store_path, batch, KEY, newest_first(), buckets)
     return spark.read.parquet(store_path).drop("_bucket")
 
-
-CUSTOMER_LATEST_UPSERT_SQL = f"""
-SELECT * FROM customer_versions QUALIFY row_number() OVER (PARTITION BY ma_kh ORDER BY {_ORDERED}) = 1
-"""

@@ -291,3 +291,32 @@ def branch_balance_normal_overlay(
 
 def normal_overlay_job(spark: SparkSession, tables_dir: str, day: dt.date | str = dt.date(2021, 8, 3), bins: int = 50) -> DataFrame:
     return branch_balance_normal_overlay(read_table(spark, tables_dir, "loan_snapshots"), day, bins)
+
+
+_BRANCH_TOTALS_0803_SQL = f"""
+SELECT ma_cn_pgd, CAST(COALESCE(SUM({money('du_no_cuoi_ky')}), 0) AS DOUBLE) AS x FROM loan_snapshots
+WHERE mis_date_d = DATE '2021-08-03' AND sector_id BETWEEN 1000 AND 1999 AND ma_cn_pgd IS NOT NULL GROUP BY 1
+"""
+
+BRANCH_BALANCE_DISTRIBUTION_SQL = f"""
+WITH t AS ({_BRANCH_TOTALS_0803_SQL}),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(*) AS n FROM t),
+p AS (SELECT lo, n, (hi - lo) / 50.0 AS w FROM s WHERE n > 0),
+g AS (SELECT x, least(greatest(CAST(floor((x - (SELECT lo FROM p)) / (SELECT w FROM p)) AS INT), 0), 49) AS g FROM t),
+b AS (SELECT CASE WHEN x < (SELECT lo FROM p) + g * (SELECT w FROM p) THEN g - 1
+                  WHEN g < 49 AND x >= (SELECT lo FROM p) + (g + 1) * (SELECT w FROM p) THEN g + 1 ELSE g END AS bin FROM g),
+c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY 1)
+SELECT CAST(r.i AS INT) AS bin, p.lo + r.i * p.w AS bin_lo, p.lo + (r.i + 1) * p.w AS bin_hi,
+       COALESCE(c.cnt, 0) AS count, COALESCE(c.cnt, 0) / (p.n * p.w) AS density
+FROM p JOIN range(50) r(i) ON TRUE LEFT JOIN c ON c.bin = r.i
+"""
+
+NORMAL_OVERLAY_SQL = f"""
+WITH h AS ({BRANCH_BALANCE_DISTRIBUTION_SQL}),
+m AS (SELECT avg(x) AS mu, stddev_pop(x) AS sigma FROM ({_BRANCH_TOTALS_0803_SQL}))
+SELECT bin, bin_lo, bin_hi, density,
+       exp(-0.5 * ((bin_lo - m.mu) / m.sigma) * ((bin_lo - m.mu) / m.sigma)) / (sqrt(2 * pi()) * m.sigma) AS pdf_lo,
+       exp(-0.5 * ((bin_hi - m.mu) / m.sigma) * ((bin_hi - m.mu) / m.sigma)) / (sqrt(2 * pi()) * m.sigma) AS pdf_hi
+FROM h JOIN m ON TRUE
+"""

@@ -56,10 +56,3 @@ def rewrite_window(
     write_partitioned(batch.select(*LOAN_SNAPSHOTS.fieldNames()), store_path, PARTITION, mode="overwrite", dynamic=True)
     return read_snapshot_store(spark, store_path)
 
-
-SNAPSHOT_REWRITE_WINDOW_SQL = """
-SELECT * FROM loan_snapshots WHERE mis_date_d <> DATE '2021-08-31'
-UNION ALL
-SELECT DISTINCT * FROM loan_snapshots WHERE mis_date_d = DATE '2021-08-31'
-QUALIFY max(etl_ts) OVER (PARTITION BY loan_id, mis_date_d) = etl_ts
-"""

@@ -41,8 +41,3 @@ def collateral_latest_stream(
 def read_latest(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*COLLATERAL_DOCS.fieldNames())
 
-
-COLLATERAL_STREAM_LATEST_SQL = """
-SELECT DISTINCT doc_id, loan_id, captured_at, payload FROM collateral_docs
-QUALIFY max(captured_at) OVER (PARTITION BY doc_id) = captured_at
-"""

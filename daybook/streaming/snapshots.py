@@ -21,6 +21,8 @@ from daybook.sources.store import path_exists, write_partitioned
 from daybook.streaming.common import with_trigger
 
 BATCH_COL = "ingest_batch"
+# Schema of Spark's binaryFile source; only the path is selected, so file contents are never read.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def schema_matches(spark: SparkSession, path: str) -> str | None:
@@ -48,7 +50,7 @@ def snapshot_file_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append the rows of every landed snapshot file to the date-partitioned store once."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.load(landing_path).select("path")
