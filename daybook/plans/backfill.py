@@ -16,15 +16,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.operators.filters import _date, code_between
 from daybook.plans.lending import SECTOR_HI, SECTOR_LO, clean_columns
+from daybook.sources.schemas import flat_schema
 from daybook.sources.store import new_work_dir, path_exists, write_partitioned
 from daybook.sources.tables import read_table
 
-STORE_SCHEMA = StructType.fromDDL("branch_code string, cus_id string, eop double, product_code string, snapshot_date date")
-MANIFEST_SCHEMA = StructType.fromDDL("day date, rows_read bigint, rows_kept bigint")
+STORE_SCHEMA = flat_schema(("branch_code", "string"), ("cus_id", "string"), ("eop", "double"), ("product_code", "string"), ("snapshot_date", "date"))
+MANIFEST_SCHEMA = flat_schema(("day", "date"), ("rows_read", "bigint"), ("rows_kept", "bigint"))
 OUTPUT_COLUMNS = ("snapshot_date", "branch_code", "cus_id", "eop", "product_code")
 
 

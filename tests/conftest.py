@@ -53,10 +53,9 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd-row tables next to the test data")
+        pytest.skip("no odd-row tables in the test data folder")
     return odd
 
 
