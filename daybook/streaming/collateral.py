@@ -10,7 +10,10 @@ from daybook.sources.schemas import COLLATERAL_DOCS
 from daybook.sources.store import upsert_latest
 from daybook.streaming.common import read_landing, with_trigger
 
-LATEST_FIRST = [F.col("captured_at").desc()]
+
+
+def latest_first() -> list:
+    return [F.col("captured_at").desc()]
 
 
 def collateral_latest_stream(
@@ -32,7 +35,7 @@ def collateral_latest_stream(
     feed = read_landing(spark, landing_path, COLLATERAL_DOCS, max_files_per_trigger)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, store_path, batch, "doc_id", LATEST_FIRST, buckets)
+        upsert_latest(batch.sparkSession, store_path, batch, "doc_id", latest_first(), buckets)
 
     writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
