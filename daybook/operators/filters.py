@@ -29,8 +29,11 @@ def _date(value: dt.date | str) -> dt.date:
 
 
 def code_between(col: str, lo: int, hi: int) -> Column:
-    """Inclusive code range; NULL never matches."""
-    return F.coalesce(F.col(col).between(lo, hi), F.lit(False))
+    """Inclusive code range; NULL never matches (a NULL predicate drops the row).
+
+    Kept as a plain range so the Parquet scan receives it as pushed filters.
+    """
+    return F.col(col).between(lo, hi)
 
 
 def snapshot_filter(df: DataFrame, day: dt.date | str, code_col: str = "sector_id", lo: int = 1000, hi: int = 1999, date_col: str = "mis_date_d") -> DataFrame:
@@ -49,17 +52,16 @@ class ScopePeriod:
 
     def predicate(self, date_col: str, sector_col: str, product_col: str) -> Column:
         d = F.col(date_col)
-        when = F.lit(True)
+        parts = [F.col(sector_col).between(lo, hi) for lo, hi in self.sector_ranges]
+        parts += [(F.col(sector_col) == F.lit(sector)) & (F.col(product_col) == F.lit(product)) for sector, product in self.sector_products]
+        rule = parts[0] if parts else F.lit(False)
+        for p in parts[1:]:
+            rule = rule | p
         if self.start is not None:
-            when = when & (d >= F.lit(self.start))
+            rule = (d >= F.lit(self.start)) & rule
         if self.end is not None:
-            when = when & (d < F.lit(self.end))
-        rule = F.lit(False)
-        for lo, hi in self.sector_ranges:
-            rule = rule | F.col(sector_col).between(lo, hi)
-        for sector, product in self.sector_products:
-            rule = rule | ((F.col(sector_col) == F.lit(sector)) & (F.col(product_col) == F.lit(product)))
-        return when & rule
+            rule = (d < F.lit(self.end)) & rule
+        return rule
 
 
 # The loan-book scope: before 2021-01-01 sectors 1000-1013, or sector 1014 with
@@ -70,21 +72,32 @@ LOAN_SCOPE: tuple[ScopePeriod, ...] = (
 )
 
 
-def in_scope(
+def scope_predicate(
     rules: Sequence[ScopePeriod] = LOAN_SCOPE,
     date_col: str = "mis_date_d",
     sector_col: str = "sector_id",
     product_col: str = "t24_loan_code",
 ) -> Column:
-    """True when the rule in force on the row's own date keeps it; NULLs never match."""
-    pred = F.lit(False)
+    """The OR of the rules' predicates: TRUE, FALSE or NULL; as a filter it reaches the scan."""
+    pred = None
     for rule in rules:
-        pred = pred | rule.predicate(date_col, sector_col, product_col)
-    return F.coalesce(pred, F.lit(False))
+        p = rule.predicate(date_col, sector_col, product_col)
+        pred = p if pred is None else (pred | p)
+    return pred if pred is not None else F.lit(False)
+
+
+def in_scope(
+    rules: Sequence[ScopePeriod] = LOAN_SCOPE,
+    date_col: str = "mis_date_d",
+    sector_col: str = "sector_id",
+    product_col: str = "t24_loan_code",
+) -> Column:
+    """True when the rule in force on the row's own date keeps it, else false (NULLs never match)."""
+    return F.coalesce(scope_predicate(rules, date_col, sector_col, product_col), F.lit(False))
 
 
 def effective_dated_filter(df: DataFrame, rules: Sequence[ScopePeriod] = LOAN_SCOPE, date_col: str = "mis_date_d") -> DataFrame:
-    return df.where(in_scope(rules, date_col=date_col))
+    return df.where(scope_predicate(rules, date_col=date_col))
 
 
 def ytd_with_opening(df: DataFrame, run_date: dt.date | str, date_col: str = "mis_date_d", through: dt.date | str | None = None) -> DataFrame:

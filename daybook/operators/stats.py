@@ -56,16 +56,18 @@ def density_histogram(
         raise ValueError("bins must be at least 1")
     spark = df.sparkSession
     vals = df.select(F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    if bounds is not None:
+        vals = vals.where(F.col("x").between(float(bounds[0]), float(bounds[1])))
     lo_agg = F.lit(float(bounds[0])) if bounds is not None else F.min("x")
     hi_agg = F.lit(float(bounds[1])) if bounds is not None else F.max("x")
     summary = vals.agg(F.struct(lo_agg.alias("lo"), hi_agg.alias("hi"), F.count(F.lit(1)).alias("n")).alias("s")).scalar()
 
     def with_bounds(frame: DataFrame) -> DataFrame:
-        b = frame.withColumn("_s", summary)
         same = F.col("_s.lo") == F.col("_s.hi")
         lo = F.when(same, F.col("_s.lo") - F.lit(0.5)).otherwise(F.col("_s.lo"))
         hi = F.when(same, F.col("_s.hi") + F.lit(0.5)).otherwise(F.col("_s.hi"))
-        return b.withColumns({"_lo": lo, "_hi": hi, "_n": F.col("_s.n")}).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).drop("_s")
+        b = frame.withColumns({"_lo": lo, "_hi": hi, "_n": F.col("_s.n")})
+        return b.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).drop("_s")
 
     def edge(i: Column) -> Column:
         return F.col("_lo") + i.cast("double") * F.col("_w")
@@ -76,14 +78,17 @@ def density_histogram(
         .when((F.col("g") < bins - 1) & (F.col("x") >= edge(F.col("g") + 1)), F.col("g") + 1)
         .otherwise(F.col("g"))
     )
+    # No filter may refer to the summary: Catalyst would push it below the
+    # projection and copy the subquery into it.
     counts = (
-        with_bounds(vals)
-        .where(F.col("x").between(F.col("_lo"), F.col("_hi")))
+        with_bounds(vals.withColumn("_s", summary))
         .withColumn("g", guess)
         .groupBy(fixed.cast("int").alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = with_bounds(spark.range(bins).select(F.col("id").cast("int").alias("bin"))).where(F.col("_n") > 0)
+    one_row = spark.range(1).select(summary.alias("_s"))
+    bin_ids = F.when(F.col("_s.n") > 0, F.sequence(F.lit(0), F.lit(bins - 1)))
+    grid = with_bounds(one_row.select(F.explode(bin_ids).alias("bin"), "_s"))
     # counts has at most `bins` rows, so broadcasting it is bounded by the bin count.
     out = grid.join(F.broadcast(counts), "bin", "left")
     c = F.coalesce(F.col("count"), F.lit(0))
