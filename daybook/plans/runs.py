@@ -176,14 +176,15 @@ def run_request_coverage(requests: DataFrame, snapshots: DataFrame) -> DataFrame
     """Each valid request's reporting-date window and the snapshot rows inside it.
 
     Snapshots are first reduced to a count per reporting date (one map-side
-    combined aggregation). Each request's window is expanded into its days and
-    equi-joined with those counts, so no request is paired with raw rows and
-    no non-equi join is needed. A full scan takes the total row count.
+    combined aggregation, whose shuffle also feeds the full-scan total). Each
+    request's window is expanded into its days and equi-joined with those
+    counts, so no request is paired with raw rows and no non-equi join is
+    needed.
     """
     valid, _ = validate_run_requests(requests)
     windows = request_windows(valid)
     per_date = snapshots.groupBy("mis_date_d").agg(F.count(F.lit(1)).alias("_rows"))
-    total = snapshots.agg(F.count(F.lit(1))).scalar()
+    total = per_date.agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
     days = windows.where(F.col("window_start").isNotNull()).select(
         "request_id",
         F.explode(F.when(F.col("window_start") <= F.col("window_end"), F.sequence("window_start", "window_end", F.expr("INTERVAL 1 DAY")))).alias(
