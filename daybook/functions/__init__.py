@@ -14,6 +14,7 @@ from daybook.functions.dates import (
     prev_month_end,
     prev_month_start,
     shift_date,
+    to_date_any,
     week_end,
     week_start,
     year_start,
@@ -40,6 +41,7 @@ __all__ = [
     "prev_month_end",
     "prev_month_start",
     "shift_date",
+    "to_date_any",
     "week_end",
     "week_start",
     "year_start",

@@ -90,6 +90,25 @@ def parse_date_text(c: Column | str, strict: bool = True, name: str | None = Non
     )
 
 
+def to_date_any(c: Column | str, data_type: str, strict: bool = True) -> Column:
+    """Normalise a date held as text, a ``yyyyMMdd`` integer, a date or a timestamp into a date.
+
+    ``data_type`` is the column's Spark type name (as in ``DataFrame.dtypes``).
+    Text and integers follow :func:`parse_date_text`; timestamps keep their
+    calendar date (wall clock for ``TIMESTAMP_NTZ``).
+    """
+    col = _col(c)
+    if data_type == "date":
+        return col
+    if data_type in ("timestamp", "timestamp_ntz"):
+        return F.to_date(col)
+    if data_type in ("int", "bigint", "smallint", "tinyint"):
+        return parse_date_text(col.cast("string"), strict=strict, name=c if isinstance(c, str) else None)
+    if data_type == "string":
+        return parse_date_text(col, strict=strict, name=c if isinstance(c, str) else None)
+    raise TypeError(f"cannot read a date from a {data_type} column")
+
+
 def parse_timestamp_text(c: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` from text ``yyyy-MM-dd HH:mm:ss`` naming a real date and time, else NULL."""
     col = _col(c)
@@ -116,12 +135,12 @@ def business_date(ts: Column | str, zone: str) -> Column:
 
 
 def epoch_seconds_to_local(c: Column | str, zone: str) -> Column:
-    """Whole epoch seconds held as text (spaces ignored) to wall-clock time in ``zone``.
+    """Whole epoch seconds held as text (spaces ignored) or as an integer, to wall-clock time in ``zone``.
 
     NULL, empty or non-integer text and values whose local year falls outside
     1 to 9999 give NULL. Every value is read as seconds, whatever its length.
     """
-    text = F.trim(_col(c))
+    text = F.trim(_col(c).cast("string"))
     secs = F.when(text.rlike(INTEGER_TEXT_PATTERN), text.cast("bigint"))
     in_range = secs.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     utc_wall = F.timestamp_add("SECOND", F.when(in_range, secs), F.expr(_NTZ_EPOCH))

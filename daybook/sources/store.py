@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,15 +52,26 @@ def write_partitioned(
     partition_cols: str | Iterable[str],
     mode: str = "errorifexists",
     dynamic: bool = False,
+    files_per_partition: int | None = None,
+    spread_by: str | Iterable[str] | None = None,
 ) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
     ``dynamic`` with ``mode='overwrite'`` replaces only the partitions present
-    in ``df``. No shuffle is added: the writer sorts each task's rows by the
-    partition columns, so a large date stays spread over many tasks instead of
-    landing in one.
+    in ``df``. By default no shuffle is added: the writer sorts each task's
+    rows by the partition columns, so a large date stays spread over many
+    tasks. With ``files_per_partition`` the rows are first shuffled on the
+    partition columns plus a hash bucket of ``spread_by`` (a deterministic key,
+    so a retried task routes every row the same way), which bounds the number
+    of files per partition while a large partition still spreads over that
+    many tasks.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    if files_per_partition:
+        if spread_by is None:
+            raise ValueError("spread_by names the key that spreads a partition over its files")
+        spread = bucket_of(spread_by, files_per_partition)
+        df = df.repartition(*[F.col(c) for c in cols], spread)
     writer = df.write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -81,8 +93,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def bucket_of(key: str | Iterable[str], buckets: int):
     """Hash bucket of a key, ``0 <= bucket < buckets``."""
     names = [key] if isinstance(key, str) else list(key)
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(*[F.col(k) for k in names]), F.lit(int(buckets))).cast("int")
 
 
@@ -97,8 +107,6 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, key: s
     never reads the files it replaces. Merging the same batch again leaves the
     table unchanged, and a failed merge leaves the old buckets in place.
     """
-    from pyspark.sql import functions as F
-
     from daybook.operators.versions import latest_by
 
     keyed = batch.withColumn("_bucket", bucket_of(key, buckets))

@@ -47,9 +47,13 @@ def snapshot_file_stream(
     quarantine_path: str,
     checkpoint_path: str,
     trigger: str = "available_now",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
 ) -> StreamingQuery:
-    """Append the rows of every landed snapshot file to the date-partitioned store once."""
+    """Append the rows of every landed snapshot file to the date-partitioned store once.
+
+    ``max_files_per_trigger`` bounds the file names (and footers checked on the
+    driver) per micro-batch.
+    """
     reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -130,3 +130,23 @@ def test_money_is_summed_exactly(spark):
     df = one_col(spark, ["0.10"] * 10 + ["0.20"] * 10)
     total = df.agg(F.sum(read_money("v"))).first()[0]
     assert str(total) == "3.00"
+
+
+def test_dates_from_any_input_type(spark):
+    from daybook.functions import to_date_any
+
+    df = spark.createDataFrame(
+        [("20200101", 20200101, dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 23, 59)), (None, None, None, None)],
+        "s string, i int, d date, t timestamp_ntz",
+    )
+    row = df.select(*[to_date_any(c, k) for c, k in df.dtypes]).first()
+    assert tuple(row) == (dt.date(2020, 1, 1),) * 4
+    assert tuple(df.select(*[to_date_any(c, k) for c, k in df.dtypes]).collect()[1]) == (None,) * 4
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([(20200230,)], "i int").select(to_date_any("i", "int")).collect()
+
+
+def test_epoch_seconds_from_integers(spark):
+    df = spark.createDataFrame([(1622539916,), (None,)], "e bigint")
+    got = [r[0] for r in df.select(epoch_seconds_to_local("e", "UTC")).collect()]
+    assert got == [dt.datetime(2021, 6, 1, 9, 31, 56), None]

@@ -137,3 +137,16 @@ def test_run_request_quarantine_names_column_and_reason(spark, sf01):
     assert valid.count() + len(bad_ids) == requests.count()
     assert quarantine.where(F.col("column") == "run_mode").count() > 0
     assert set(quarantine.columns) == {"request_id", "column", "reason"}
+
+
+def test_bounded_files_per_partition(spark, sf001, tmp_path):
+    import glob
+
+    from daybook.sources.store import write_partitioned
+
+    snaps = read_table(spark, sf001, "loan_snapshots")
+    path = str(tmp_path / "spread")
+    write_partitioned(snaps, path, "mis_date_d", files_per_partition=2, spread_by="loan_id")
+    day_dirs = glob.glob(path + "/mis_date_d=*")
+    assert all(len(glob.glob(d + "/*.parquet")) <= 2 for d in day_dirs)
+    assert multiset(read_snapshot_store(spark, path)) == multiset(snaps)
