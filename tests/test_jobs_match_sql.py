@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import backfill, calendar, collateral, customers, exposure, lending, postings, runs, schedules, snapshots, tables
+from daybook.plans import backfill, calendar, collateral, customers, exposure, lending, portfolio, postings, runs, schedules, snapshots, tables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -65,6 +65,9 @@ CASES = [
     (collateral.collateral_ingest_job, collateral.COLLATERAL_INGEST_SQL),
     (collateral.loan_to_value_job, collateral.LOAN_TO_VALUE_SQL),
     (backfill.backfill_daily_clean_job, backfill.BACKFILL_DAILY_CLEAN_SQL),
+    (portfolio.product_group_balance_job, portfolio.PRODUCT_GROUP_BALANCE_SQL),
+    (portfolio.branch_rollforward_job, portfolio.BRANCH_ROLLFORWARD_SQL),
+    (portfolio.exposure_by_customer_type_job, portfolio.EXPOSURE_BY_CUSTOMER_TYPE_SQL),
 ]
 
 

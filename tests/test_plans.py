@@ -72,3 +72,18 @@ def test_duplicate_report_shuffles_the_snapshots_once(spark, sf01):
 def test_coverage_joins_requests_to_per_date_counts(spark, sf01):
     text = plan_text(runs.run_request_coverage_job(spark, sf01))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_rollforward_shuffles_the_snapshots_once(spark, sf01):
+    from daybook.plans import portfolio
+
+    text = plan_text(portfolio.branch_rollforward_job(spark, sf01))
+    assert text.count("Exchange hashpartitioning(loan_id") == 1
+    assert "SortMergeJoin" not in text
+
+
+def test_rollforward_balances_add_up(spark, sf01):
+    from daybook.plans import portfolio
+
+    for r in portfolio.branch_rollforward_job(spark, sf01).collect():
+        assert abs(r["opening"] + r["new_balance"] - r["left_balance"] + r["continuing_change"] - r["closing"]) < 1e-3
