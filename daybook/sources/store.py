@@ -25,8 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root
     if spark.sparkContext.master.startswith("local"):
@@ -79,7 +81,10 @@ def write_partitioned(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a store folder already holds data."""
+    """Whether a store folder already holds data (a local folder is checked directly)."""
+    if "://" not in path or path.startswith("file://"):
+        local = path[len("file://") :] if path.startswith("file://") else path
+        return os.path.isdir(local) and any(not n.startswith(".") and n != "_temporary" for n in os.listdir(local))
     try:
         spark.read.parquet(path).schema
         return True
