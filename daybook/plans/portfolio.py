@@ -78,15 +78,16 @@ def branch_rollforward(snapshots: DataFrame) -> DataFrame:
     change of the loans present at the branch on both dates, so that
     ``opening + new_balance - left_balance + continuing_change = closing``.
 
-    The snapshots are shuffled once, on the loan: the latest-load choice per
-    (loan, date) and the loan's previous and next rows (``lag``/``lead`` over
-    its dates) all use that partitioning, and the reporting calendar joins by
-    broadcast. Each row then emits a closing event for its own date and an
-    opening event for the next reporting date, and one aggregation sums them.
-    A loan has at most one row per reporting date, so no window grows with
-    the data volume.
+    The latest load per (loan, date) is chosen with a partial window group
+    limit before its shuffle, so re-loaded copies shrink map-side. The
+    remaining rows (at most one per loan and reporting date, so no window
+    grows with the data volume) are shuffled on the loan for its previous and
+    next rows (``lag``/``lead``); the reporting calendar joins by broadcast.
+    Each row then emits a closing event for its own date and an opening event
+    for the next reporting date, and one aggregation sums them. No join pairs
+    the large sides.
     """
-    rows = snapshots.select("loan_id", "mis_date_d", "sector_id", "ma_cn_pgd", "du_no_cuoi_ky", "etl_ts").repartition("loan_id")
+    rows = snapshots.select("loan_id", "mis_date_d", "sector_id", "ma_cn_pgd", "du_no_cuoi_ky", "etl_ts")
     latest = latest_by(rows, ["loan_id", "mis_date_d"], [F.col("etl_ts").desc()]).where(
         code_between("sector_id", 1000, 1999) & F.col("ma_cn_pgd").isNotNull()
     )

@@ -43,14 +43,13 @@ JOIN (SELECT loan_id, mis_date_d, max(etl_ts) AS etl_ts FROM loan_snapshots GROU
 def duplicate_snapshot_report(snapshots: DataFrame) -> DataFrame:
     """Per reporting date: rows, loans appearing more than once, exact copies and conflicting loans.
 
-    The table is shuffled once on (date, loan): that partitioning already
-    satisfies the grouping on all columns and on (date, loan), so the three
-    aggregation levels run without further exchanges until the small per-date
-    roll-up.
+    Three aggregation levels, each combined map-side before its shuffle:
+    copies of a row collapse into one counted row inside every map task, so
+    even a row re-loaded very many times sends at most one row per task
+    across the network; the per-loan level then sees distinct rows only.
     """
     cols = snapshots.columns
-    by_key = snapshots.repartition("mis_date_d", "loan_id")
-    distinct_rows = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = snapshots.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_loan = distinct_rows.groupBy("mis_date_d", "loan_id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )

@@ -63,10 +63,11 @@ def test_histogram_bounds_are_computed_once(spark, sf01):
     assert "ReusedSubquery" in final
 
 
-def test_duplicate_report_shuffles_the_snapshots_once(spark, sf01):
+def test_duplicate_report_combines_copies_before_shuffling(spark, sf01):
     df = snapshots.duplicate_snapshot_report_job(spark, sf01)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning(mis_date_d") == 2
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan_text(df)
+    assert text.count("HashAggregate") >= 6
 
 
 def test_coverage_joins_requests_to_per_date_counts(spark, sf01):
@@ -74,12 +75,12 @@ def test_coverage_joins_requests_to_per_date_counts(spark, sf01):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
-def test_rollforward_shuffles_the_snapshots_once(spark, sf01):
+def test_rollforward_reduces_copies_before_shuffling(spark, sf01):
     from daybook.plans import portfolio
 
     text = plan_text(portfolio.branch_rollforward_job(spark, sf01))
-    assert text.count("Exchange hashpartitioning(loan_id") == 1
-    assert "SortMergeJoin" not in text
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "SortMergeJoin" not in text and "CartesianProduct" not in text
 
 
 def test_rollforward_balances_add_up(spark, sf01):
