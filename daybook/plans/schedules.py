@@ -95,8 +95,27 @@ def schedule_refresh(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[Da
     return instalments.withColumn("amount", F.col("amount").cast("double")), quarantine
 
 
-def schedule_refresh_job(spark: SparkSession, tables_dir: str, from_key: int = FROM_KEY) -> DataFrame:
-    return schedule_refresh(read_table(spark, tables_dir, "repayment_schedules"), from_key)[0]
+def write_schedule_refresh(
+    spark: SparkSession, schedules: DataFrame, out_path: str, from_key: int = FROM_KEY, save_mode: str = "overwrite"
+) -> DataFrame:
+    """Write the instalment table and the quarantine under ``out_path``; returns the instalments read back.
+
+    ``out_path/instalments`` holds one row per instalment of each loan's latest
+    schedule; ``out_path/quarantine`` holds the loans left out, with the reason.
+    """
+    instalments, quarantine = schedule_refresh(schedules, from_key)
+    root = out_path.rstrip("/")
+    instalments.write.mode(save_mode).parquet(root + "/instalments")
+    quarantine.write.mode(save_mode).parquet(root + "/quarantine")
+    return spark.read.parquet(root + "/instalments")
+
+
+def schedule_refresh_job(spark: SparkSession, tables_dir: str, from_key: int = FROM_KEY, out_path: str | None = None) -> DataFrame:
+    """Refresh the instalment table into ``out_path`` (default: a new folder under the shared work folder)."""
+    from daybook.sources.store import new_work_dir
+
+    path = out_path or new_work_dir(spark, "schedules")
+    return write_schedule_refresh(spark, read_table(spark, tables_dir, "repayment_schedules"), path, from_key)
 
 
 def schedule_quarantine_job(spark: SparkSession, tables_dir: str, from_key: int = FROM_KEY) -> DataFrame:

@@ -150,3 +150,13 @@ def test_bounded_files_per_partition(spark, sf001, tmp_path):
     day_dirs = glob.glob(path + "/mis_date_d=*")
     assert all(len(glob.glob(d + "/*.parquet")) <= 2 for d in day_dirs)
     assert multiset(read_snapshot_store(spark, path)) == multiset(snaps)
+
+
+def test_schedule_refresh_writes_instalments_and_quarantine(spark, sf01, tmp_path):
+    from daybook.plans.schedules import write_schedule_refresh
+
+    schedules = read_table(spark, sf01, "repayment_schedules")
+    out = write_schedule_refresh(spark, schedules, str(tmp_path / "refresh"))
+    instalments, quarantine = schedule_refresh(schedules)
+    assert multiset(out) == multiset(instalments)
+    assert multiset(spark.read.parquet(str(tmp_path / "refresh" / "quarantine"))) == multiset(quarantine)
