@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import month_end, month_start
 
 
-def _date(value: dt.date | str) -> dt.date:
+def as_date(value: dt.date | str) -> dt.date:
+    """A ``datetime.date`` from a date, a datetime, or text ``yyyy-MM-dd`` / ``yyyyMMdd``."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -38,7 +38,7 @@ def code_between(col: str, lo: int, hi: int) -> Column:
 
 def snapshot_filter(df: DataFrame, day: dt.date | str, code_col: str = "sector_id", lo: int = 1000, hi: int = 1999, date_col: str = "mis_date_d") -> DataFrame:
     """Rows of one reporting date whose code lies in an inclusive range."""
-    return df.where((F.col(date_col) == F.lit(_date(day))) & code_between(code_col, lo, hi))
+    return df.where((F.col(date_col) == F.lit(as_date(day))) & code_between(code_col, lo, hi))
 
 
 @dataclass(frozen=True)
@@ -106,10 +106,10 @@ def ytd_with_opening(df: DataFrame, run_date: dt.date | str, date_col: str = "mi
     There is no upper bound unless ``through`` is given. Both bounds are
     literals, so the filter is a single range on the date column.
     """
-    opening = dt.date(_date(run_date).year - 1, 12, 31)
+    opening = dt.date(as_date(run_date).year - 1, 12, 31)
     pred = F.col(date_col) >= F.lit(opening)
     if through is not None:
-        pred = pred & (F.col(date_col) <= F.lit(_date(through)))
+        pred = pred & (F.col(date_col) <= F.lit(as_date(through)))
     return df.where(pred)
 
 
@@ -151,10 +151,10 @@ class RunWindow:
     def date_bounds(self) -> tuple[dt.date | None, dt.date | None]:
         """Inclusive reporting-date window; ``(None, None)`` for a full scan."""
         if self.start_date is not None:
-            return _date(self.start_date), _date(self.end_date)
+            return as_date(self.start_date), as_date(self.end_date)
         if self.run_mode == "full_scan":
             return None, None
-        day = _date(self.run_date)
+        day = as_date(self.run_date)
         if self.run_mode == "daily":
             return day, day
         first = day.replace(day=1)
@@ -195,8 +195,3 @@ def run_window_filter(
     if lo is None:
         return df
     return df.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
-
-
-def month_window(d: Column | str) -> tuple[Column, Column]:
-    """First and last day of a date column's month."""
-    return month_start(d), month_end(d)

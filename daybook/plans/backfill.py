@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.filters import _date, code_between
+from daybook.operators.filters import as_date, code_between
 from daybook.plans.lending import SECTOR_HI, SECTOR_LO, clean_columns
 from daybook.sources.schemas import flat_schema
 from daybook.sources.store import new_work_dir, path_exists, write_partitioned
@@ -60,7 +60,7 @@ def backfill_daily_clean(
     again completes the rest. A reversed range does nothing. Returns the
     per-day report (``day, rows_read, rows_kept``) of all finished days.
     """
-    lo, hi = _date(start_date), _date(end_date)
+    lo, hi = as_date(start_date), as_date(end_date)
     if days_per_job < 1:
         raise ValueError("days_per_job must be at least 1")
     wanted = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]

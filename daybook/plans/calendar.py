@@ -20,7 +20,7 @@ from daybook.functions.dates import (
     week_start,
     year_start,
 )
-from daybook.operators.filters import _date
+from daybook.operators.filters import as_date
 from daybook.operators.spine import date_spine, month_spine
 from daybook.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def loan_date_spine(
     snapshots: DataFrame, window_start: dt.date | str = dt.date(2021, 6, 1), window_end: dt.date | str = dt.date(2021, 8, 31)
 ) -> DataFrame:
     """Every day each loan is live within the window, both ends included, one row per (loan, day)."""
-    spine = date_spine(_loan_terms(snapshots), "ngay_vay", "ngay_dao_han", _date(window_start), _date(window_end), keep=("loan_id",))
+    spine = date_spine(_loan_terms(snapshots), "ngay_vay", "ngay_dao_han", as_date(window_start), as_date(window_end), keep=("loan_id",))
     return spine.distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import read_money
-from daybook.operators.filters import _date, code_between, instant_literal
+from daybook.operators.filters import as_date, code_between, instant_literal
 from daybook.operators.versions import latest_by
 from daybook.plans.sql import money
 from daybook.sources.schemas import COLLATERAL_DOCS
@@ -107,7 +107,7 @@ def loan_to_value(
     joined to the day's latest in-scope balance; both sides hold one row per
     loan before the join.
     """
-    d = _date(day)
+    d = as_date(day)
     cutoff = captured_before or dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     rows = snapshots.where((F.col("mis_date_d") == F.lit(d)) & code_between("sector_id", 1000, 1999))
     balances = latest_by(rows.select("loan_id", "etl_ts", "du_no_cuoi_ky"), "loan_id", [F.col("etl_ts").desc()]).select(

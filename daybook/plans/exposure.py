@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import week_start, yyyymm
 from daybook.functions.money import MONEY_TYPE, read_money
-from daybook.operators.filters import _date, code_between
+from daybook.operators.filters import as_date, code_between
 from daybook.operators.sampling import sample_exact_by_key, sample_fraction_by_key, top_n
 from daybook.operators.stats import approx_quantiles
 from daybook.operators.versions import latest_by
@@ -28,7 +28,7 @@ def _total(value) -> F.Column:
 
 def latest_in_scope_loans(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     """One row per loan on ``day`` among sector 1000-1999 rows: the latest load."""
-    rows = snapshots.where((F.col("mis_date_d") == F.lit(_date(day))) & code_between("sector_id", 1000, 1999))
+    rows = snapshots.where((F.col("mis_date_d") == F.lit(as_date(day))) & code_between("sector_id", 1000, 1999))
     return latest_by(rows, "loan_id", [F.col("etl_ts").desc()])
 
 
@@ -86,7 +86,7 @@ def new_loans_by_week(snapshots: DataFrame, since: dt.date | str = dt.date(2021,
         "loan_id",
         [F.col("mis_date_d").desc_nulls_last(), F.col("etl_ts").desc()],
     )
-    started = latest.where(F.col("ngay_vay") >= F.lit(_date(since)))
+    started = latest.where(F.col("ngay_vay") >= F.lit(as_date(since)))
     return started.groupBy(week_start("ngay_vay").alias("week_start"), F.col("t24_loan_code").alias("product_code")).agg(
         F.count(F.lit(1)).alias("new_loans")
     )
@@ -105,7 +105,7 @@ FROM l WHERE ngay_vay >= DATE '2021-01-01' GROUP BY 1, 2
 
 def top_balances(snapshots: DataFrame, day: dt.date | str = REPORT_DAY, n: int = 100) -> DataFrame:
     """The ``n`` rows of one day with the largest readable balances, ranked from 1."""
-    rows = snapshots.where(F.col("mis_date_d") == F.lit(_date(day))).select(
+    rows = snapshots.where(F.col("mis_date_d") == F.lit(as_date(day))).select(
         "loan_id", "ma_cn_pgd", "ma_kh", "t24_loan_code", read_money("du_no_cuoi_ky").alias("_bal"), "etl_ts"
     )
     rows = rows.where(F.col("_bal").isNotNull())
@@ -137,7 +137,7 @@ def approx_balance_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_distinct_customers(snapshots: DataFrame, day: dt.date | str = REPORT_DAY, rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct customers (HyperLogLog++, relative error ``rsd``) per branch on one day."""
-    rows = snapshots.where((F.col("mis_date_d") == F.lit(_date(day))) & F.col("ma_cn_pgd").isNotNull())
+    rows = snapshots.where((F.col("mis_date_d") == F.lit(as_date(day))) & F.col("ma_cn_pgd").isNotNull())
     return rows.groupBy(F.col("ma_cn_pgd").alias("branch_code")).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.trim("ma_kh"), rsd).alias("customers")
     )
@@ -164,7 +164,7 @@ WHERE CAST(('0x' || substr(md5('42:' || CAST(loan_id AS VARCHAR)), 1, 8)) AS UBI
 
 def sample_day_rows(snapshots: DataFrame, day: dt.date | str = REPORT_DAY, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of one day, ordered by seeded key hash, load time and balance text."""
-    rows = snapshots.where(F.col("mis_date_d") == F.lit(_date(day)))
+    rows = snapshots.where(F.col("mis_date_d") == F.lit(as_date(day)))
     return sample_exact_by_key(rows, n, seed, "loan_id", [F.col("etl_ts").asc(), F.col("du_no_cuoi_ky").asc_nulls_first()])
 
 

@@ -18,7 +18,7 @@ from daybook.operators.columns import select_cols
 from daybook.operators.filters import (
     LOAN_SCOPE,
     ScopePeriod,
-    _date,
+    as_date,
     code_between,
     effective_dated_filter,
     in_scope,
@@ -60,7 +60,7 @@ WHERE mis_date_d >= DATE '2020-12-31' AND {IN_SCOPE}
 
 def loan_daily_clean(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """One day's in-scope rows as ``branch_code, cus_id, eop, product_code``; eop read as a number."""
-    day = snapshots.where(F.col("mis_date_d") == F.lit(_date(run_date)))
+    day = snapshots.where(F.col("mis_date_d") == F.lit(as_date(run_date)))
     kept = day.where(code_between("sector_id", SECTOR_LO, SECTOR_HI))
     return clean_columns(kept)
 
@@ -79,7 +79,7 @@ def loan_daily_clean_with_counts(snapshots: DataFrame, run_date: dt.date | str =
     Observations ride along the one job that computes the result.
     """
     read_obs, kept_obs = Observation("read"), Observation("kept")
-    day = snapshots.where(F.col("mis_date_d") == F.lit(_date(run_date))).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    day = snapshots.where(F.col("mis_date_d") == F.lit(as_date(run_date))).observe(read_obs, F.count(F.lit(1)).alias("rows"))
     kept = clean_columns(day.where(code_between("sector_id", SECTOR_LO, SECTOR_HI)))
     kept = kept.observe(kept_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("eop").isNull()).alias("unreadable_eop"))
     return kept, read_obs, kept_obs

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import MONEY_TYPE, read_money
-from daybook.operators.filters import _date, code_between, in_scope
+from daybook.operators.filters import as_date, code_between, in_scope
 from daybook.operators.versions import latest_by
 from daybook.plans.customers import newest_first
 from daybook.plans.snapshots import snapshot_dedup_latest_load
@@ -178,7 +178,7 @@ def exposure_by_customer_type(snapshots: DataFrame, customers: DataFrame, day: d
     upper-cased; loans of customers without a capture form the NULL type.
     Both sides are reduced to one row per customer before the join.
     """
-    d = _date(day)
+    d = as_date(day)
     loans = snapshots.where((F.col("mis_date_d") == F.lit(d)) & code_between("sector_id", 1000, 1999))
     loans = latest_by(loans.select("loan_id", "ma_kh", "du_no_cuoi_ky", "etl_ts"), "loan_id", [F.col("etl_ts").desc()])
     per_customer = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import DECIMAL_TEXT_PATTERN, read_money
-from daybook.operators.filters import _date, date_key_filter
+from daybook.operators.filters import as_date, date_key_filter
 from daybook.operators.multivalue import explode_aligned, split_literal
 from daybook.plans.sql import money
 from daybook.sources.tables import read_table
@@ -169,7 +169,7 @@ def schedule_balance_gap(schedules: DataFrame, snapshots: DataFrame, day: dt.dat
     summed per loan, snapshots cut to the latest load of the day), so the join
     shuffles per-loan rows only.
     """
-    d = _date(day)
+    d = as_date(day)
     instalments, _ = schedule_instalments(schedules, from_key)
     remaining = instalments.groupBy("id").agg(
         F.coalesce(F.sum(F.when(F.col("due_date") > F.lit(d), F.col("amount"))), F.lit(0)).alias("remaining")

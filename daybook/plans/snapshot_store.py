@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.filters import _date
+from daybook.operators.filters import as_date
 from daybook.operators.versions import latest_by
 from daybook.sources.schemas import LOAN_SNAPSHOTS
 from daybook.sources.store import write_partitioned
@@ -44,7 +44,7 @@ def rewrite_window(
     """
     if window_days < 1:
         raise ValueError("the rewrite window must be at least one day")
-    hi = _date(run_date)
+    hi = as_date(run_date)
     lo = hi - dt.timedelta(days=window_days - 1)
     in_window = F.col(PARTITION).between(F.lit(lo), F.lit(hi))
     batch = latest_by(fresh.where(in_window), ["loan_id", PARTITION], [F.col("etl_ts").desc()])

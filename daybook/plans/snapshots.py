@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import is_decimal_text, read_money
-from daybook.operators.filters import _date
+from daybook.operators.filters import as_date
 from daybook.operators.spine import day_range
 from daybook.operators.versions import latest_by
 from daybook.plans.sql import money
@@ -153,7 +153,7 @@ def snapshot_day_completeness(snapshots: DataFrame, start: dt.date | str = dt.da
     Per-day counts are one aggregation over the date-filtered scan; the day
     spine and the day-over-day change work on one row per calendar day.
     """
-    lo, hi = _date(start), _date(end)
+    lo, hi = as_date(start), as_date(end)
     spark = snapshots.sparkSession
     per_day = (
         snapshots.where(F.col("mis_date_d").between(F.lit(lo), F.lit(hi)))
