@@ -15,8 +15,9 @@ import argparse
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from daybook.session import build_session
 from daybook.plans import (
     backfill,
     calendar,
@@ -135,7 +136,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = SparkSession.builder.appName(f"daybook-{args.job}").getOrCreate()
+    spark = build_session(f"daybook-{args.job}")
     result = JOBS[args.job](spark, args.tables, **parse_params(args.param))
     result.write.mode(args.mode).parquet(args.out)
     return 0

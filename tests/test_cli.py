@@ -15,3 +15,13 @@ def test_run_writes_the_result(spark, sf001, tmp_path, capsys):
     assert main(["run", "branch_balance_distribution", "--tables", sf001, "--out", out, "--param", "bins=10"]) == 0
     assert spark.read.parquet(out).count() == 10
     assert len(JOBS) >= 60
+
+
+def test_recommended_settings_fill_gaps_only(spark):
+    from daybook.session import RECOMMENDED_CONF, build_session
+
+    same = build_session("daybook-tests", extra={"spark.sql.shuffle.partitions": "8"})
+    assert same is spark
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "spark.sql.streaming.stateStore.providerClass" in RECOMMENDED_CONF
