@@ -282,3 +282,11 @@ def test_checked_union_reports_and_guards(spark):
         checked_union(base, spark.createDataFrame([("b", "3")], "k string, n string"))
     with pytest.raises(ValueError):
         checked_union(base, spark.createDataFrame([("b", 3, 1.0, 1)], "k string, n int, x double, extra int"))
+
+
+def test_exact_sample_with_prefilter_equals_plain(spark):
+    df = spark.range(5000).select((F.col("id") % 1700).alias("k"), "id")
+    plain = sample_exact_by_key(df, 600, 7, "k", [F.col("id")])
+    cut = sample_exact_by_key(df, 600, 7, "k", [F.col("id")], prefilter_above=0)
+    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in cut.collect())
+    assert sample_exact_by_key(df, 9000, 7, "k", prefilter_above=0).count() == 5000
