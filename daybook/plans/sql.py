@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect).
+"""SQL fragments shared by the DuckDB statements that restate the jobs' results.
 
 Each job module keeps, beside its Spark code, a SQL constant that states the
 same result over the tables registered as views; the tests run both and compare.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running that SQL
+"""Every job that has a DuckDB statement of its result gives the same rows as DuckDB running it
 over the same tables, on the regular tables and on the odd-row tables."""
 
 from __future__ import annotations
