@@ -208,9 +208,11 @@ FROM loan_snapshots GROUP BY 1
 def branch_balance_change(snapshots: DataFrame) -> DataFrame:
     """Each branch's in-scope total against the previous reporting date of the table.
 
-    The reporting-date calendar (distinct dates, bounded by the number of
-    days) gets its previous date from a window over that small set; totals of
-    the previous date are then shifted onto the next one with an equi-join.
+    Totals per (date, branch) are one map-side combined aggregation. Each
+    total then emits two events: its value as ``eop`` on its own date, and as
+    ``prev_eop`` on the next reporting date of the table (from the small
+    reporting-date calendar, joined by broadcast). One more aggregation sums
+    the events, so the totals are computed once and no join pairs them.
     """
     totals = group_sum(
         snapshots.where(code_between("sector_id", SECTOR_LO, SECTOR_HI)).select(
@@ -221,21 +223,27 @@ def branch_balance_change(snapshots: DataFrame) -> DataFrame:
         "eop",
     )
     dates = snapshots.select("mis_date_d").where(F.col("mis_date_d").isNotNull()).distinct()
-    calendar = dates.select("mis_date_d", F.lag("mis_date_d").over(Window.orderBy("mis_date_d")).alias("prev_date")).where(
-        F.col("prev_date").isNotNull()
-    )
-    current = totals.join(calendar, "mis_date_d")
-    previous = totals.select(F.col("mis_date_d").alias("prev_date"), "branch_code", F.col("eop").alias("prev_eop")).join(calendar, "prev_date")
-    both = current.join(previous, ["mis_date_d", "prev_date", "branch_code"], "full")
+    order = Window.orderBy("mis_date_d")
+    calendar = dates.select("mis_date_d", F.lag("mis_date_d").over(order).alias("prev_date"), F.lead("mis_date_d").over(order).alias("next_date"))
+    # The calendar holds one row per reporting date, so its broadcast is bounded by the calendar.
+    dated = totals.join(F.broadcast(calendar), "mis_date_d")
     zero = F.lit(0).cast(MONEY_TYPE)
-    eop, prev = F.coalesce("eop", zero), F.coalesce("prev_eop", zero)
-    return both.select(
-        "mis_date_d",
+    events = F.filter(
+        F.array(
+            F.when(F.col("prev_date").isNotNull(), F.struct(F.col("mis_date_d").alias("d"), F.col("prev_date").alias("p"), F.col("eop").alias("cur"), zero.alias("prev"))),
+            F.when(F.col("next_date").isNotNull(), F.struct(F.col("next_date").alias("d"), F.col("mis_date_d").alias("p"), zero.alias("cur"), F.col("eop").alias("prev"))),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    flat = dated.select("branch_code", F.explode(events).alias("e")).select("branch_code", "e.*")
+    summed = flat.groupBy("d", "branch_code", "p").agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
+    return summed.select(
+        F.col("d").alias("mis_date_d"),
         "branch_code",
-        "prev_date",
-        eop.cast("double").alias("eop"),
-        prev.cast("double").alias("prev_eop"),
-        (eop - prev).cast("double").alias("change"),
+        F.col("p").alias("prev_date"),
+        F.col("cur").cast("double").alias("eop"),
+        F.col("prev").cast("double").alias("prev_eop"),
+        (F.col("cur") - F.col("prev")).cast("double").alias("change"),
     )
 
 

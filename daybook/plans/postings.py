@@ -76,8 +76,20 @@ def daily_totals(postings: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
 
 
 def posting_daily_totals(postings: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
-    """Number and amount of postings per business date and type, each posting counted once."""
-    return daily_totals(posting_dedup(postings), zone)
+    """Number and amount of postings per business date and type, each posting counted once.
+
+    Copies of a posting are identical, so grouping by (posting, date, type)
+    with ``max(amount)`` keeps one amount per posting; both aggregation levels
+    are hash aggregations with fixed-width buffers, combined map-side.
+    """
+    per_posting = (
+        with_business_date(postings, zone)
+        .groupBy("posting_id", "business_date", "txn_type")
+        .agg(F.max("amount").alias("amount"))
+    )
+    return per_posting.groupBy("business_date", "txn_type").agg(
+        F.count(F.lit(1)).alias("postings"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    )
 
 
 def posting_daily_totals_job(spark: SparkSession, tables_dir: str, zone: str = BANK_ZONE) -> DataFrame:

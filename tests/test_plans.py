@@ -88,3 +88,15 @@ def test_rollforward_balances_add_up(spark, sf01):
 
     for r in portfolio.branch_rollforward_job(spark, sf01).collect():
         assert abs(r["opening"] + r["new_balance"] - r["left_balance"] + r["continuing_change"] - r["closing"]) < 1e-3
+
+
+def test_balance_change_computes_totals_once_without_joining_them(spark, sf01):
+    text = plan_text(lending.branch_balance_change_job(spark, sf01))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "du_no_cuoi_ky" in line]
+    assert len(scans) == 1
+
+
+def test_posting_totals_use_hash_aggregation(spark, sf01):
+    text = plan_text(postings.posting_daily_totals_job(spark, sf01))
+    assert "SortAggregate" not in text
