@@ -160,3 +160,14 @@ def test_schedule_refresh_writes_instalments_and_quarantine(spark, sf01, tmp_pat
     instalments, quarantine = schedule_refresh(schedules)
     assert multiset(out) == multiset(instalments)
     assert multiset(spark.read.parquet(str(tmp_path / "refresh" / "quarantine"))) == multiset(quarantine)
+
+
+def test_documents_from_json_lines_land_the_same(spark, sf1, tmp_path):
+    docs = read_documents(spark, table_path(sf1, "collateral_docs"))
+    json_dir = str(tmp_path / "docs_json")
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    docs.write.options(**micros).json(json_dir)
+    from_json_lines = read_documents(spark, json_dir, fmt="json", options=micros)
+    a = collateral_ingest(from_json_lines, str(tmp_path / "a"), str(tmp_path / "qa"))
+    b = collateral_ingest(docs, str(tmp_path / "b"), str(tmp_path / "qb"))
+    assert multiset(a) == multiset(b)
