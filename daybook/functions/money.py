@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # (or a bare fraction), optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A decimal whose digits are all zero, with any exponent: the value is 0.
+ZERO_TEXT_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
+
 # Exact money type: 36 integer digits and cents.
 MONEY_TYPE = "decimal(38,2)"
 
@@ -30,9 +33,16 @@ def is_decimal_text(c: Column | str) -> Column:
 
 
 def read_money(c: Column | str) -> Column:
-    """Space-trimmed text read as exact money, NULL when it is not a decimal number."""
+    """Space-trimmed text read as exact money, NULL when it is not a decimal number.
+
+    Values round half up to cents; values beyond 36 integer digits are NULL.
+    Zero written with a large exponent (``0E100``) is 0, which a plain decimal
+    cast would reject.
+    """
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(MONEY_TYPE))
+    return F.when(text.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(MONEY_TYPE)).when(
+        text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(MONEY_TYPE)
+    )
 
 
 def read_money_double(c: Column | str) -> Column:

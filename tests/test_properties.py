@@ -44,3 +44,55 @@ def test_latest_load_is_idempotent(spark, sf01):
     once = snapshot_dedup_latest_load(read_table(spark, sf01, "loan_snapshots"))
     twice = snapshot_dedup_latest_load(once)
     assert canon(once.collect()) == canon(twice.collect())
+
+
+def _python_money(text):
+    """Plain-Python reading of balance text: trimmed, plain or scientific decimal, rounded half up to cents."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    exact = Decimal(t)
+    if exact == 0:
+        return Decimal("0.00")
+    if abs(exact) >= Decimal(10) ** 36:
+        return None
+    return exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+money_text = st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789.-+eE ,", max_size=12),
+    st.from_regex(r"\A ?[+-]?[0-9]{1,9}(\.[0-9]{0,3})?([eE][+-]?[0-9])? ?\Z"),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(money_text, min_size=1, max_size=40))
+def test_money_reader_matches_plain_python(spark, texts):
+    from daybook.functions.money import read_money
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(read_money("t")).collect()]
+    assert got == [_python_money(t) for t in texts]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.sampled_from([0.0, 0.1, 0.2, 0.3, 0.7, 1.0, 2.5, 3.3, 10.0, -4.0]), min_size=1, max_size=60),
+    st.integers(min_value=1, max_value=12),
+)
+def test_histogram_matches_numpy(spark, values, bins):
+    import numpy as np
+
+    from daybook.operators.stats import density_histogram
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = density_histogram(df, "x", bins).orderBy("bin").collect()
+    counts, edges = np.histogram(np.array(values), bins)
+    assert [r["count"] for r in rows] == list(counts)
+    assert np.allclose([r["bin_lo"] for r in rows], edges[:-1])
