@@ -56,3 +56,22 @@ def rewrite_window(
     write_partitioned(batch.select(*LOAN_SNAPSHOTS.fieldNames()), store_path, PARTITION, mode="overwrite", dynamic=True)
     return read_snapshot_store(spark, store_path)
 
+
+
+def compact_store(
+    spark: SparkSession,
+    store_path: str,
+    out_path: str,
+    files_per_date: int = 8,
+    save_mode: str = "errorifexists",
+) -> DataFrame:
+    """Rewrite a snapshot store (for example one filled by micro-batches) as a
+    plain date-partitioned store with at most ``files_per_date`` files per date.
+
+    Rows are spread over the files of a date by a hash of the loan id, so a
+    large date still spreads over ``files_per_date`` tasks and a retried task
+    writes the same rows. The source store is left as it is.
+    """
+    rows = read_snapshot_store(spark, store_path)
+    write_partitioned(rows, out_path, PARTITION, mode=save_mode, files_per_partition=files_per_date, spread_by="loan_id")
+    return read_snapshot_store(spark, out_path)

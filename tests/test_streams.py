@@ -68,3 +68,19 @@ def test_collateral_latest_ignores_late_older_versions(spark, sf01, tmp_path):
     w = Window.partitionBy("doc_id")
     expected = docs.withColumn("_m", F.max("captured_at").over(w)).where(F.col("captured_at") == F.col("_m")).drop("_m").distinct()
     assert canon(got.collect()) == canon(expected.collect())
+
+
+def test_ingested_store_compacts_to_one_level(spark, sf001, tmp_path):
+    import glob
+
+    from daybook.plans.snapshot_store import compact_store
+
+    snaps = read_table(spark, sf001, "loan_snapshots")
+    landing, store, quarantine, cp = (str(tmp_path / x) for x in ("landing", "store", "quarantine", "cp"))
+    first, second = land_in_two_parts(snaps, "mis_date_d", landing, "2021-06-01")
+    first()
+    second()
+    snapshot_file_stream(spark, landing, store, quarantine, cp, max_files_per_trigger=1).awaitTermination()
+    compacted = compact_store(spark, store, str(tmp_path / "compact"), files_per_date=2)
+    assert canon(compacted.collect()) == canon(snaps.collect())
+    assert not glob.glob(str(tmp_path / "compact" / "*" / "ingest_batch=*"))
