@@ -1,6 +1,6 @@
 """Column expressions shared by the operators and jobs."""
 
-from daybook.functions.money import MONEY_TYPE, is_decimal_text, read_money, read_money_double
+from daybook.functions.money import MONEY_TYPE, exact_total, is_decimal_text, read_money, read_money_double
 from daybook.functions.flags import FALSE_TOKENS, TRUE_TOKENS, parse_flag
 from daybook.functions.dates import (
     business_date,
@@ -24,6 +24,7 @@ from daybook.functions.hashing import seeded_key_hash, unit_interval_from_hash
 
 __all__ = [
     "MONEY_TYPE",
+    "exact_total",
     "is_decimal_text",
     "read_money",
     "read_money_double",

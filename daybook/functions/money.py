@@ -48,3 +48,8 @@ def read_money(c: Column | str) -> Column:
 def read_money_double(c: Column | str) -> Column:
     """Like :func:`read_money`, as a double."""
     return read_money(c).cast("double")
+
+
+def exact_total(value: Column) -> Column:
+    """Aggregate: exact sum of money values as a double, 0 when there is none."""
+    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY_TYPE)).cast("double")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import week_start, yyyymm
-from daybook.functions.money import MONEY_TYPE, read_money
+from daybook.functions.money import exact_total, read_money
 from daybook.operators.filters import as_date, code_between
 from daybook.operators.sampling import sample_exact_by_key, sample_fraction_by_key, top_n
 from daybook.operators.stats import approx_quantiles
@@ -22,10 +22,6 @@ from daybook.sources.tables import read_table
 REPORT_DAY = dt.date(2021, 8, 31)
 
 
-def _total(value) -> F.Column:
-    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY_TYPE)).cast("double")
-
-
 def latest_in_scope_loans(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     """One row per loan on ``day`` among sector 1000-1999 rows: the latest load."""
     rows = snapshots.where((F.col("mis_date_d") == F.lit(as_date(day))) & code_between("sector_id", 1000, 1999))
@@ -39,7 +35,7 @@ def customer_exposure_daily(snapshots: DataFrame, day: dt.date | str = REPORT_DA
         loans.select("loan_id", F.trim("ma_kh").alias("ma_kh"), read_money("du_no_cuoi_ky").alias("v"))
         .where(F.col("ma_kh").isNotNull())
         .groupBy("ma_kh")
-        .agg(F.count_distinct("loan_id").alias("loans"), _total(F.col("v")).alias("exposure"))
+        .agg(F.count_distinct("loan_id").alias("loans"), exact_total(F.col("v")).alias("exposure"))
     )
 
 
@@ -64,7 +60,7 @@ def maturity_profile_by_month(snapshots: DataFrame, day: dt.date | str = REPORT_
     """In-scope loans and balance on one day by the month (``yyyyMM``) in which they mature."""
     loans = latest_in_scope_loans(snapshots.select("loan_id", "mis_date_d", "sector_id", "ngay_dao_han", "du_no_cuoi_ky", "etl_ts"), day)
     return loans.groupBy(yyyymm("ngay_dao_han").alias("maturity_month")).agg(
-        F.count(F.lit(1)).alias("loans"), _total(read_money("du_no_cuoi_ky")).alias("balance")
+        F.count(F.lit(1)).alias("loans"), exact_total(read_money("du_no_cuoi_ky")).alias("balance")
     )
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import MONEY_TYPE, read_money
+from daybook.functions.money import MONEY_TYPE, exact_total, read_money
 from daybook.operators.columns import select_cols
 from daybook.operators.filters import (
     LOAN_SCOPE,
@@ -36,10 +36,6 @@ SECTOR_LO, SECTOR_HI = 1000, 1999
 CLEAN_COLUMNS = {"ma_cn_pgd": "branch_code", "ma_kh": "cus_id", "du_no_cuoi_ky": "eop", "t24_loan_code": "product_code"}
 
 
-def _total(value) -> F.Column:
-    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY_TYPE)).cast("double")
-
-
 # ---------------------------------------------------------------- extracts
 
 
@@ -137,7 +133,7 @@ def area_balance_ytd(snapshots: DataFrame, branches: DataFrame, run_date: dt.dat
     areas = branches.select("ma_cn_pgd", "area_code").where(F.col("ma_cn_pgd").isNotNull())
     joined = rows.join(areas, "ma_cn_pgd", "left")
     return joined.groupBy(F.col("mis_date_d").alias("snapshot_date"), "area_code").agg(
-        _total(read_money("du_no_cuoi_ky")).alias("eop"),
+        exact_total(read_money("du_no_cuoi_ky")).alias("eop"),
         F.count_distinct("loan_id").alias("loans"),
     )
 
@@ -162,7 +158,7 @@ def month_end_branch_balance(snapshots: DataFrame) -> DataFrame:
         (F.col("mis_date_d") == F.last_day("mis_date_d")) & code_between("sector_id", SECTOR_LO, SECTOR_HI) & F.col("ma_cn_pgd").isNotNull()
     )
     return rows.groupBy(F.col("mis_date_d").alias("month_end"), F.col("ma_cn_pgd").alias("branch_code")).agg(
-        _total(read_money("du_no_cuoi_ky")).alias("eop"),
+        exact_total(read_money("du_no_cuoi_ky")).alias("eop"),
         F.count_distinct("loan_id").alias("loans"),
     )
 
@@ -187,7 +183,7 @@ def scope_balance_history(snapshots: DataFrame, rules: tuple[ScopePeriod, ...] =
         F.count_if(F.col("_in")).alias("in_scope_rows"),
         F.count_if(~F.col("_in")).alias("out_scope_rows"),
         F.count_distinct(F.when(F.col("_in"), F.col("loan_id"))).alias("loans"),
-        _total(F.when(F.col("_in"), read_money("du_no_cuoi_ky"))).alias("eop"),
+        exact_total(F.when(F.col("_in"), read_money("du_no_cuoi_ky"))).alias("eop"),
     )
 
 

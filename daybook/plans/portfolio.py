@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import MONEY_TYPE, read_money
+from daybook.functions.money import MONEY_TYPE, exact_total, read_money
 from daybook.operators.filters import as_date, code_between, in_scope
 from daybook.operators.versions import latest_by
 from daybook.plans.customers import newest_first
@@ -19,10 +19,6 @@ from daybook.plans.sql import IN_SCOPE, money
 from daybook.sources.tables import read_table
 
 
-def _total(value) -> F.Column:
-    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY_TYPE)).cast("double")
-
-
 def product_group_balance(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     """In-scope loans and balance per reporting date and product group.
 
@@ -36,7 +32,7 @@ def product_group_balance(snapshots: DataFrame, products: DataFrame) -> DataFram
     groups = products.select("t24_loan_code", "product_group").where(F.col("t24_loan_code").isNotNull())
     joined = latest.join(groups, "t24_loan_code", "left")
     return joined.groupBy("mis_date_d", "product_group").agg(
-        F.count(F.lit(1)).alias("loans"), _total(read_money("du_no_cuoi_ky")).alias("eop")
+        F.count(F.lit(1)).alias("loans"), exact_total(read_money("du_no_cuoi_ky")).alias("eop")
     )
 
 
