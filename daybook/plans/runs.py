@@ -252,9 +252,16 @@ def request_settings(requests: DataFrame, request_id: int | None = None, job_nam
 
 
 def window_of(settings: dict) -> RunWindow:
-    return RunWindow(
-        settings["run_mode"], settings["run_date"], settings["start_date"], settings["end_date"], settings["start_time"], settings["end_time"]
-    )
+    """The run window of typed settings.
+
+    Explicit times or dates win. Otherwise a daily run with a rewrite window
+    of N days covers the N days ending on the run date.
+    """
+    start, end = settings["start_date"], settings["end_date"]
+    days = settings.get("rewrite_date_window") or 1
+    if settings["run_mode"] == "daily" and start is None and settings["start_time"] is None and days > 1:
+        start, end = settings["run_date"] - dt.timedelta(days=days - 1), settings["run_date"]
+    return RunWindow(settings["run_mode"], settings["run_date"], start, end, settings["start_time"], settings["end_time"])
 
 
 def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:

@@ -171,3 +171,14 @@ def test_documents_from_json_lines_land_the_same(spark, sf1, tmp_path):
     a = collateral_ingest(from_json_lines, str(tmp_path / "a"), str(tmp_path / "qa"))
     b = collateral_ingest(docs, str(tmp_path / "b"), str(tmp_path / "qb"))
     assert multiset(a) == multiset(b)
+
+
+def test_daily_run_covers_its_rewrite_window():
+    from daybook.plans.runs import window_of
+
+    base = {"run_mode": "daily", "run_date": dt.date(2021, 7, 31), "start_date": None, "end_date": None, "start_time": None, "end_time": None}
+    assert window_of({**base, "rewrite_date_window": 1}).date_bounds() == (dt.date(2021, 7, 31), dt.date(2021, 7, 31))
+    assert window_of({**base, "rewrite_date_window": 7}).date_bounds() == (dt.date(2021, 7, 25), dt.date(2021, 7, 31))
+    explicit = {**base, "start_date": dt.date(2021, 7, 1), "end_date": dt.date(2021, 7, 2), "rewrite_date_window": 7}
+    assert window_of(explicit).date_bounds() == (dt.date(2021, 7, 1), dt.date(2021, 7, 2))
+    assert window_of({**base, "run_mode": "monthly", "rewrite_date_window": 7}).date_bounds() == (dt.date(2021, 7, 1), dt.date(2021, 7, 31))
