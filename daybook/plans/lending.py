@@ -224,14 +224,11 @@ def branch_balance_change(snapshots: DataFrame) -> DataFrame:
     # The calendar holds one row per reporting date, so its broadcast is bounded by the calendar.
     dated = totals.join(F.broadcast(calendar), "mis_date_d")
     zero = F.lit(0).cast(MONEY_TYPE)
-    events = F.filter(
-        F.array(
-            F.when(F.col("prev_date").isNotNull(), F.struct(F.col("mis_date_d").alias("d"), F.col("prev_date").alias("p"), F.col("eop").alias("cur"), zero.alias("prev"))),
-            F.when(F.col("next_date").isNotNull(), F.struct(F.col("next_date").alias("d"), F.col("mis_date_d").alias("p"), zero.alias("cur"), F.col("eop").alias("prev"))),
-        ),
-        lambda e: e.isNotNull(),
+    events = F.array(
+        F.when(F.col("prev_date").isNotNull(), F.struct(F.col("mis_date_d").alias("d"), F.col("prev_date").alias("p"), F.col("eop").alias("cur"), zero.alias("prev"))),
+        F.when(F.col("next_date").isNotNull(), F.struct(F.col("next_date").alias("d"), F.col("mis_date_d").alias("p"), zero.alias("cur"), F.col("eop").alias("prev"))),
     )
-    flat = dated.select("branch_code", F.explode(events).alias("e")).select("branch_code", "e.*")
+    flat = dated.select("branch_code", F.explode(events).alias("e")).where(F.col("e").isNotNull()).select("branch_code", "e.*")
     summed = flat.groupBy("d", "branch_code", "p").agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
     return summed.select(
         F.col("d").alias("mis_date_d"),

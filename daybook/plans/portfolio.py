@@ -122,11 +122,8 @@ def branch_rollforward(snapshots: DataFrame) -> DataFrame:
         c("next_date"), c("mis_date_d"), c("bal"), zero, none, zero,
         F.when(stays, none).otherwise(one), F.when(stays, zero).otherwise(c("bal")), zero,
     )
-    events = F.filter(
-        F.array(F.when(c("prev_date").isNotNull(), closing_event), F.when(c("next_date").isNotNull(), opening_event)),
-        lambda e: e.isNotNull(),
-    )
-    flat = dated.select("branch", F.explode(events).alias("e")).select(F.col("branch").alias("branch_code"), "e.*")
+    events = F.array(F.when(c("prev_date").isNotNull(), closing_event), F.when(c("next_date").isNotNull(), opening_event))
+    flat = dated.select("branch", F.explode(events).alias("e")).where(F.col("e").isNotNull()).select(F.col("branch").alias("branch_code"), "e.*")
     out = flat.groupBy("mis_date_d", "branch_code", "prev_date").agg(
         *[F.sum(m).alias(m) for m in ("opening", "new_loans", "new_balance", "left_loans", "left_balance", "continuing_change", "closing")]
     )
