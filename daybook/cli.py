@@ -137,10 +137,24 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(f"daybook-{args.job}")
-    result = JOBS[args.job](spark, args.tables, **parse_params(args.param))
+    params = parse_params(args.param)
+    if args.job == "loan_daily_clean":
+        return run_daily_clean(spark, args.tables, args.out, args.mode, params)
+    result = JOBS[args.job](spark, args.tables, **params)
     result.write.mode(args.mode).parquet(args.out)
     return 0
 
 
+def run_daily_clean(spark, tables_dir: str, out: str, mode: str, params: dict) -> int:
+    """Write the daily clean-up and print the rows read, kept and kept with an unreadable balance."""
+    from daybook.sources.tables import read_table
+
+    result, read_obs, kept_obs = lending.loan_daily_clean_with_counts(read_table(spark, tables_dir, "loan_snapshots"), **params)
+    result.write.mode(mode).parquet(out)
+    kept = kept_obs.get
+    print(f"rows read: {read_obs.get['rows']}, rows kept: {kept['rows']}, kept with unreadable balance: {kept['unreadable_eop']}")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

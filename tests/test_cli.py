@@ -25,3 +25,10 @@ def test_recommended_settings_fill_gaps_only(spark):
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert "spark.sql.streaming.stateStore.providerClass" in RECOMMENDED_CONF
+
+
+def test_daily_clean_reports_its_counts(spark, sf01, tmp_path, capsys):
+    out = str(tmp_path / "clean")
+    assert main(["run", "loan_daily_clean", "--tables", sf01, "--out", out, "--param", "run_date=2021-07-31"]) == 0
+    printed = capsys.readouterr().out
+    assert "rows read:" in printed and f"rows kept: {spark.read.parquet(out).count()}," in printed
