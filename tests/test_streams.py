@@ -84,3 +84,15 @@ def test_ingested_store_compacts_to_one_level(spark, sf001, tmp_path):
     compacted = compact_store(spark, store, str(tmp_path / "compact"), files_per_date=2)
     assert canon(compacted.collect()) == canon(snaps.collect())
     assert not glob.glob(str(tmp_path / "compact" / "*" / "ingest_batch=*"))
+
+
+def test_posting_streams_with_a_redelivery_horizon(spark, sf01, tmp_path):
+    feed = read_table(spark, sf01, "loan_postings")
+    landing = str(tmp_path / "landing")
+    first, second = land_in_two_parts(feed, "ingest_ts", landing, "2021-07-20 00:00:00")
+    first()
+    second()
+    posting_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "cp1"), max_files_per_trigger=1, redelivery_horizon="400 days").awaitTermination()
+    posting_totals_stream(spark, landing, str(tmp_path / "totals"), str(tmp_path / "cp2"), max_files_per_trigger=1, redelivery_horizon="400 days").awaitTermination()
+    assert canon(read_delivered(spark, str(tmp_path / "out")).collect()) == canon(posting_dedup(feed).collect())
+    assert canon(read_totals(spark, str(tmp_path / "totals")).collect()) == canon(posting_daily_totals(feed).collect())
