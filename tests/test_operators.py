@@ -290,3 +290,18 @@ def test_exact_sample_with_prefilter_equals_plain(spark):
     cut = sample_exact_by_key(df, 600, 7, "k", [F.col("id")], prefilter_above=0)
     assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in cut.collect())
     assert sample_exact_by_key(df, 9000, 7, "k", prefilter_above=0).count() == 5000
+
+
+def test_operators_compose_with_transform(spark, sf01):
+    from daybook.operators.columns import rename_cols, trim_cols
+    from daybook.operators.versions import squash
+    from daybook.sources.tables import table_path
+
+    customers = (
+        spark.read.parquet(table_path(sf01, "customer_versions"))
+        .transform(trim_cols, ["ma_kh", "cus_name"])
+        .transform(squash, primary_key="ma_kh", version_col="date")
+        .transform(rename_cols, {"ma_kh": "cus_id"})
+    )
+    assert customers.columns[0] == "cus_id" and "date" not in customers.columns
+    assert customers.count() == customers.select("cus_id").distinct().count()
