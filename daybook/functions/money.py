@@ -40,9 +40,8 @@ def read_money(c: Column | str) -> Column:
     cast would reject.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(MONEY_TYPE)).when(
-        text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(MONEY_TYPE)
-    )
+    zero = F.when(text.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(MONEY_TYPE))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.coalesce(text.try_cast(MONEY_TYPE), zero))
 
 
 def read_money_double(c: Column | str) -> Column:
