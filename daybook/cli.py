@@ -86,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "posting_dedup": postings.posting_dedup_job,
     "posting_daily_totals": postings.posting_daily_totals_job,
     "posting_increment": postings.posting_increment_job,
+    "posting_quality_check": postings.posting_quality_check_job,
     "business_date": postings.business_date_job,
     "epoch_to_timestamp": postings.epoch_to_timestamp_job,
     "parse_dates": runs.parse_dates_job,

@@ -119,3 +119,62 @@ POSTING_INCREMENT_SQL = """
 SELECT * FROM loan_postings
 WHERE ingest_ts >= TIMESTAMPTZ '2021-08-01 00:00:00+00' AND ingest_ts < TIMESTAMPTZ '2021-08-02 00:00:00+00'
 """
+
+
+def posting_quality_check(postings: DataFrame, zone: str = BANK_ZONE, late_after_hours: int = 24) -> DataFrame:
+    """Per business date of the event: counts of postings failing basic feed checks.
+
+    ``rows`` counts delivered rows and ``postings`` distinct posting ids;
+    ``redelivered`` is their difference. The other counts are over distinct
+    postings (copies are identical): ``late`` arrived more than
+    ``late_after_hours`` after the event, ``null_amount`` and
+    ``null_channel`` lack those fields, ``bad_epoch`` has epoch text that is
+    not whole seconds (NULL, ``NaN``, decimals), and ``epoch_mismatch`` has
+    readable epoch seconds that differ from the event time (such as values in
+    milliseconds).
+
+    Flags are computed per row as integers, so both aggregation levels are
+    hash aggregations with fixed-width buffers, combined map-side.
+    """
+    text = F.trim("posted_epoch")
+    secs = F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+    flags = with_business_date(postings, zone).select(
+        "posting_id",
+        "business_date",
+        (F.unix_micros("ingest_ts") - F.unix_micros("event_ts") > F.lit(late_after_hours * 3_600_000_000)).cast("int").alias("late"),
+        F.col("amount").isNull().cast("int").alias("null_amount"),
+        F.col("channel").isNull().cast("int").alias("null_channel"),
+        secs.isNull().cast("int").alias("bad_epoch"),
+        F.coalesce(secs != F.unix_seconds("event_ts"), F.lit(False)).cast("int").alias("epoch_mismatch"),
+    )
+    checks = ["late", "null_amount", "null_channel", "bad_epoch", "epoch_mismatch"]
+    per_posting = flags.groupBy("business_date", "posting_id").agg(F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in checks])
+    return per_posting.groupBy("business_date").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("postings"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
+        *[F.sum(c).cast("bigint").alias(c) for c in checks],
+    )
+
+
+def posting_quality_check_job(spark: SparkSession, tables_dir: str, zone: str = BANK_ZONE) -> DataFrame:
+    return posting_quality_check(read_table(spark, tables_dir, "loan_postings"), zone)
+
+
+POSTING_QUALITY_CHECK_SQL = """
+WITH r AS (
+  SELECT posting_id, CAST(timezone('Asia/Saigon', event_ts) AS DATE) AS business_date,
+         CAST(epoch_us(ingest_ts) - epoch_us(event_ts) > 24 * 3600000000 AS INT) AS late,
+         CAST(amount IS NULL AS INT) AS null_amount, CAST(channel IS NULL AS INT) AS null_channel,
+         CASE WHEN regexp_full_match(trim(posted_epoch), '[+-]?[0-9]{1,18}') THEN CAST(trim(posted_epoch) AS BIGINT) END AS secs,
+         epoch(event_ts) AS event_secs
+  FROM loan_postings),
+p AS (
+  SELECT business_date, posting_id, count(*) AS n, max(late) AS late, max(null_amount) AS null_amount, max(null_channel) AS null_channel,
+         max(CAST(secs IS NULL AS INT)) AS bad_epoch, max(CAST(COALESCE(secs <> CAST(floor(event_secs) AS BIGINT), FALSE) AS INT)) AS epoch_mismatch
+  FROM r GROUP BY 1, 2)
+SELECT business_date, CAST(sum(n) AS BIGINT) AS rows, count(*) AS postings, CAST(sum(n) - count(*) AS BIGINT) AS redelivered,
+       CAST(sum(late) AS BIGINT) AS late, CAST(sum(null_amount) AS BIGINT) AS null_amount, CAST(sum(null_channel) AS BIGINT) AS null_channel,
+       CAST(sum(bad_epoch) AS BIGINT) AS bad_epoch, CAST(sum(epoch_mismatch) AS BIGINT) AS epoch_mismatch
+FROM p GROUP BY 1
+"""

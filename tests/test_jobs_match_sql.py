@@ -40,6 +40,7 @@ CASES = [
     (postings.posting_dedup_job, postings.POSTING_DEDUP_SQL),
     (postings.posting_daily_totals_job, postings.POSTING_DAILY_TOTALS_SQL),
     (postings.posting_increment_job, postings.POSTING_INCREMENT_SQL),
+    (postings.posting_quality_check_job, postings.POSTING_QUALITY_CHECK_SQL),
     (lending.loan_ytd_extract_job, lending.LOAN_YTD_EXTRACT_SQL),
     (lending.loan_daily_clean_job, lending.LOAN_DAILY_CLEAN_SQL),
     (lending.branch_ytd_balance_job, lending.BRANCH_YTD_BALANCE_SQL),

@@ -98,5 +98,6 @@ def test_balance_change_computes_totals_once_without_joining_them(spark, sf01):
 
 
 def test_posting_totals_use_hash_aggregation(spark, sf01):
-    text = plan_text(postings.posting_daily_totals_job(spark, sf01))
-    assert "SortAggregate" not in text
+    for job in (postings.posting_daily_totals_job, postings.posting_quality_check_job):
+        text = plan_text(job(spark, sf01))
+        assert "SortAggregate" not in text and "ObjectHashAggregate" not in text
