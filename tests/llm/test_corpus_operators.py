@@ -21,7 +21,7 @@ from daybook.llm.simhash import close_links, drop_near_duplicates, fingerprint_l
 from daybook.llm.words import text_stats
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string, `group` string"
-WORDS = [f"w{k}é" if k % 7 == 0 else f"word{k}" for k in range(400)]
+WORDS = [a + b + c for a in ("b", "d", "st", "É", "k") for b in "aeiouüy" for c in ("n", "rt", "m", "sel", "x", "nd", "ß", "t", "l", "ck")]
 
 
 def prose(rng: random.Random, n: int) -> str:
