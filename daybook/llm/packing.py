@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from daybook.llm.tables import documents
 # Byte-level pre-tokenisation always starts a new token at such a space.
 _CUT = re.compile(r" (?=\S)")
 _TEXT_AT_ONCE = 1 << 20
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _ID_BYTES = 4
+_WORDS_AT_ONCE = 2000
 
 
 class WordEncoder:
@@ -39,21 +41,40 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = t = Tokenizer.from_str(tokenizer_json)
+        # In byte-level vocabularies this letter stands for a space.
+        self.spaced = np.array([(t.id_to_token(k) or "").startswith("Ġ") for k in range(t.get_vocab_size())])
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that follow a space: joined, then cut at the ids that start with one."""
+        plain = [w for w in words if " " not in w]
+        for k in range(0, len(plain), _WORDS_AT_ONCE):
+            some = plain[k : k + _WORDS_AT_ONCE]
+            ids = self._encode([" " + " ".join(some)])[0]
+            starts = np.flatnonzero(self.spaced[ids]) * _ID_BYTES
+            packed = ids.tobytes()
+            self.words.update(zip(some, [packed[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(packed)])]))
+        others = [w for w in words if " " in w]
+        self.words.update(zip(others, [ids.tobytes() for ids in self._encode([" " + w for w in others])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_CUT.split(t) for t in texts]
         starts = self._encode([s[0] for s in split])
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        new = list({w for s in split for w in s[1:]}.difference(self.words))
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn(list({w for s in split for w in s[1:]}.difference(self.words)))
         known = self.words.__getitem__
-        return [start + b"".join(map(known, s[1:])) for start, s in zip(starts, split)]
+        return [start.tobytes() + b"".join(map(known, s[1:])) for start, s in zip(starts, split)]
+
+
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that known words stay known."""
+    return WordEncoder(tokenizer_json)
 
 
 class Packer:
@@ -144,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         packer = Packer(size, open_windows, TaskContext.get().partitionId() << 40)
         id_arrow = None
 
