@@ -99,11 +99,13 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = contents.groupBy("high", "low", "content").agg(F.min("id").alias("keeper"), F.count(F.lit(1)).alias("copies"))
     row_id, row_hash = id_text_key(id_col, text_col)
     chunks = docs.select(F.col(id_col).alias("id"), row_id.alias("row_id"), row_hash.alias("row_hash"), F.explode(_chunks_column(text_col, min_lines, min_words, False)).alias("c"))
-    chunks = chunks.select("id", "row_id", "row_hash", "c.start", "c.size", "c.words", "c.high", "c.low", "c.first").distinct()
+    chunks = chunks.select("id", "row_id", "row_hash", "c.start", "c.size", "c.words", "c.high", "c.low", "c.first")
     # A chunk that repeats only within its own text has one copy here.
     inside = ~F.col("first")
     found = chunks.join(same.select("high", "low", "keeper", "copies"), ["high", "low"]).where(inside | (F.col("copies") > 1) & ~F.coalesce(F.col("id") == F.col("keeper"), F.col("keeper").isNull()))
-    return found.groupBy("row_id", "row_hash").agg(F.array_sort(F.collect_list(F.struct("start", "size"))).alias("spans"), F.sum("words").alias("words"))
+    # A set, since rows that repeat an id and text have the same chunks.
+    removed = found.groupBy("row_id", "row_hash").agg(F.array_sort(F.collect_set(F.struct("start", "size", "words"))).alias("spans"))
+    return removed.withColumn("words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["words"]))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, min_words: int = 12) -> DataFrame:
