@@ -8,10 +8,12 @@ that position. One pass finds the best segmentation of a text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from daybook.llm.tables import documents
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 
 
 @dataclass
@@ -29,7 +31,7 @@ class PieceCodec:
     """Encodes and decodes with the pieces, scores and normalisation of a SentencePiece model."""
 
     model: bytes
-    words: dict[str, list[int]] = field(default_factory=dict)
+    words: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -43,53 +45,52 @@ class PieceCodec:
         for k in plain:
             self.automaton.add_word(self.pieces[k], (len(self.pieces[k]), p.get_score(k), k))
         self.automaton.make_automaton()
+        self.letters = {self.pieces[k] for k in plain if len(self.pieces[k]) == 1}
         self.unknown_score = min((p.get_score(k) for k in plain), default=0.0) - _UNKNOWN_PENALTY
         # If pieces have spaces only at their start, no piece reaches into the next word.
         self.by_word = not any(SPACE in self.pieces[k].lstrip(SPACE) for k in plain)
 
     def segment(self, text: str) -> list[int]:
         """Piece numbers of the segmentation with the best total score; of equal ones, that with the longest last piece."""
-        best = [0.0] * (len(text) + 1)
-        came = [(0, -1)] * (len(text) + 1)
-        ends: list[list[tuple[int, float, int]]] = [[] for _ in text]
-        for end, piece in self.automaton.iter(text):
-            ends[end].append(piece)
-        for at, found in enumerate(ends, 1):
-            score, start, chosen = float("-inf"), at - 1, -1
-            for size, gain, piece in sorted(found, reverse=True):
-                if best[at - size] + gain > score:
-                    score, start, chosen = best[at - size] + gain, at - size, piece
-            if (not found or min(found)[0] > 1) and best[at - 1] + self.unknown_score > score:
-                score, start, chosen = best[at - 1] + self.unknown_score, at - 1, -1
-            best[at], came[at] = score, (start, chosen)
+        unknown = [k for k, letter in enumerate(text) if letter not in self.letters]
+        best = [0.0] + [float("-inf")] * len(text)
+        came = [(1, -1)] * (len(text) + 1)
+        for end, (size, gain, piece) in self._ends(text, unknown):
+            if best[end + 1 - size] + gain > best[end + 1]:
+                best[end + 1], came[end + 1] = best[end + 1 - size] + gain, (size, piece)
         ids, at = [], len(text)
         while at:
-            start, piece = came[at]
+            size, piece = came[at]
             if piece >= 0:
                 ids.append(piece)
             elif self.bytes:
-                ids += [self.bytes[b] for b in reversed(text[start:at].encode())]
+                ids += [self.bytes[b] for b in reversed(text[at - size : at].encode())]
             elif not ids or ids[-1] != self.processor.unk_id():
                 ids.append(self.processor.unk_id())
-            at = start
+            at -= size
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def _ends(self, text: str, unknown: list[int]) -> Iterable[tuple[int, tuple[int, float, int]]]:
+        """Pieces by their last position, longest first; letters that are no piece count as one, with a low score."""
+        found = self.automaton.iter(text)
+        if not unknown:
+            return found
+        return sorted([*found, *((k, (1, self.unknown_score, -1)) for k in unknown)], key=lambda x: (x[0], -x[1][0]))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Piece numbers of a text; each distinct word is segmented once."""
         normal = self.processor.normalize(text)
-        if not self.by_word:
-            return self.segment(normal)
+        if not self.by_word or SPACE * 2 in normal:
+            return np.array([k for word in (_words(normal) if self.by_word else [normal]) for k in self.segment(word)], np.int32)
+        first, *rest = normal.split(SPACE)
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        ids: list[int] = []
-        for word in _words(normal):
-            if (known := self.words.get(word)) is None:
-                known = self.segment(word)
-                if len(word) < 64:
-                    self.words[word] = known
-            ids += known
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+        for word in set(rest).difference(self.words):
+            self.words[word] = np.array(self.segment(SPACE + word), np.int32).tobytes()
+        start = np.array(self.segment(first), np.int32).tobytes()
+        return np.frombuffer(start + b"".join(map(self.words.__getitem__, rest)), np.int32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The normalised text; byte pieces are joined, and unknown pieces become U+2047."""
         parts = self.parts
         text = b"".join([parts[k] for k in ids]).decode("utf-8", "replace")
@@ -123,12 +124,22 @@ def _codec(model: bytes) -> PieceCodec:
 
 def encode_pieces(text: Column | str, model: bytes) -> Column:
     """Piece numbers of each text; none for null and empty texts."""
-    return arrow_udf(lambda texts: pa.array([_codec(model).encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")(text)
+
+    def of(texts: pa.Array) -> pa.Array:
+        lists = [_codec(model).encode(t.as_py() or "") for t in texts]
+        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *lists])))
+
+    return arrow_udf(of, "array<int>")(text)
 
 
 def decode_pieces(ids: Column | str, model: bytes) -> Column:
     """Text of each list of piece numbers; null lists give null."""
-    return arrow_udf(lambda lists: pa.array([None if x is None else _codec(model).decode(x) for x in lists.to_pylist()], pa.string()), "string")(ids)
+
+    def of(lists: pa.Array) -> pa.Array:
+        return pa.array([_codec(model).decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None for x in lists], pa.string())
+
+    return arrow_udf(of, "string")(ids)
 
 
 def encoded_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -78,7 +78,7 @@ def test_segmentation_equals_the_unigram_library():
     rng = random.Random(1)
     texts = ["", " ", "a", "  two  spaces ", "line\nbreak", "漢字 🙂 é", *("".join(rng.choice("the quick brown fox  éñ,.\n") for _ in range(80)) for _ in range(50))]
     for text in texts:
-        ids = codec.encode(text)
+        ids = codec.encode(text).tolist()
         assert ids == library.encode(text)
         assert codec.decode(ids) == text
 
