@@ -1,8 +1,8 @@
 """Web archives (WARC 1.1): writing pages as records and reading them back.
 
 Archives are written and read with Spark's text source, one record per "line";
-the version line that starts each record separates them. So files of any size
-are split over tasks and no file is held in memory. Payloads use chunked
+the version line that starts each record separates them. So no
+archive is held in memory, and uncompressed ones are split over tasks. Payloads use chunked
 transfer framing, whose breaks keep a version line out of every block.
 Blocks longer than a limit are written as segments and put together again.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from daybook.llm.words import as_bytes
+from daybook.llm.tables import checkpointed
 from daybook.sources.store import new_work_dir
 from daybook.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def _records(batches: Iterator[pa.RecordBatch], date: str, segment_bytes: int) -
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", min_revisit_bytes: int = 100, segment_bytes: int = 1 << 15, date: str | None = None) -> None:
-    """Write one record per page to new archives in the folder ``path``.
+    """Write one record per page to new gzip archives in the folder ``path``.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, that with the
     smallest id is stored and the others refer to it. A null payload is empty.
@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     refers_to = F.when(large & (F.col("stored") != F.col("page")), F.col("stored")).cast("string")
     records = rows.join(stored, "digest", "left").select(F.col("page").cast("string").alias("page"), "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "digest", refers_to.alias("refers_to"))
     written = records.mapInArrow(lambda batches: _records(batches, date, segment_bytes), "record binary")
-    written.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).text(path)
+    written.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def _parsed(record: bytes) -> tuple:
@@ -183,7 +183,7 @@ def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
     page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
-    records = read_archives(spark, path).select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), F.octet_length("payload").cast("bigint").alias("size"), F.sha2("payload", 256).alias("digest"))
+    records = checkpointed(read_archives(spark, path).select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), F.octet_length("payload").cast("bigint").alias("size"), F.sha2("payload", 256).alias("digest")))
     # A revisit has the payload of the record that it refers to.
     stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("size").alias("stored_size"), F.col("digest").alias("stored_digest"))
     return records.join(stored, "refers_to", "left").select("page_id", F.coalesce("size", "stored_size").alias("payload_bytes"), F.coalesce("digest", "stored_digest").alias("payload_digest"), "record_type", "refers_to")
