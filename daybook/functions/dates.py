@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-BASIC_DATE_PATTERN = r"^[0-9]{8}$"
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]{1,18}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+BASIC_DATE_PATTERN = r"^[0-9]{8}\z"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+INTEGER_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, widened by two days
 # so any zone offset still lands inside before the year check.
@@ -141,7 +141,7 @@ def epoch_seconds_to_local(c: Column | str, zone: str) -> Column:
     1 to 9999 give NULL. Every value is read as seconds, whatever its length.
     """
     text = F.trim(_col(c).cast("string"))
-    secs = F.when(text.rlike(INTEGER_TEXT_PATTERN), text.cast("bigint"))
+    secs = F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint"))
     in_range = secs.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     utc_wall = F.timestamp_add("SECOND", F.when(in_range, secs), F.expr(_NTZ_EPOCH))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)

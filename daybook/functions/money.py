@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # Plain or scientific decimal: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A decimal whose digits are all zero, with any exponent: the value is 0.
-ZERO_TEXT_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
+ZERO_TEXT_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 
 # Exact money type: 36 integer digits and cents.
 MONEY_TYPE = "decimal(38,2)"

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import business_date, epoch_seconds_to_local
+from daybook.functions.dates import INTEGER_TEXT_PATTERN, business_date, epoch_seconds_to_local
 from daybook.operators.filters import time_range
 from daybook.sources.tables import read_table
 
@@ -20,7 +20,7 @@ BANK_ZONE = "Asia/Saigon"
 
 def posting_dedup(postings: DataFrame) -> DataFrame:
     """One row per posting id (copies are identical); a hash aggregation with map-side combine."""
-    return postings.dropDuplicates(["posting_id"])
+    return postings.distinct()
 
 
 def posting_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def posting_quality_check(postings: DataFrame, zone: str = BANK_ZONE, late_after
     hash aggregations with fixed-width buffers, combined map-side.
     """
     text = F.trim("posted_epoch")
-    secs = F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+    secs = F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint"))
     flags = with_business_date(postings, zone).select(
         "posting_id",
         "business_date",

@@ -69,7 +69,7 @@ def validate_run_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     start_time = F.when(~_absent(c("start_time")), parse_timestamp_text("start_time"))
     end_time = F.when(~_absent(c("end_time")), parse_timestamp_text("end_time"))
     window_text = c("rewrite_date_window")
-    window = F.when(_absent(window_text), F.lit(1)).when(window_text.rlike(r"^[0-9]{1,9}$"), window_text.cast("int"))
+    window = F.when(_absent(window_text), F.lit(1)).when(window_text.rlike(r"\A[0-9]+\z"), window_text.try_cast("int"))
     regenerate = F.when(c("regenerate_id").isin(*TRUE_TOKENS), F.lit(True)).when(
         c("regenerate_id").isNull() | c("regenerate_id").isin(*FALSE_TOKENS), F.lit(False)
     )

@@ -81,18 +81,13 @@ def write_partitioned(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a store folder already holds data (a local folder is checked directly)."""
-    if "://" not in path or path.startswith("file://"):
-        local = path[len("file://") :] if path.startswith("file://") else path
-        return os.path.isdir(local) and any(not n.startswith(".") and n != "_temporary" for n in os.listdir(local))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return False
-        raise
+    """Whether a store folder already holds data, asked of the file system that Spark uses for the path."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    return any(not name.startswith(".") and name != "_temporary" for name in names)
 
 
 def bucket_of(key: str | Iterable[str], buckets: int):

@@ -14,18 +14,9 @@ from daybook.sources.store import write_partitioned
 from daybook.streaming.common import read_landing, with_trigger
 
 
-def deliver_once(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Drop copies of a posting id from a stream.
-
-    Without a horizon every delivered id stays in state, so a copy is dropped
-    however late it comes. With a horizon such as ``"30 days"`` the state
-    keeps ids only while the arrival-time watermark is within that horizon,
-    which bounds the state for large feeds; copies arriving later than the
-    horizon after the first delivery would then pass.
-    """
-    if redelivery_horizon is None:
-        return feed.dropDuplicates(["posting_id"])
-    return feed.withWatermark("ingest_ts", redelivery_horizon).dropDuplicatesWithinWatermark(["posting_id"])
+def deliver_once(feed: DataFrame) -> DataFrame:
+    """Drop copies of a posting id from a stream, however late they come; every delivered id stays in state."""
+    return feed.dropDuplicates(["posting_id"])
 
 
 def posting_dedup_stream(
@@ -35,19 +26,17 @@ def posting_dedup_stream(
     checkpoint_path: str,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Deliver each posting id once to a Parquet table, however late a copy arrives.
 
     De-duplication state holds every delivered posting id (a copy may come at
     any time, so no watermark can expire it); use a RocksDB state store for
-    large feeds, or pass ``redelivery_horizon`` to bound it (see
-    :func:`deliver_once`). The Parquet file sink commits each micro-batch through its
+    large feeds. The Parquet file sink commits each micro-batch through its
     metadata log, so output is exactly once across restarts.
     """
     feed = read_landing(spark, landing_path, LOAN_POSTINGS, max_files_per_trigger)
     writer = (
-        deliver_once(feed, redelivery_horizon)
+        deliver_once(feed)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink_path)
@@ -68,7 +57,6 @@ def posting_totals_stream(
     zone: str = BANK_ZONE,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep per business date and type posting counts and amounts current.
 
@@ -79,7 +67,7 @@ def posting_totals_stream(
     writes the same totals again, so the store stays right across restarts.
     """
     feed = read_landing(spark, landing_path, LOAN_POSTINGS, max_files_per_trigger)
-    totals = daily_totals(deliver_once(feed, redelivery_horizon), zone)
+    totals = daily_totals(deliver_once(feed), zone)
 
     def replace_groups(changed: DataFrame, _batch_id: int) -> None:
         write_partitioned(changed, store_path, ["business_date", "txn_type"], mode="overwrite", dynamic=True)

@@ -150,3 +150,11 @@ def test_epoch_seconds_from_integers(spark):
     df = spark.createDataFrame([(1622539916,), (None,)], "e bigint")
     got = [r[0] for r in df.select(epoch_seconds_to_local("e", "UTC")).collect()]
     assert got == [dt.datetime(2021, 6, 1, 9, 31, 56), None]
+
+
+def test_long_digit_strings_are_read_and_line_breaks_are_not(spark):
+    texts = ["00000000000000000000001625479871", "1625479871", "1625479871\n5", "9" * 30]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(epoch_seconds_to_local("t", "UTC").alias("at"), parse_timestamp_text(F.lit("2021-07-05 10:11:12\n")).alias("broken")).collect()
+    assert rows[0]["at"] == rows[1]["at"]
+    assert rows[0]["at"] is not None and rows[2]["at"] is None and rows[3]["at"] is None
+    assert rows[0]["broken"] is None

@@ -86,13 +86,11 @@ def test_ingested_store_compacts_to_one_level(spark, sf001, tmp_path):
     assert not glob.glob(str(tmp_path / "compact" / "*" / "ingest_batch=*"))
 
 
-def test_posting_streams_with_a_redelivery_horizon(spark, sf01, tmp_path):
-    feed = read_table(spark, sf01, "loan_postings")
+def test_first_deliveries_arrive_in_any_order(spark, sf01, tmp_path):
+    feed = read_table(spark, sf01, "loan_postings").limit(1)
     landing = str(tmp_path / "landing")
-    first, second = land_in_two_parts(feed, "ingest_ts", landing, "2021-07-20 00:00:00")
-    first()
-    second()
-    posting_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "cp1"), max_files_per_trigger=1, redelivery_horizon="400 days").awaitTermination()
-    posting_totals_stream(spark, landing, str(tmp_path / "totals"), str(tmp_path / "cp2"), max_files_per_trigger=1, redelivery_horizon="400 days").awaitTermination()
-    assert canon(read_delivered(spark, str(tmp_path / "out")).collect()) == canon(posting_dedup(feed).collect())
-    assert canon(read_totals(spark, str(tmp_path / "totals")).collect()) == canon(posting_daily_totals(feed).collect())
+    for k, arrival in enumerate(("2021-08-30", "2021-06-02", "2021-07-01")):
+        posting = feed.withColumns({"posting_id": F.lit(k).cast("bigint"), "ingest_ts": F.lit(arrival).cast("timestamp")})
+        posting.write.mode("append").parquet(landing)
+        posting_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+    assert {r.posting_id for r in read_delivered(spark, str(tmp_path / "out")).collect()} == {0, 1, 2}
