@@ -75,6 +75,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "flag_quarantine": tables.flag_quarantine_job,
     "add_rows": tables.add_rows_job,
     "empty_clone": tables.empty_clone_job,
+    "missing_columns": tables.missing_columns_job,
+    "branch_area_history": portfolio.branch_area_history_job,
     "checked_union": tables.checked_union_job,
     "explode_schedules_padded": schedules.explode_schedules_padded_job,
     "schedule_refresh": schedules.schedule_refresh_job,

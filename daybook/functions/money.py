@@ -3,7 +3,7 @@
 Balances arrive from the warehouse as varchar: padded, in scientific notation,
 digit-grouped, empty or ``N/A``. A balance is *readable* when, after removing
 surrounding spaces, it is a plain or scientific decimal number. Readable values
-are summed as ``decimal(38,2)`` so totals are exact to the cent, and only the
+are summed as ``decimal(38,6)`` so totals are exact, and only the
 final figure is turned into a double.
 """
 
@@ -19,8 +19,8 @@ DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal whose digits are all zero, with any exponent: the value is 0.
 ZERO_TEXT_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 
-# Exact money type: 36 integer digits and cents.
-MONEY_TYPE = "decimal(38,2)"
+# Exact money type: 32 integer digits and parts of a cent.
+MONEY_TYPE = "decimal(38,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,18 +35,20 @@ def is_decimal_text(c: Column | str) -> Column:
 def read_money(c: Column | str) -> Column:
     """Space-trimmed text read as exact money, NULL when it is not a decimal number.
 
-    Values round half up to cents; values beyond 36 integer digits are NULL.
-    Zero written with a large exponent (``0E100``) is 0, which a plain decimal
-    cast would reject.
+    Values round half up to six decimals. A value beyond 32 integer digits
+    fails the job, since a total without it would be wrong. Zero written with
+    a large exponent (``0E100``) is 0, which a plain decimal cast would reject.
     """
     text = F.trim(_col(c))
     zero = F.when(text.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(MONEY_TYPE))
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.coalesce(text.try_cast(MONEY_TYPE), zero))
+    too_large = F.raise_error(F.concat(F.lit("amount beyond 32 integer digits: "), text)).cast(MONEY_TYPE)
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.coalesce(text.try_cast(MONEY_TYPE), zero, too_large))
 
 
 def read_money_double(c: Column | str) -> Column:
-    """Like :func:`read_money`, as a double."""
-    return read_money(c).cast("double")
+    """Space-trimmed text read as a double of any size, NULL when it is not a decimal number."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
 
 
 def exact_total(value: Column) -> Column:

@@ -44,38 +44,10 @@ def sample_exact(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     return df.orderBy(F.rand(seed)).limit(int(n))
 
 
-def sample_exact_by_key(
-    df: DataFrame,
-    n: int,
-    seed: int,
-    key: str,
-    tie_breakers: Sequence[Column] = (),
-    prefilter_above: int = 1_000_000,
-) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, the smallest keyed hashes first, then ``tie_breakers``.
-
-    The final ordering merges the best ``n`` rows of every map task in one
-    task. For ``n`` above ``prefilter_above`` the rows are first cut to those
-    whose hash prefix lies under an estimated cutoff (a little above the
-    ``n / rows`` quantile). When at least ``n`` rows pass, every row of the
-    answer passes too (a larger prefix means a larger hash), so the result is
-    the same; otherwise the cut is skipped.
-    """
+def sample_exact_by_key(df: DataFrame, n: int, seed: int, key: str, tie_breakers: Sequence[Column] = ()) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, the smallest keyed hashes first, then ``tie_breakers``."""
     _check_size(n)
-    h = seeded_key_hash(seed, key)
-    order = [h.asc(), *tie_breakers]
-    if n <= prefilter_above:
-        return df.orderBy(*order).limit(int(n))
-    u = unit_interval_from_hash(h)
-    rows = df.count()
-    if rows <= n:
-        return df
-    q = min(1.0, 1.05 * n / rows + 1e-4)
-    cutoff = df.select(u.alias("_u")).approxQuantile("_u", [q], 0.001)[0]
-    cut = df.where(u <= F.lit(cutoff))
-    if cut.count() < n:
-        return df.orderBy(*order).limit(int(n))
-    return cut.orderBy(*order).limit(int(n))
+    return df.orderBy(seeded_key_hash(seed, key).asc(), *tie_breakers).limit(int(n))
 
 
 def head(df: DataFrame, n: int = 10, order: Sequence[Column] = ()) -> DataFrame:

@@ -52,10 +52,13 @@ def expect_schema(df: DataFrame, schema: StructType | DataFrame | Iterable[str])
     raise TypeError(f"cannot compare a schema with {type(schema).__name__}")
 
 
-def missing_columns(df: DataFrame, other: DataFrame) -> list[str]:
-    """Columns of ``other`` that ``df`` lacks, in ``other``'s order."""
-    mine = set(df.columns)
-    return [c for c in other.columns if c not in mine]
+def missing_columns(df: DataFrame, required: DataFrame | Sequence[str]) -> list[str]:
+    """Required names that ``df`` has no column for, each once and in order; a table stands for its column names."""
+    if isinstance(required, DataFrame):
+        required = required.columns
+    elif isinstance(required, str) or not isinstance(required, Sequence) or not all(isinstance(c, str) for c in required):
+        raise TypeError("required columns are given as a list of names or a table")
+    return [c for c in dict.fromkeys(required) if c not in df.columns]
 
 
 def checked_union(base: DataFrame, incoming: DataFrame, allow_missing: bool = True) -> tuple[DataFrame, list[str]]:

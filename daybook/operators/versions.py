@@ -37,14 +37,14 @@ def squash(
     """Keep the newest (or oldest) version of every key.
 
     Ties on the version are settled by ``tie_breakers``; without them the
-    choice among tied rows is arbitrary. When the version column is absent the
+    choice among tied rows is arbitrary. A NULL version counts as the oldest. When the version column is absent the
     table is returned unchanged. Keys absent from later versions keep their
     last row.
     """
     if version_col not in df.columns:
         return df
     v = F.col(version_col)
-    order = [v.desc_nulls_last() if descending else v.asc_nulls_last(), *tie_breakers]
+    order = [v.desc_nulls_last() if descending else v.asc_nulls_first(), *tie_breakers]
     out = latest_by(df, primary_key, order)
     return out if keep_version_col else out.drop(version_col)
 

@@ -5,8 +5,9 @@ shifted maturities, start-to-maturity gaps and day or month spines of loans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import (
@@ -19,9 +20,10 @@ from daybook.functions.dates import (
     week_end,
     week_start,
     year_start,
+    yyyymm,
 )
 from daybook.operators.filters import as_date
-from daybook.operators.spine import date_spine, month_spine
+from daybook.operators.spine import days_between, months_between_inclusive
 from daybook.sources.tables import read_table
 
 
@@ -132,12 +134,20 @@ FROM loan_snapshots WHERE ngay_vay IS NOT NULL AND ngay_dao_han IS NOT NULL
 """
 
 
+def _live_periods(snapshots: DataFrame, periods: Callable[[Column, Column], Column], name: str) -> DataFrame:
+    """Each loan's distinct periods over all its terms; terms are gathered before they expand, so no period is shuffled."""
+    dated = snapshots.where(F.col("ngay_vay").isNotNull() & F.col("ngay_dao_han").isNotNull())
+    terms = dated.groupBy("loan_id").agg(F.collect_set(F.struct("ngay_vay", "ngay_dao_han")).alias("terms"))
+    spans = F.transform("terms", lambda t: periods(t["ngay_vay"], t["ngay_dao_han"]))
+    return terms.select("loan_id", F.explode(F.array_distinct(F.flatten(spans))).alias(name))
+
+
 def loan_date_spine(
     snapshots: DataFrame, window_start: dt.date | str = dt.date(2021, 6, 1), window_end: dt.date | str = dt.date(2021, 8, 31)
 ) -> DataFrame:
     """Every day each loan is live within the window, both ends included, one row per (loan, day)."""
-    spine = date_spine(_loan_terms(snapshots), "ngay_vay", "ngay_dao_han", as_date(window_start), as_date(window_end), keep=("loan_id",))
-    return spine.distinct()
+    lo, hi = F.lit(as_date(window_start)), F.lit(as_date(window_end))
+    return _live_periods(snapshots, lambda start, end: days_between(F.greatest(start, lo), F.least(end, hi)), "day")
 
 
 def date_spine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +163,7 @@ SELECT DISTINCT loan_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS D
 
 def loan_month_spine(snapshots: DataFrame) -> DataFrame:
     """Every month (``yyyyMM``) each loan's life touches, one row per (loan, month)."""
-    return month_spine(_loan_terms(snapshots), "ngay_vay", "ngay_dao_han", keep=("loan_id",)).distinct()
+    return _live_periods(snapshots, months_between_inclusive, "month").withColumn("month", yyyymm("month"))
 
 
 def month_spine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import read_money
+from daybook.functions.money import read_money_double
 from daybook.operators.filters import as_date, code_between, instant_literal
 from daybook.operators.versions import latest_by
 from daybook.plans.sql import money
@@ -30,12 +30,14 @@ TYPED_COLUMNS = (
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is a valid JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is one valid JSON object and nothing else."""
+    # As a list item, text before or after the object is an error too.
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(payload).isNotNull() & (F.size(items) == 1)
 
 
 def _number(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+    return F.when(F.abs(c) < float("inf"), c)
 
 
 def typed_collateral(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +113,7 @@ def loan_to_value(
     cutoff = captured_before or dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     rows = snapshots.where((F.col("mis_date_d") == F.lit(d)) & code_between("sector_id", 1000, 1999))
     balances = latest_by(rows.select("loan_id", "etl_ts", "du_no_cuoi_ky"), "loan_id", [F.col("etl_ts").desc()]).select(
-        "loan_id", read_money("du_no_cuoi_ky").alias("balance")
+        "loan_id", read_money_double("du_no_cuoi_ky").alias("balance")
     ).where(F.col("balance").isNotNull())
     versions = docs.where(F.col("captured_at") < instant_literal(cutoff))
     latest_docs = latest_by(versions, "doc_id", [F.col("captured_at").desc()])

@@ -45,7 +45,7 @@ QUALIFY row_number() OVER (PARTITION BY ma_kh ORDER BY {_ORDERED}) = 1
 def customer_version_ranges(customers: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """One row per customer and capture date with ``valid_from``, ``valid_to`` (exclusive) and ``is_current``."""
     per_day = latest_by(customers, [KEY, VERSION], [*greatest_first(tie_breakers)])
-    dated = per_day.withColumn("valid_from", parse_date_text(VERSION, strict=False)).where(F.col("valid_from").isNotNull())
+    dated = per_day.where(F.col(VERSION).rlike(r"\A[0-9]{8}\z")).withColumn("valid_from", parse_date_text(VERSION, strict=False)).where(F.col("valid_from").isNotNull())
     ranged = version_ranges(dated, KEY)
     return ranged.select(
         KEY, "valid_from", "valid_to", "is_current", "cus_name", "cus_type", "id_number", "phone", "ma_cn_pgd", "is_staff", "is_vip"
@@ -75,5 +75,5 @@ def merge_customer_captures(spark: SparkSession, store_path: str, batch: DataFra
     rewritten, and merging the same batch again changes nothing.
     """
     upsert_latest(spark, store_path, batch, KEY, newest_first(), buckets)
-    return spark.read.parquet(store_path).drop("_bucket")
+    return spark.read.schema(batch.schema).parquet(store_path).select(*batch.columns)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import week_start, yyyymm
-from daybook.functions.money import exact_total, read_money
+from daybook.functions.money import exact_total, read_money, read_money_double
 from daybook.operators.filters import as_date, code_between
 from daybook.operators.sampling import sample_exact_by_key, sample_fraction_by_key, top_n
 from daybook.operators.stats import approx_quantiles
@@ -123,7 +123,7 @@ WHERE b IS NOT NULL ORDER BY b DESC, loan_id, etl_ts DESC LIMIT 100
 
 def approx_balance_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate p50, p90, p99 of sector 1000-1999 readable balances per date."""
-    rows = snapshots.where(code_between("sector_id", 1000, 1999)).select("mis_date_d", read_money("du_no_cuoi_ky").cast("double").alias("v"))
+    rows = snapshots.where(code_between("sector_id", 1000, 1999)).select("mis_date_d", read_money_double("du_no_cuoi_ky").alias("v"))
     return approx_quantiles(rows, "mis_date_d", "v", accuracy=accuracy)
 
 

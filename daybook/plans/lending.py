@@ -1,7 +1,7 @@
 """Loan-book extracts and balances: year-to-date extract, daily clean-up,
 branch and area balances, balance distributions and the in-scope history.
 
-Balances are exact: readable balance text is summed as ``decimal(38,2)``
+Balances are exact: readable balance text is summed as ``decimal(38,6)``
 (map-side partial sums, then one shuffle on the group keys) and only the final
 total becomes a double.
 """
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import MONEY_TYPE, exact_total, read_money
+from daybook.functions.money import MONEY_TYPE, exact_total, read_money, read_money_double
 from daybook.operators.columns import select_cols
 from daybook.operators.filters import (
     LOAN_SCOPE,
@@ -27,6 +27,7 @@ from daybook.operators.filters import (
 )
 from daybook.operators.stats import density_histogram, group_sum, normal_overlay
 from daybook.plans.sql import IN_SCOPE, money
+from daybook.sources.store import write_report
 from daybook.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2021, 7, 31)
@@ -64,7 +65,7 @@ def loan_daily_clean(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN
 def clean_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename the kept snapshot columns to the report names and read the balance as a number."""
     out = select_cols(rows, {**{k: k for k in keep}, **CLEAN_COLUMNS})
-    return out.withColumn("eop", read_money("eop").cast("double"))
+    return out.withColumn("eop", read_money_double("eop"))
 
 
 def loan_daily_clean_with_counts(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> tuple[DataFrame, Observation, Observation]:
@@ -81,8 +82,21 @@ def loan_daily_clean_with_counts(snapshots: DataFrame, run_date: dt.date | str =
     return kept, read_obs, kept_obs
 
 
-def loan_daily_clean_job(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    return loan_daily_clean(read_table(spark, tables_dir, "loan_snapshots"), run_date)
+def daily_clean_counts(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One row: the day's rows, those kept, and those kept with an unreadable balance."""
+    kept = F.coalesce(code_between("sector_id", SECTOR_LO, SECTOR_HI), F.lit(False))
+    return snapshots.where(F.col("mis_date_d") == F.lit(as_date(run_date))).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(kept & read_money_double("du_no_cuoi_ky").isNull()).alias("unreadable_eop"),
+    )
+
+
+def loan_daily_clean_job(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE, report_path: str | None = None) -> DataFrame:
+    """The day's clean rows; the counts of rows read, kept and unreadable are reported beside them."""
+    snapshots = read_table(spark, tables_dir, "loan_snapshots")
+    write_report(daily_clean_counts(snapshots, run_date), "daily-clean-counts", report_path)
+    return loan_daily_clean(snapshots, run_date)
 
 
 LOAN_DAILY_CLEAN_SQL = f"""

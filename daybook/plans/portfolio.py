@@ -204,3 +204,36 @@ t AS (SELECT trim(ma_kh) AS cus, upper(trim(cus_type)) AS cus_type FROM customer
 SELECT t.cus_type, count(*) AS customers, CAST(sum(pc.n) AS BIGINT) AS loans, CAST(sum(pc.e) AS DOUBLE) AS exposure
 FROM pc LEFT JOIN t ON pc.cus = t.cus GROUP BY 1
 """
+
+
+def branch_area_history(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
+    """In-scope loans and balance per reporting date and business area.
+
+    Each loan counts once per date with its latest load. A branch counts
+    towards its area from the day it opened to the day it closed; all other
+    rows form the NULL area, so the areas of a date add up to the whole book.
+    """
+    latest = snapshot_dedup_latest_load(
+        snapshots.select("loan_id", "mis_date_d", "sector_id", "t24_loan_code", "ma_cn_pgd", "du_no_cuoi_ky", "etl_ts")
+    ).where(in_scope())
+    areas = branches.select(F.col("ma_cn_pgd").alias("branch"), "area_code", "opened_on", "closed_on")
+    joined = latest.withColumn("branch", F.upper(F.trim("ma_cn_pgd"))).join(areas, "branch", "left")
+    day = F.col("mis_date_d")
+    is_open = (F.col("opened_on") <= day) & (F.col("closed_on").isNull() | (day <= F.col("closed_on")))
+    return joined.groupBy("mis_date_d", F.when(is_open, F.col("area_code")).alias("area_code")).agg(
+        F.count(F.lit(1)).alias("loans"), exact_total(read_money("du_no_cuoi_ky")).alias("eop")
+    )
+
+
+def branch_area_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return branch_area_history(read_table(spark, tables_dir, "loan_snapshots"), read_table(spark, tables_dir, "branch_areas"))
+
+
+BRANCH_AREA_HISTORY_SQL = f"""
+WITH latest AS (SELECT * FROM loan_snapshots QUALIFY row_number() OVER (PARTITION BY loan_id, mis_date_d ORDER BY etl_ts DESC) = 1),
+book AS (SELECT * FROM latest WHERE {IN_SCOPE})
+SELECT s.mis_date_d, b.area_code, count(*) AS loans, CAST(COALESCE(SUM({money('s.du_no_cuoi_ky')}), 0) AS DOUBLE) AS eop
+FROM book s LEFT JOIN branch_areas b ON upper(trim(s.ma_cn_pgd, ' ')) = b.ma_cn_pgd
+  AND b.opened_on <= s.mis_date_d AND (b.closed_on IS NULL OR s.mis_date_d <= b.closed_on)
+GROUP BY 1, 2
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import parse_date_text, parse_timestamp_text
 from daybook.functions.flags import FALSE_TOKENS, TRUE_TOKENS
-from daybook.operators.filters import RUN_MODES, RunWindow, run_window_filter
+from daybook.operators.filters import RUN_MODES, RunWindow, run_window_filter, time_range
+from daybook.sources.store import write_report
 from daybook.sources.tables import read_table
 
 TYPED_COLUMNS = (
@@ -106,8 +107,11 @@ def validate_run_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def run_request_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_run_requests(read_table(spark, tables_dir, "run_requests"))[0]
+def run_request_validate_job(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed settings of the valid requests; the others go to a quarantine table with the reason."""
+    valid, quarantine = validate_run_requests(read_table(spark, tables_dir, "run_requests"))
+    write_report(quarantine, "request-quarantine", quarantine_path)
+    return valid
 
 
 def run_request_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +273,8 @@ def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
 
     Snapshot-based daily jobs take the run window's rows; year-to-date and
     distribution jobs take the run date; versioned sources take the captures
-    up to the window's end (all of them for a full scan).
+    up to the window's end (all of them for a full scan). A range that the job
+    cannot apply is refused.
     """
     from daybook.plans.collateral import typed_collateral
     from daybook.plans.customers import customer_refresh
@@ -280,6 +285,11 @@ def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
     window = window_of(settings)
     lo, hi = window.date_bounds() if window.start_time is None else (None, None)
 
+    if window.start_time is not None and job not in ("loan_daily_clean", "collateral_ingest"):
+        raise ValueError(f"{job} reads dated rows and cannot run over a time range")
+    if window.start_date is not None and job in ("loan_ytd_extract", "branch_balance_distribution"):
+        raise ValueError(f"{job} runs for one run date and cannot run over a date range")
+
     def snaps() -> DataFrame:
         return read_table(spark, tables_dir, "loan_snapshots")
 
@@ -305,7 +315,9 @@ def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
         return schedule_refresh(captures, from_key)[0]
     if job == "collateral_ingest":
         docs = read_table(spark, tables_dir, "collateral_docs")
-        if hi is not None:
+        if window.start_time is not None:
+            docs = docs.where(time_range("captured_at", window.start_time, window.end_time, wall_clock=False))
+        elif hi is not None:
             from daybook.functions.dates import business_date
 
             docs = docs.where(business_date("captured_at", "Asia/Saigon").between(F.lit(lo), F.lit(hi)))

@@ -49,7 +49,7 @@ def rewrite_window(
     in_window = F.col(PARTITION).between(F.lit(lo), F.lit(hi))
     batch = latest_by(fresh.where(in_window), ["loan_id", PARTITION], [F.col("etl_ts").desc()])
     stored_days = read_snapshot_store(spark, store_path).where(in_window).select(PARTITION).distinct()
-    uncovered = stored_days.join(batch.select(PARTITION).distinct(), PARTITION, "left_anti").collect()
+    uncovered = stored_days.join(fresh.where(in_window).select(PARTITION).distinct(), PARTITION, "left_anti").collect()
     if uncovered:
         days = sorted(str(r[0]) for r in uncovered)
         raise ValueError(f"the batch has no rows for stored dates {days}; refusing to rewrite the window")

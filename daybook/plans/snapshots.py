@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import is_decimal_text, read_money
+from daybook.functions.money import is_decimal_text, read_money_double
 from daybook.operators.filters import as_date
 from daybook.operators.spine import day_range
 from daybook.operators.versions import latest_by
@@ -108,7 +108,7 @@ def snapshot_quality_check(snapshots: DataFrame, branches: DataFrame, products:
     branch_keys = branches.select("ma_cn_pgd", F.lit(True).alias("_known_branch")).where(F.col("ma_cn_pgd").isNotNull()).distinct()
     product_keys = products.select("t24_loan_code", F.lit(True).alias("_known_product")).where(F.col("t24_loan_code").isNotNull()).distinct()
     rows = snapshots.join(branch_keys, "ma_cn_pgd", "left").join(product_keys, "t24_loan_code", "left")
-    bal = read_money("du_no_cuoi_ky")
+    bal = read_money_double("du_no_cuoi_ky")
     return rows.groupBy("mis_date_d").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ma_cn_pgd").isNull()).alias("null_branch"),

@@ -7,7 +7,7 @@ same result over the tables registered as views; the tests run both and compare.
 # Space-trimmed balance text read as exact money, NULL when not a plain or scientific decimal.
 MONEY = (
     "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-    "THEN TRY_CAST(trim({c}) AS DECIMAL(38,2)) END"
+    "THEN TRY_CAST(trim({c}) AS DECIMAL(38,6)) END"
 )
 
 

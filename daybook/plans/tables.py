@@ -22,7 +22,9 @@ from daybook.operators.columns import (
     trim_cols,
     upper_cols,
 )
-from daybook.operators.sets import add_rows, checked_union, empty_clone
+from daybook.operators.sets import add_rows, checked_union, empty_clone, missing_columns
+from daybook.plans.lending import CLEAN_COLUMNS
+from daybook.sources.store import write_report
 from daybook.sources.tables import read_table
 
 # Snapshot columns renamed to the names the daily reports use.
@@ -107,8 +109,9 @@ SELECT CAST(trim(ID) AS BIGINT) AS ID, DATE, AMOUNT, CAST(mis_date AS BIGINT) AS
 FLAG_COLS = ("is_staff", "is_vip")
 
 
-def parse_bool_cols_job(spark: SparkSession, tables_dir: str, cols: Sequence[str] = FLAG_COLS) -> DataFrame:
-    """Lenient parse: invalid tokens become NULL (see :func:`flag_quarantine_job` for the listing)."""
+def parse_bool_cols_job(spark: SparkSession, tables_dir: str, cols: Sequence[str] = FLAG_COLS, quarantine_path: str | None = None) -> DataFrame:
+    """Lenient parse: invalid tokens become NULL and are listed in a quarantine table."""
+    write_report(flag_quarantine_job(spark, tables_dir, cols), "flag-quarantine", quarantine_path)
     return parse_bool_cols(read_table(spark, tables_dir, "customer_versions"), cols, strict=False)
 
 
@@ -157,12 +160,14 @@ def checked_union_job(
     base_day: dt.date = dt.date(2021, 8, 30),
     incoming_day: dt.date = dt.date(2021, 8, 31),
     allow_missing: bool = True,
+    report_path: str | None = None,
 ) -> DataFrame:
-    """One day's rows appended to another's, the incoming feed lacking load times."""
+    """One day's rows appended to another's, the incoming feed lacking load times; reports the columns it lacks."""
     snaps = read_table(spark, tables_dir, "loan_snapshots")
     base = snaps.where(F.col("mis_date_d") == F.lit(base_day))
     incoming = snaps.where(F.col("mis_date_d") == F.lit(incoming_day)).drop("etl_ts")
-    union, _missing = checked_union(base, incoming, allow_missing)
+    union, missing = checked_union(base, incoming, allow_missing)
+    write_report(spark.createDataFrame([(c,) for c in missing], "column_name string"), "missing-columns", report_path)
     return union
 
 
@@ -172,3 +177,15 @@ UNION ALL
 SELECT loan_id, mis_date_d, sector_id, ma_cn_pgd, ma_kh, t24_loan_code, du_no_cuoi_ky, ngay_vay, ngay_dao_han, NULL
 FROM loan_snapshots WHERE mis_date_d = DATE '2021-08-31'
 """
+
+
+def missing_columns_job(spark: SparkSession, tables_dir: str, required: DataFrame | Sequence[str] = tuple(CLEAN_COLUMNS)) -> DataFrame:
+    """Required column names that the customer master lacks; by default those the daily clean-up renames."""
+    missing = missing_columns(read_table(spark, tables_dir, "customer_versions"), required)
+    return spark.createDataFrame([(c,) for c in missing], "column_name string")
+
+
+MISSING_COLUMNS_SQL = """
+SELECT column_name FROM (VALUES ('ma_cn_pgd'), ('du_no_cuoi_ky'), ('ma_kh'), ('t24_loan_code')) r(column_name)
+WHERE column_name NOT IN (SELECT c.column_name FROM duckdb_columns() c WHERE c.table_name = 'customer_versions')
+"""

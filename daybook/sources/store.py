@@ -8,6 +8,7 @@ job rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
@@ -80,14 +81,31 @@ def write_partitioned(
     writer.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a store folder already holds data, asked of the file system that Spark uses for the path."""
+def stored_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files and partitions in a store folder; none when it is absent.
+
+    The file system that Spark uses for the path is asked. As in Spark's own
+    readers, names starting with a dot or underscore are no data, unless they
+    name a partition.
+    """
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return False
+        return []
     names = [entry.getPath().getName() for entry in files.listStatus(folder)]
-    return any(not name.startswith(".") and name != "_temporary" for name in names)
+    return [name for name in names if "=" in name or not name.startswith((".", "_"))]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a store folder already holds data."""
+    return bool(stored_names(spark, path))
+
+
+def write_report(report: DataFrame, name: str, path: str | None = None) -> None:
+    """Write what a job reports beside its result to ``path`` (default: a new shared work folder), and log where."""
+    target = path or new_work_dir(report.sparkSession, name)
+    report.write.parquet(target)
+    logging.getLogger(__name__).info("%s written to %s", name, target)
 
 
 def bucket_of(key: str | Iterable[str], buckets: int):
@@ -99,26 +117,27 @@ def bucket_of(key: str | Iterable[str], buckets: int):
 def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, key: str | Iterable[str], order, buckets: int = 64) -> None:
     """Merge ``batch`` into a keyed latest-state Parquet table.
 
-    The table is partitioned by a hash bucket of the key (``_bucket``). The
-    batch is reduced to its newest row per key, merged with the stored rows of
-    the buckets it touches, and those buckets are replaced with dynamic
-    partition overwrite; untouched buckets are not read or written. The merged
-    rows are checkpointed to the shared work folder first, so the overwrite
-    never reads the files it replaces. Merging the same batch again leaves the
-    table unchanged, and a failed merge leaves the old buckets in place.
+    The table is partitioned by a hash bucket of the key, in a column whose
+    name states the number of buckets; merging with another number is refused,
+    since keys would then be stored twice. The batch is reduced to its newest
+    row per key, merged with the stored rows of the buckets it touches, and
+    those buckets are replaced with dynamic partition overwrite; untouched
+    buckets are not read or written. The merged rows are checkpointed to the
+    shared work folder first, so the overwrite never reads the files it
+    replaces. Merging the same batch again leaves the table unchanged, and a
+    failed merge leaves the old buckets in place. An empty batch is fine at
+    any time, also as the first.
     """
     from daybook.operators.versions import latest_by
 
-    keyed = batch.withColumn("_bucket", bucket_of(key, buckets))
-    newest = latest_by(keyed, key, order)
-    if not path_exists(spark, store_path):
-        write_partitioned(newest, store_path, "_bucket", mode="errorifexists")
-        return
-    touched = [r[0] for r in newest.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.parquet(store_path).where(F.col("_bucket").isin(touched))
-    merged = latest_by(existing.unionByName(newest), key, order)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, store_path, "_bucket", mode="overwrite", dynamic=True)
+    bucket = f"_bucket_of_{int(buckets)}"
+    stored = stored_names(spark, store_path)
+    if not all(name.startswith(bucket + "=") for name in stored):
+        raise ValueError(f"the table in {store_path} is not split into {buckets} buckets; merge with the number it was written with")
+    newest = latest_by(batch.withColumn(bucket, bucket_of(key, buckets)), key, order)
+    if stored:
+        touched = [r[0] for r in newest.select(bucket).distinct().collect()]
+        existing = spark.read.parquet(store_path).where(F.col(bucket).isin(touched))
+        checkpoint_root(spark)
+        newest = latest_by(existing.unionByName(newest), key, order).checkpoint(eager=True)
+    write_partitioned(newest, store_path, bucket, mode="overwrite", dynamic=True)

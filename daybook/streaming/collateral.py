@@ -42,5 +42,5 @@ def collateral_latest_stream(
 
 
 def read_latest(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*COLLATERAL_DOCS.fieldNames())
+    return spark.read.schema(COLLATERAL_DOCS).parquet(store_path).select(*COLLATERAL_DOCS.fieldNames())
 

@@ -70,7 +70,9 @@ def posting_totals_stream(
     totals = daily_totals(deliver_once(feed), zone)
 
     def replace_groups(changed: DataFrame, _batch_id: int) -> None:
-        write_partitioned(changed, store_path, ["business_date", "txn_type"], mode="overwrite", dynamic=True)
+        # An empty type would be read back as NULL from a partition name, so the name holds its code in hex.
+        keyed = changed.withColumn("type_key", F.concat(F.lit("t"), F.hex("txn_type")))
+        write_partitioned(keyed, store_path, ["business_date", "type_key"], mode="overwrite", dynamic=True)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(replace_groups).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
@@ -78,7 +80,7 @@ def posting_totals_stream(
 
 def read_totals(spark: SparkSession, store_path: str) -> DataFrame:
     return (
-        spark.read.schema("postings bigint, amount double, business_date date, txn_type string")
+        spark.read.schema("txn_type string, postings bigint, amount double, business_date date, type_key string")
         .option("basePath", store_path)
         .parquet(store_path)
         .select("business_date", "txn_type", "postings", F.col("amount").cast("double"))

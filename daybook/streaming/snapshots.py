@@ -25,12 +25,26 @@ BATCH_COL = "ingest_batch"
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+# Parts of the messages with which Parquet readers refuse a file for its content.
+BROKEN_FILE_SIGNS = ("is not a Parquet file", "corrupt", "org.apache.parquet.format", "UNABLE_TO_INFER_SCHEMA")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file byte for byte, whatever it holds."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    a, b = hadoop.Path(source), hadoop.Path(target)
+    hadoop.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, True, conf)
+
+
 def schema_matches(spark: SparkSession, path: str) -> str | None:
     """``None`` when the file has exactly the declared columns and types, else the reason."""
     try:
         found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
     except Exception as exc:
-        return f"unreadable: {type(exc).__name__}"
+        # A passing read error must not send a good file to quarantine: only a broken format does.
+        if any(sign in str(exc) for sign in BROKEN_FILE_SIGNS):
+            return "not a readable Parquet file"
+        raise
     wanted = {f.name: f.dataType.simpleString() for f in LOAN_SNAPSHOTS.fields}
     if found == wanted:
         return None
@@ -54,7 +68,7 @@ def snapshot_file_stream(
     ``max_files_per_trigger`` bounds the file names (and footers checked on the
     driver) per micro-batch.
     """
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.load(landing_path).select("path")
@@ -71,7 +85,7 @@ def snapshot_file_stream(
             write_partitioned(rows, store_path, [PARTITION, BATCH_COL], mode="overwrite", dynamic=True)
         for i, (path, reason) in enumerate(bad):
             target = f"{quarantine_path.rstrip('/')}/batch={batch_id}/file={i}"
-            session.read.parquet(path).write.mode("overwrite").parquet(target + "/rows")
+            copy_file(session, path, target + "/rows/" + path.rsplit("/", 1)[-1])
             session.createDataFrame([(path, reason, batch_id)], "source string, reason string, batch_id bigint").write.mode(
                 "overwrite"
             ).json(target + "/reason")

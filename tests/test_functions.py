@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -129,7 +130,7 @@ def test_epoch_seconds_to_wall_clock(spark, session_zone):
 def test_money_is_summed_exactly(spark):
     df = one_col(spark, ["0.10"] * 10 + ["0.20"] * 10)
     total = df.agg(F.sum(read_money("v"))).first()[0]
-    assert str(total) == "3.00"
+    assert total == Decimal("3.00")
 
 
 def test_dates_from_any_input_type(spark):

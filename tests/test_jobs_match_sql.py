@@ -19,6 +19,8 @@ CASES = [
     (tables.parse_bool_cols_job, tables.PARSE_BOOL_COLS_SQL),
     (tables.add_rows_job, tables.ADD_ROWS_SQL),
     (tables.empty_clone_job, tables.EMPTY_CLONE_SQL),
+    (tables.missing_columns_job, tables.MISSING_COLUMNS_SQL),
+    (portfolio.branch_area_history_job, portfolio.BRANCH_AREA_HISTORY_SQL),
     (tables.checked_union_job, tables.CHECKED_UNION_SQL),
     (schedules.explode_schedules_padded_job, schedules.EXPLODE_SCHEDULES_PADDED_SQL),
     (schedules.schedule_refresh_job, schedules.SCHEDULE_REFRESH_SQL),

@@ -284,12 +284,14 @@ def test_checked_union_reports_and_guards(spark):
         checked_union(base, spark.createDataFrame([("b", 3, 1.0, 1)], "k string, n int, x double, extra int"))
 
 
-def test_exact_sample_with_prefilter_equals_plain(spark):
-    df = spark.range(5000).select((F.col("id") % 1700).alias("k"), "id")
-    plain = sample_exact_by_key(df, 600, 7, "k", [F.col("id")])
-    cut = sample_exact_by_key(df, 600, 7, "k", [F.col("id")], prefilter_above=0)
-    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in cut.collect())
-    assert sample_exact_by_key(df, 9000, 7, "k", prefilter_above=0).count() == 5000
+def test_exact_sample_takes_the_smallest_hashes(spark):
+    from hashlib import md5
+
+    rows = [(k % 1700, k) for k in range(5000)]
+    df = spark.createDataFrame(rows, "k bigint, id bigint")
+    expected = sorted(rows, key=lambda r: (md5(f"7:{r[0]}".encode()).hexdigest(), r[1]))[:600]
+    assert sorted(tuple(r) for r in sample_exact_by_key(df, 600, 7, "k", [F.col("id")]).collect()) == sorted(expected)
+    assert sample_exact_by_key(df, 9000, 7, "k").count() == 5000
 
 
 def test_operators_compose_with_transform(spark, sf01):

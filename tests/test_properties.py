@@ -3,6 +3,7 @@ padded explosion keeps every piece, and squashing twice equals squashing once.""
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,10 +47,13 @@ def test_latest_load_is_idempotent(spark, sf01):
     assert canon(once.collect()) == canon(twice.collect())
 
 
+TOO_LARGE = "too large"
+
+
 def _python_money(text):
     """Plain-Python reading of balance text: trimmed, plain or scientific decimal, rounded half up to cents."""
     import re
-    from decimal import ROUND_HALF_UP, Decimal
+    from decimal import Context, ROUND_HALF_UP, Decimal
 
     if text is None:
         return None
@@ -59,9 +63,9 @@ def _python_money(text):
     exact = Decimal(t)
     if exact == 0:
         return Decimal("0.00")
-    if abs(exact) >= Decimal(10) ** 36:
-        return None
-    return exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    if abs(exact) >= Decimal(10) ** 32:
+        return TOO_LARGE
+    return exact.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP, context=Context(prec=50))
 
 
 money_text = st.one_of(
@@ -77,8 +81,13 @@ def test_money_reader_matches_plain_python(spark, texts):
     from daybook.functions.money import read_money
 
     df = spark.createDataFrame([(t,) for t in texts], "t string")
+    expected = [_python_money(t) for t in texts]
+    if TOO_LARGE in expected:
+        with pytest.raises(Exception, match="32 integer digits"):
+            df.select(read_money("t")).collect()
+        df = df.where(~F.col("t").isin([t for t, value in zip(texts, expected) if value == TOO_LARGE]) | F.col("t").isNull())
     got = [r[0] for r in df.select(read_money("t")).collect()]
-    assert got == [_python_money(t) for t in texts]
+    assert got == [value for value in expected if value != TOO_LARGE]
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
