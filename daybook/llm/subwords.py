@@ -8,6 +8,7 @@ that position. One pass finds the best segmentation of a text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -52,15 +53,16 @@ class PieceCodec:
 
     def segment(self, text: str) -> list[int]:
         """Piece numbers of the segmentation with the best total score; of equal ones, that with the longest last piece."""
-        unknown = [k for k, letter in enumerate(text) if letter not in self.letters]
-        best = [0.0] + [float("-inf")] * len(text)
-        came = [(1, -1)] * (len(text) + 1)
-        for end, (size, gain, piece) in self._ends(text, unknown):
-            if best[end + 1 - size] + gain > best[end + 1]:
-                best[end + 1], came[end + 1] = best[end + 1 - size] + gain, (size, piece)
+        # best[k] is the score up to and including letter k; best[-1], the last entry, is that of the empty start.
+        best = [float("-inf")] * len(text) + [0.0]
+        came: list[tuple[int, float, int]] = [(1, 0.0, -1)] * len(text)
+        for end, found in self._ends(text):
+            score = best[end - found[0]] + found[1]
+            if score > best[end]:
+                best[end], came[end] = score, found
         ids, at = [], len(text)
         while at:
-            size, piece = came[at]
+            size, _, piece = came[at - 1]
             if piece >= 0:
                 ids.append(piece)
             elif self.bytes:
@@ -70,12 +72,13 @@ class PieceCodec:
             at -= size
         return ids[::-1]
 
-    def _ends(self, text: str, unknown: list[int]) -> Iterable[tuple[int, tuple[int, float, int]]]:
+    def _ends(self, text: str) -> Iterable[tuple[int, tuple[int, float, int]]]:
         """Pieces by their last position, longest first; letters that are no piece count as one, with a low score."""
         found = self.automaton.iter(text)
-        if not unknown:
+        if self.letters.issuperset(text):
             return found
-        return sorted([*found, *((k, (1, self.unknown_score, -1)) for k in unknown)], key=lambda x: (x[0], -x[1][0]))
+        unknown = ((k, (1, self.unknown_score, -1)) for k, letter in enumerate(text) if letter not in self.letters)
+        return sorted([*found, *unknown], key=lambda x: (x[0], -x[1][0]))
 
     def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a text; each distinct word is segmented once."""
@@ -86,7 +89,7 @@ class PieceCodec:
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
         for word in set(rest).difference(self.words):
-            self.words[word] = np.array(self.segment(SPACE + word), np.int32).tobytes()
+            self.words[word] = array("i", self.segment(SPACE + word)).tobytes()
         start = np.array(self.segment(first), np.int32).tobytes()
         return np.frombuffer(start + b"".join(map(self.words.__getitem__, rest)), np.int32)
 
