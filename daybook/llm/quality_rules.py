@@ -9,6 +9,9 @@ rejected, as is one that fails the limits on its own.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from daybook.llm.tables import checkpointed, documents, id_text_key, keep_matchi
 from daybook.llm.words import as_bytes, text_stats
 
 _NUMBERS = re.compile(rb"[0-9]+")
+# Each pair reorders the window hashes in its own way, for a minimum independent of the others.
+_MIXERS = [(np.uint64(xxhash.xxh64_intdigest(b"flip", k)), np.uint64(xxhash.xxh64_intdigest(b"factor", k) | 1)) for k in range(16)]
 
 
 def normalised_line(line: bytes) -> bytes:
@@ -28,14 +33,28 @@ def normalised_line(line: bytes) -> bytes:
     return _NUMBERS.sub(b"0", b" ".join(line.lower().split()))
 
 
-def _smallest_window(line: bytes, size: int = 5) -> int:
-    """The smallest hash among the ``size``-word windows of a normalised line."""
+def _windows(line: bytes, size: int = 5) -> list[int]:
+    """Hashes of the ``size``-word windows of a normalised line."""
     words = line.split()
-    return min(xxhash.xxh64_intdigest(b" ".join(words[k : k + size])) for k in range(max(1, len(words) - size + 1)))
+    return [xxhash.xxh64_intdigest(b" ".join(words[k : k + size])) for k in range(max(1, len(words) - size + 1))]
+
+
+def _other_lines(lines: Iterable[bytes]) -> list[bytes]:
+    """For each line, a signature of all others: a byte of each of several independent minima over their windows."""
+    windows = [_windows(line) for line in lines]
+    if len(windows) < 2:
+        return [bytes(len(_MIXERS))] * len(windows)
+    hashes = np.fromiter(chain.from_iterable(windows), np.uint64)
+    starts = np.cumsum([0, *map(len, windows[:-1])])
+    lowest = np.stack([np.minimum.reduceat((hashes ^ flip) * factor, starts) for flip, factor in _MIXERS])
+    two = np.partition(lowest, 1, axis=1)
+    others = np.tile(two[:, 0], (len(windows), 1))
+    others[lowest.argmin(axis=1), np.arange(len(_MIXERS))] = two[:, 1]
+    return [row.tobytes() for row in (others >> np.uint64(24)).astype(np.uint8)]
 
 
 def _lines_of(texts: pa.Array) -> pa.Array:
-    offsets, hashes, words, windows = [0], [], [], []
+    offsets, hashes, words, others = [0], [], [], []
     for text in as_bytes(texts):
         found: dict[bytes, int] = {}
         for line in text.split(b"\n"):
@@ -43,17 +62,17 @@ def _lines_of(texts: pa.Array) -> pa.Array:
                 line = normalised_line(line)
                 found[line] = found.get(line, 0) + n
         hashes += map(xxhash.xxh64_intdigest, found)
-        windows += map(_smallest_window, found)
+        others += _other_lines(found)
         words += found.values()
         offsets.append(len(hashes))
     at = pa.array(offsets, pa.int32())
-    longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (hashes, windows)]
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, x) for x in (*longs, pa.array(words, pa.int32()))], ["hashes", "windows", "words"])
+    columns = [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(others, pa.binary()), pa.array(words, pa.int32())]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, x) for x in columns], ["hashes", "others", "words"])
 
 
 def line_hashes(text: Column | str) -> Column:
-    """For each text, the hash of each distinct normalised line, its smallest window hash, and the words that it accounts for."""
-    return arrow_udf(_lines_of, "struct<hashes:array<bigint>,windows:array<bigint>,words:array<int>>")(text)
+    """For each text, the hash of each distinct normalised line, a signature of the other lines, and the words that it accounts for."""
+    return arrow_udf(_lines_of, "struct<hashes:array<bigint>,others:array<binary>,words:array<int>>")(text)
 
 
 def base_failed(stats: Column, min_words: int = 10, max_repeat_percent: int = 20) -> Column:
@@ -61,20 +80,41 @@ def base_failed(stats: Column, min_words: int = 10, max_repeat_percent: int = 20
     return (stats["n_words"] < min_words) | (100 * stats["n_repeat_words"] > max_repeat_percent * stats["n_words"])
 
 
-def host_lines(rows: DataFrame, max_documents: int, min_different: float = 0.25) -> DataFrame:
+def different_signatures(signatures: Iterable[bytes], most: int) -> list[bytes]:
+    """Up to ``most`` signatures of which no two agree in more than half of their bytes."""
+    found, n = np.zeros((most, len(_MIXERS)), np.uint8), 0
+    for signature in signatures:
+        if n == most:
+            break
+        row = np.frombuffer(signature, np.uint8)
+        if not (2 * np.count_nonzero(found[:n] == row, axis=1) > len(row)).any():
+            found[n] = row
+            n += 1
+    return [row.tobytes() for row in found[:n]]
+
+
+def _different_by_line(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Different signatures of each host and line, from rows in the order of these."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    groups = ((*key, different_signatures((r[2] for r in group), most)) for key, group in groupby(rows, itemgetter(0, 1)))
+    while some := list(islice(groups, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), (pa.string(), pa.int64(), pa.list_(pa.binary())))], ["host", "line", "others"])
+
+
+def host_lines(rows: DataFrame, max_documents: int) -> DataFrame:
     """Lines (host, line) that more than ``max_documents`` different documents of a host carry.
 
-    Copies and near copies of one document are not different documents. Each
-    document is known by the smallest window hash among its other lines, which
-    two documents share as often as they share windows; of all documents with
-    the line, a share of ``min_different`` must differ in it.
+    Copies and near copies of one document are not different documents: their
+    other lines agree in most of several independent minima. However many
+    copies there are, they do not outvote the different documents.
     """
-    order = F.array_sort("windows")
-    lines = rows.select("host", F.explode(F.arrays_zip("hashes", "windows")).alias("at"), order[0].alias("first"), F.get(order, F.lit(1)).alias("second"))
-    rest = F.when(F.col("at.windows") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    by_document = lines.groupBy("host", F.col("at.hashes").alias("line"), rest.alias("rest")).agg(F.count(F.lit(1)).alias("documents"))
-    counts = by_document.groupBy("host", "line").agg(F.count(F.lit(1)).alias("different"), F.sum("documents").alias("documents"))
-    return counts.where((F.col("different") > max_documents) & (F.col("different") >= min_different * F.col("documents"))).select("host", "line")
+    most = max_documents + 1
+    lines = rows.select("host", F.explode(F.arrays_zip("hashes", "others")).alias("at")).select("host", F.col("at.hashes").alias("line"), F.col("at.others").alias("others"))
+    # Each task reduces its share of a line's documents, so a line that all documents carry is not left to one task.
+    parts = lines.distinct().sortWithinPartitions("host", "line", "others").mapInArrow(lambda batches: _different_by_line(batches, most), "host string, line bigint, others array<binary>")
+    count = arrow_udf(lambda lists: pa.array([len(different_signatures(x, most)) for x in lists.to_pylist()], pa.int32()), "int")
+    found = parts.groupBy("host", "line").agg(F.flatten(F.collect_list("others")).alias("others")).where(F.size("others") > max_documents)
+    return found.select("host", "line", count(F.array_sort("others")).alias("different")).where(F.col("different") > max_documents).select("host", "line")
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 50, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
@@ -87,7 +127,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row_id, row_hash = id_text_key(id_col, text_col)
     rows = checkpointed(
         docs.select(F.col(id_col).alias("id"), row_id.alias("row_id"), row_hash.alias("row_hash"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text_stats(text_col).alias("stats"), line_hashes(text_col).alias("lines"))
-        .select("id", "row_id", "row_hash", "host", "stats", "lines.hashes", "lines.windows", "lines.words")
+        .select("id", "row_id", "row_hash", "host", "stats", "lines.hashes", "lines.others", "lines.words")
     )
     frequent = host_lines(rows, max_documents)
     template = (

@@ -100,6 +100,20 @@ def test_documents_of_template_lines_are_rejected_and_copies_are_not(spark):
     assert {r.doc_id for r in drop_poor_documents(docs, max_documents=20).collect()} == {k for k, v in verdicts.items() if v.kept}
 
 
+def test_copies_of_a_page_do_not_keep_its_menu(spark):
+    rng = random.Random(6)
+    menu = [prose(rng, 6) for _ in range(4)]
+    pages = ["\n".join([*menu, prose(rng, 30)]) for _ in range(60)]
+    article = [prose(rng, 25).split() for _ in range(4)]
+    edited = [[[*line[:k], f"edit{chr(97 + k)}", *line[k + 1 :]] if n == at else line for n, line in enumerate(article)] for at in range(4) for k in range(25)]
+    texts = [*pages, *[pages[0]] * 300, "\n".join(menu), *["\n".join(" ".join(line) for line in lines) for lines in edited]]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate(texts)], "doc_id bigint, text string, source string").repartition(4)
+    verdicts = {r.doc_id: r for r in quality_verdicts(docs, max_documents=20).collect()}
+    assert all(verdicts[k].template_words == 24 for k in range(361))
+    assert [k for k, v in verdicts.items() if not v.kept] == [360]
+    assert all(verdicts[k].template_words == 0 for k in range(361, len(texts)))
+
+
 def test_rules_with_odd_rows(docs, odd_rows):
     assert quality_verdicts(docs).count() == len(odd_rows)
     assert quality_verdicts(docs.limit(0)).count() == 0
