@@ -1,8 +1,8 @@
 """Toxicity: a weighted lexicon matched in folded text.
 
 Look-alike letters and digits used as letters are folded first. The lexicon
-holds word beginnings, learned from labelled documents and added to a short
-general list; an Aho-Corasick automaton finds all of them in one pass. Words
+holds word beginnings and short whole words, learned from labelled documents
+and added to a short general list; an Aho-Corasick automaton finds all of them in one pass. Words
 inside an exception phrase do not count. The weight found is set against the
 length of the text and turned into a probability.
 """
@@ -52,7 +52,7 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word beginnings with weights, exception phrases, and the scale that turns weight and length into a score."""
+    """Word beginnings (whole words, if a space ends them) with weights, exception phrases, and the scale that turns weight and length into a score."""
 
     weights: tuple[tuple[str, float], ...]
     exceptions: tuple[str, ...] = EXCEPTIONS
@@ -112,17 +112,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return docs.join(F.broadcast(pick(0).unionByName(pick(1))), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
 
 
+def word_stems(text: str | None) -> set[str]:
+    """Beginnings of a text's words; words too short for one are taken whole, with a space at their end."""
+    words = set(fold(text or "").split())
+    return {w[:n] for w in words for n in _STEM_SIZES if len(w) >= n} | {w + " " for w in words if len(w) < _STEM_SIZES[0]}
+
+
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of documents with a word that starts with each stem."""
+    """Number of documents with each stem."""
     counts = Counter()
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            counts.update({w[:n] for w in set(fold(text or "").split()) for n in _STEM_SIZES if len(w) >= n})
+            counts.update(word_stems(text))
     yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["stem", "documents"])
 
 
 def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, most_stems: int = 20_000, max_other: float = 0.02) -> Lexicon:
-    """Learn word beginnings, weights and scale from rows with a text and a 0/1 label ``toxic``.
+    """Learn word beginnings, short words, weights and scale from rows with a text and a 0/1 label ``toxic``.
 
     Candidates are stems found almost only in toxic documents. Of these, each
     step takes the one in most toxic documents that have none yet, so that
@@ -153,12 +159,11 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, m
 
 
 def _document_stems(sample: DataFrame, stems: list[str]) -> DataFrame:
-    """For each text, those of ``stems`` that a word of it starts with."""
-    wanted, sizes = frozenset(stems), sorted({len(s) for s in stems})
+    """For each text, those of ``stems`` that it has."""
+    wanted = frozenset(stems)
 
     def of(texts: pa.Array) -> pa.Array:
-        rows = [{w[:n] for w in set(fold(t or "").split()) for n in sizes} & wanted for t in texts.to_pylist()]
-        return pa.array([sorted(r) for r in rows], pa.list_(pa.string()))
+        return pa.array([sorted(word_stems(t) & wanted) for t in texts.to_pylist()], pa.list_(pa.string()))
 
     return sample.select(arrow_udf(of, "array<string>")("text").alias("stems"))
 

@@ -39,6 +39,16 @@ def test_learned_words_tell_made_up_toxic_documents(spark):
     assert learn_lexicon(sample.where("toxic = 0")).weights == learn_lexicon(sample.limit(0)).weights
 
 
+def test_short_words_are_learned_as_whole_words(spark):
+    # Made-up words stand for short insults.
+    rng = random.Random(12)
+    rows = [(prose(rng, 40) + (" you zaq!" if k % 2 else " zaqqum"), k % 2) for k in range(120)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "zaq " in dict(lexicon.weights)
+    assert lexicon_weight("a zaq, zaq", lexicon)[0] == 2 * dict(lexicon.weights)["zaq "]
+    assert lexicon_weight("zaqqum", lexicon)[0] == 0.0
+
+
 def test_chunks_are_the_whole_text_and_do_not_shift():
     rng = random.Random(6)
     line = lambda: prose(rng, rng.randint(3, 9)) + rng.choice([". ", ".\n", "! ", "\n"])
