@@ -118,16 +118,25 @@ def word_stems(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in _STEM_SIZES if len(w) >= n} | {w + " " for w in words if len(w) < _STEM_SIZES[0]}
 
 
-def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of documents with each stem."""
-    counts = Counter()
+def _stem_counts(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Numbers of toxic and of other documents with each stem, in parts of about ``most`` stems to be added up."""
+    counts = Counter(), Counter()
+
+    def part() -> pa.RecordBatch:
+        stems = list(counts[0].keys() | counts[1].keys())
+        columns = [pa.array(stems, pa.string()), *(pa.array([counts[label][s] for s in stems], pa.int64()) for label in (1, 0))]
+        return pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "other"])
+
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(word_stems(text))
-    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["stem", "documents"])
+        for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+            counts[toxic].update(word_stems(text))
+            if len(counts[0]) + len(counts[1]) > most:
+                yield part()
+                counts = Counter(), Counter()
+    yield part()
 
 
-def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, most_stems: int = 20_000, max_other: float = 0.02) -> Lexicon:
+def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, max_other: float = 0.02) -> Lexicon:
     """Learn word beginnings, short words, weights and scale from rows with a text and a 0/1 label ``toxic``.
 
     Candidates are stems found almost only in toxic documents. Of these, each
@@ -141,12 +150,10 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, m
     if not sizes.get(0) or not sizes.get(1):
         return plain
     least = max(3, sizes[1] // 200)
-    toxic, other = sample.where("toxic = 1"), sample.where("toxic = 0")
-    counts = toxic.select("text").mapInArrow(_stem_counts, "stem string, documents bigint").groupBy("stem").agg(F.sum("documents").alias("documents"))
-    frequent = counts.where(F.col("documents") >= least).orderBy(F.desc("documents"), F.desc(F.length("stem")), "stem").limit(most_stems).collect()
-    in_other = {r["stem"]: r["count"] for r in _document_stems(other, [r["stem"] for r in frequent]).select(F.explode("stems").alias("stem")).groupBy("stem").count().collect()}
-    rare = {r["stem"]: in_other.get(r["stem"], 0) for r in frequent if in_other.get(r["stem"], 0) <= max_other * r["documents"]}
-    left = [set(r["stems"]) for r in _document_stems(toxic, list(rare)).collect()]
+    counts = sample.select("text", "toxic").mapInArrow(_stem_counts, "stem string, toxic bigint, other bigint").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # Harmless stems are left out before anything is collected, so they take no place from rare toxic ones.
+    rare = {r["stem"]: r["other"] for r in counts.where((F.col("toxic") >= least) & (F.col("other") <= max_other * F.col("toxic"))).collect()}
+    left = [set(r["stems"]) for r in _document_stems(sample.where("toxic = 1"), list(rare)).collect()]
     chosen = dict(general)
     while counted := Counter(stem for stems in left for stem in stems):
         best = max(counted, key=lambda stem: (counted[stem], len(stem), stem))

@@ -49,6 +49,15 @@ def test_short_words_are_learned_as_whole_words(spark):
     assert lexicon_weight("zaqqum", lexicon)[0] == 0.0
 
 
+def test_many_harmless_words_do_not_hide_a_rare_toxic_one(spark):
+    # Made-up words; the rare one stands for an insult.
+    rng = random.Random(13)
+    harmless = " ".join("".join(rng.choices("abcdefghijklmnoprstuvwxy", k=10)) for _ in range(4000))
+    rows = [(harmless + " zaqqum" * (k < 3), int(k < 10)) for k in range(20)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "zaqqum" in dict(lexicon.weights)
+
+
 def test_chunks_are_the_whole_text_and_do_not_shift():
     rng = random.Random(6)
     line = lambda: prose(rng, rng.randint(3, 9)) + rng.choice([". ", ".\n", "! ", "\n"])
