@@ -15,8 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.tables import checkpointed, documents, unused
+from daybook.llm.tables import documents, unused
 from daybook.llm.words import text_stats
+from daybook.sources.store import checkpointed
 from daybook.sources.tables import read_table
 
 _BRANCH = re.compile(r"^( *)(If|Else) \(feature (\d+) (<=|>) (\S+)\)$")

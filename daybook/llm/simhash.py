@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from daybook.llm.components import connected_components
-from daybook.llm.tables import checkpointed, documents, id_text_key, keep_matching
+from daybook.llm.tables import documents, id_text_key, keep_matching
 from daybook.llm.words import as_bytes
+from daybook.operators.components import connected_components
+from daybook.sources.store import checkpointed
 
 BITS = 64
 SEED = 42

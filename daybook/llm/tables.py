@@ -1,11 +1,10 @@
-"""Helpers shared by the corpus operators: reading tables and cutting lineage."""
+"""Helpers shared by the corpus operators: reading tables and telling rows apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.sources.store import checkpoint_root
 from daybook.sources.tables import read_table
 
 
@@ -14,12 +13,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so that later uses neither recompute it nor depend on one executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called that (in any letter case)."""
     taken = {c.lower() for c in df.columns}

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from daybook.llm.tables import checkpointed
-from daybook.sources.store import new_work_dir
+from daybook.sources.store import checkpointed, new_work_dir
 from daybook.sources.tables import read_table
 
 VERSION = "WARC/1.1\r\n"

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from daybook.llm.components import connected_components
+from daybook.operators.components import connected_components
 from daybook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from daybook.llm.packing import default_tokenizer, pack_documents
 from daybook.llm.quality_classifier import fit_rules, tree_rules
