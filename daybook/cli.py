@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame
 from daybook.session import build_session
 from daybook.plans import (
     backfill,
+    balance_sketches,
     calendar,
     collateral,
     customers,
     exposure,
+    history,
     lending,
+    mart,
     portfolio,
     postings,
+    reconciliation,
     runs,
     schedules,
     snapshots,
@@ -98,6 +102,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "run_window_filter": runs.run_window_filter_job,
     "config_driven_run": runs.config_driven_run,
     "loan_to_value": collateral.loan_to_value_job,
+    "posting_balance_reconciliation": reconciliation.posting_balance_reconciliation_job,
+    "loan_arrears": reconciliation.loan_arrears_job,
+    "loan_mart": mart.loan_mart_job,
+    "loan_book_cube": mart.loan_book_cube_job,
+    "scope_periods": history.scope_periods_job,
+    "snapshot_change_log": history.snapshot_change_log_job,
+    "balance_sketch_rollup": balance_sketches.balance_sketch_rollup_job,
+    "customer_identity_groups": customers.customer_identity_groups_job,
     "collateral_ingest": collateral.collateral_ingest_job,
     "backfill_daily_clean": backfill.backfill_daily_clean_job,
     "product_group_balance": portfolio.product_group_balance_job,

@@ -45,6 +45,23 @@ def read_money(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.coalesce(text.try_cast(MONEY_TYPE), zero, too_large))
 
 
+def read_money_if_exact(c: Column | str) -> Column:
+    """As :func:`read_money`, but NULL also for a value beyond 32 integer digits, which only a double can hold."""
+    text = F.trim(_col(c))
+    zero = F.when(text.rlike(ZERO_TEXT_PATTERN), F.lit(0).cast(MONEY_TYPE))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.coalesce(text.try_cast(MONEY_TYPE), zero))
+
+
+def difference(exact: Column, less_exact: Column, value: Column, less: Column) -> Column:
+    """``value - less`` as a double, from the exact amounts where both exist."""
+    return F.coalesce((exact - less_exact).cast("double"), value - less)
+
+
+def exact_amount(c: Column | str) -> Column:
+    """An amount held as a double, as exact money; NaN counts as NULL."""
+    return F.when(~F.isnan(_col(c)), _col(c).cast(MONEY_TYPE))
+
+
 def read_money_double(c: Column | str) -> Column:
     """Space-trimmed text read as a double of any size, NULL when it is not a decimal number."""
     text = F.trim(_col(c))

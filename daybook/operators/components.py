@@ -11,7 +11,7 @@ from daybook.sources.store import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: node, root.
 
-    ``links`` has two columns of node numbers. Alternating star contraction:
+    ``links`` has two columns of nodes: numbers, or text in the order of its bytes. Alternating star contraction:
     each round points every node's neighbours at the smallest of them, first
     those above the node and then those below, until only stars are left. That
     takes about the logarithm of the longest chain in rounds, and no node's

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,13 @@ def _number(c: Column) -> Column:
     return F.when(F.abs(c) < float("inf"), c)
 
 
+def with_json_check(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_ok", F.coalesce(is_json_object(F.col("payload")), F.lit(False)))
+
+
 def typed_collateral(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed fields of valid payloads, and the quarantine (``doc_id, payload``) of the rest."""
-    checked = docs.withColumn("_ok", F.coalesce(is_json_object(F.col("payload")), F.lit(False)))
+    checked = docs if "_ok" in docs.columns else with_json_check(docs)
     parsed = checked.where(F.col("_ok")).withColumn("_p", F.from_json("payload", PAYLOAD_SCHEMA))
     typed = parsed.select(
         "doc_id",
@@ -68,10 +73,17 @@ def read_documents(spark: SparkSession, source: str, fmt: str = "parquet", optio
 
 
 def collateral_ingest(docs: DataFrame, sink_path: str, quarantine_path: str, save_mode: str = "overwrite") -> DataFrame:
-    """Land typed collateral rows as Parquet and quarantine invalid payloads; returns the sink read back."""
-    typed, quarantine = typed_collateral(docs)
-    typed.write.mode(save_mode).parquet(sink_path)
-    quarantine.write.mode(save_mode).parquet(quarantine_path)
+    """Land typed collateral rows as Parquet and quarantine invalid payloads; returns the sink read back.
+
+    Documents are read and checked once; both outputs come from the kept rows.
+    """
+    checked = with_json_check(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        typed, quarantine = typed_collateral(checked)
+        typed.write.mode(save_mode).parquet(sink_path)
+        quarantine.write.mode(save_mode).parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return docs.sparkSession.read.parquet(sink_path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import parse_date_text
+from daybook.operators.components import connected_components
 from daybook.operators.versions import greatest_first, latest_by, version_ranges
 from daybook.sources.store import upsert_latest
 from daybook.sources.tables import read_table
@@ -77,3 +78,36 @@ def merge_customer_captures(spark: SparkSession, store_path: str, batch: DataFra
     upsert_latest(spark, store_path, batch, KEY, newest_first(), buckets)
     return spark.read.schema(batch.schema).parquet(store_path).select(*batch.columns)
 
+
+IDENTITY_COLUMNS = ("id_number", "phone")
+
+
+def customer_identity_groups(customers: DataFrame, shared: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
+    """Customer codes that share an identity number or phone in any capture, directly or through others: ma_kh, group_id, customers.
+
+    Each value links its customers to the smallest of them, so a phone that
+    thousands share gives thousands of links, not all pairs. Surrounding spaces
+    do not count; missing and empty values link nobody. ``group_id`` is the
+    smallest code of the group.
+    """
+    captures = customers.where(F.col(KEY).isNotNull()).select(F.trim(KEY).alias(KEY), *shared)
+    kinds = [F.struct(F.lit(c).alias("kind"), F.trim(c).alias("value")) for c in shared]
+    values = captures.select(KEY, F.explode(F.array(*kinds)).alias("v")).select(KEY, "v.kind", "v.value").where(F.col("value") != "").distinct()
+    smallest = values.groupBy("kind", "value").agg(F.min(KEY).alias("smallest"))
+    links = values.join(smallest, ["kind", "value"]).where(F.col(KEY) != F.col("smallest")).select(KEY, "smallest")
+    groups = connected_components(links).withColumnsRenamed({"node": KEY, "root": "group_id"})
+    named = captures.select(KEY).distinct().join(groups, KEY, "left").select(KEY, F.coalesce("group_id", KEY).alias("group_id"))
+    return named.join(named.groupBy("group_id").agg(F.count(F.lit(1)).alias("customers")), "group_id").select(KEY, "group_id", "customers")
+
+
+def customer_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_identity_groups(read_table(spark, tables_dir, "customer_versions"))
+
+
+CUSTOMER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT trim(ma_kh) AS ma_kh, kind, trim(value) AS value
+     FROM (SELECT ma_kh, 'id' AS kind, id_number AS value FROM customer_versions UNION ALL SELECT ma_kh, 'phone', phone FROM customer_versions) WHERE trim(value) <> ''),
+e AS (SELECT DISTINCT a.ma_kh, b.ma_kh AS other FROM v a JOIN v b ON a.kind = b.kind AND a.value = b.value),
+r AS (SELECT DISTINCT trim(ma_kh) AS ma_kh, trim(ma_kh) AS reached FROM customer_versions UNION SELECT r.ma_kh, e.other FROM r JOIN e ON e.ma_kh = r.reached)
+SELECT ma_kh, min(reached) AS group_id, count(*) AS customers FROM r GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import week_start, yyyymm
-from daybook.functions.money import exact_total, read_money, read_money_double
+from daybook.functions.money import exact_total, read_money, read_money_double, read_money_if_exact
 from daybook.operators.filters import as_date, code_between
 from daybook.operators.sampling import sample_exact_by_key, sample_fraction_by_key, top_n
 from daybook.operators.stats import approx_quantiles
@@ -102,11 +102,11 @@ FROM l WHERE ngay_vay >= DATE '2021-01-01' GROUP BY 1, 2
 def top_balances(snapshots: DataFrame, day: dt.date | str = REPORT_DAY, n: int = 100) -> DataFrame:
     """The ``n`` rows of one day with the largest readable balances, ranked from 1."""
     rows = snapshots.where(F.col("mis_date_d") == F.lit(as_date(day))).select(
-        "loan_id", "ma_cn_pgd", "ma_kh", "t24_loan_code", read_money("du_no_cuoi_ky").alias("_bal"), "etl_ts"
+        "loan_id", "ma_cn_pgd", "ma_kh", "t24_loan_code", read_money_double("du_no_cuoi_ky").alias("_bal"), read_money_if_exact("du_no_cuoi_ky").alias("_exact"), "etl_ts"
     )
     rows = rows.where(F.col("_bal").isNotNull())
-    ranked = top_n(rows, n, [F.col("_bal").desc(), F.col("loan_id").asc(), F.col("etl_ts").desc()])
-    return ranked.select("rank", "loan_id", "ma_cn_pgd", "ma_kh", "t24_loan_code", F.col("_bal").cast("double").alias("balance"), "etl_ts")
+    ranked = top_n(rows, n, [F.col("_bal").desc(), F.col("_exact").desc(), F.col("loan_id").asc(), F.col("etl_ts").desc()])
+    return ranked.select("rank", "loan_id", "ma_cn_pgd", "ma_kh", "t24_loan_code", F.col("_bal").alias("balance"), "etl_ts")
 
 
 def top_balances_job(spark: SparkSession, tables_dir: str, day: dt.date | str = REPORT_DAY, n: int = 100) -> DataFrame:

@@ -27,7 +27,7 @@ from daybook.operators.filters import (
 )
 from daybook.operators.stats import density_histogram, group_sum, normal_overlay
 from daybook.plans.sql import IN_SCOPE, money
-from daybook.sources.store import write_report
+from daybook.sources.store import landed, write_report
 from daybook.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2021, 7, 31)
@@ -82,21 +82,13 @@ def loan_daily_clean_with_counts(snapshots: DataFrame, run_date: dt.date | str =
     return kept, read_obs, kept_obs
 
 
-def daily_clean_counts(snapshots: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    """One row: the day's rows, those kept, and those kept with an unreadable balance."""
-    kept = F.coalesce(code_between("sector_id", SECTOR_LO, SECTOR_HI), F.lit(False))
-    return snapshots.where(F.col("mis_date_d") == F.lit(as_date(run_date))).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(kept).alias("rows_kept"),
-        F.count_if(kept & read_money_double("du_no_cuoi_ky").isNull()).alias("unreadable_eop"),
-    )
-
-
 def loan_daily_clean_job(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE, report_path: str | None = None) -> DataFrame:
-    """The day's clean rows; the counts of rows read, kept and unreadable are reported beside them."""
-    snapshots = read_table(spark, tables_dir, "loan_snapshots")
-    write_report(daily_clean_counts(snapshots, run_date), "daily-clean-counts", report_path)
-    return loan_daily_clean(snapshots, run_date)
+    """The day's clean rows; the counts of rows read, kept and unreadable are taken while they are written, and reported beside them."""
+    rows, read, kept = loan_daily_clean_with_counts(read_table(spark, tables_dir, "loan_snapshots"), run_date)
+    clean = landed(rows, "daily-clean")
+    counts = {"rows_read": read.get["rows"], "rows_kept": kept.get["rows"], "unreadable_eop": kept.get["unreadable_eop"]}
+    write_report(spark.range(0, 1, 1, 1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counts.items()]), "daily-clean-counts", report_path)
+    return clean
 
 
 LOAN_DAILY_CLEAN_SQL = f"""

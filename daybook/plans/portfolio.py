@@ -14,7 +14,7 @@ from daybook.functions.money import MONEY_TYPE, exact_total, read_money
 from daybook.operators.filters import as_date, code_between, in_scope
 from daybook.operators.versions import latest_by
 from daybook.plans.customers import newest_first
-from daybook.plans.snapshots import snapshot_dedup_latest_load
+from daybook.plans.snapshots import reporting_calendar, snapshot_dedup_latest_load
 from daybook.plans.sql import IN_SCOPE, money
 from daybook.sources.tables import read_table
 
@@ -52,17 +52,6 @@ GROUP BY 1, 2
 """
 
 
-def reporting_calendar(snapshots: DataFrame) -> DataFrame:
-    """Each reporting date of the table with the previous and next reporting dates.
-
-    One row per distinct date: its size is bounded by the calendar, not by the
-    data, so joining it by broadcast is safe.
-    """
-    dates = snapshots.select("mis_date_d").where(F.col("mis_date_d").isNotNull()).distinct()
-    order = Window.orderBy("mis_date_d")
-    return dates.select("mis_date_d", F.lag("mis_date_d").over(order).alias("prev_date"), F.lead("mis_date_d").over(order).alias("next_date"))
-
-
 def branch_rollforward(snapshots: DataFrame) -> DataFrame:
     """How each branch's in-scope balance moved from the previous reporting date.
 

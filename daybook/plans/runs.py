@@ -273,7 +273,8 @@ def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
 
     Snapshot-based daily jobs take the run window's rows; year-to-date and
     distribution jobs take the run date; versioned sources take the captures
-    up to the window's end (all of them for a full scan). A range that the job
+    up to the window's end (all of them for a full scan), and from the start of
+    an explicit date range. A range that the job
     cannot apply is refused.
     """
     from daybook.plans.collateral import typed_collateral
@@ -306,6 +307,8 @@ def run_job(spark: SparkSession, tables_dir: str, settings: dict) -> DataFrame:
         captures = read_table(spark, tables_dir, "customer_versions")
         if hi is not None:
             captures = captures.where(F.col("date") <= F.lit(hi.strftime("%Y%m%d")))
+        if settings["start_date"] is not None:
+            captures = captures.where(F.col("date") >= F.lit(lo.strftime("%Y%m%d")))
         return customer_refresh(captures)
     if job == "schedule_refresh":
         captures = read_table(spark, tables_dir, "repayment_schedules")

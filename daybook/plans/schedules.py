@@ -6,11 +6,13 @@ reported balances.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import DECIMAL_TEXT_PATTERN, read_money
+from daybook.functions.money import difference, read_money, read_money_double, read_money_if_exact
 from daybook.operators.filters import as_date, date_key_filter
 from daybook.operators.multivalue import explode_aligned, split_literal
 from daybook.plans.sql import money
@@ -18,8 +20,6 @@ from daybook.sources.tables import read_table
 
 DELIMITER = "*"
 FROM_KEY = 20210701
-# Exact instalment amounts: wide enough for amounts written with more than cents.
-AMOUNT_TYPE = "decimal(38,6)"
 
 
 def explode_schedules_padded(schedules: DataFrame) -> DataFrame:
@@ -46,11 +46,6 @@ def _due_date(piece: Column) -> Column:
     return F.when(piece.rlike(r"^[0-9]{8}$"), F.try_to_date(piece, "yyyyMMdd"))
 
 
-def _amount(piece: Column) -> Column:
-    text = F.trim(piece)
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(AMOUNT_TYPE))
-
-
 def latest_schedules(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[DataFrame, DataFrame]:
     """Each loan's latest capture since ``from_key`` as ``(kept, quarantine)``.
 
@@ -60,6 +55,11 @@ def latest_schedules(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[Da
     Ranking and tie counting share one window partitioning, so the table is
     shuffled once, on the loan.
     """
+    return _kept_and_quarantine(judged_schedules(schedules, from_key))
+
+
+def judged_schedules(schedules: DataFrame, from_key: int = FROM_KEY) -> DataFrame:
+    """The latest captures of each loan with their split lists, and in ``_reason`` why a loan is left out."""
     rows = date_key_filter(schedules, "mis_date", from_key).select(
         F.trim("ID").alias("id"), "mis_date", "DATE", "AMOUNT"
     ).distinct()
@@ -73,26 +73,29 @@ def latest_schedules(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[Da
         .when(F.col("DATE").isNull() | F.col("AMOUNT").isNull(), F.lit("missing DATE or AMOUNT list"))
         .when(F.size("_d") != F.size("_a"), F.lit("DATE and AMOUNT lists differ in length"))
     )
-    latest = latest.withColumn("_reason", reason)
+    return latest.withColumn("_reason", reason)
+
+
+def _kept_and_quarantine(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = latest.where(F.col("_reason").isNull()).select("id", "mis_date", "_d", "_a")
     quarantine = latest.where(F.col("_reason").isNotNull()).select("id", "mis_date", F.col("_reason").alias("reason")).distinct()
     return kept, quarantine
 
 
-def schedule_instalments(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[DataFrame, DataFrame]:
-    """Instalments of each loan's latest schedule (amount exact) and the quarantine."""
+def schedule_instalments(schedules: DataFrame, from_key: int = FROM_KEY, read_amount: Callable[[Column], Column] = read_money) -> tuple[DataFrame, DataFrame]:
+    """Instalments of each loan's latest schedule and the quarantine; ``read_amount`` turns amount text into numbers, by default exact ones to sum."""
     kept, quarantine = latest_schedules(schedules, from_key)
+    return _instalments(kept, read_amount), quarantine
+
+
+def _instalments(kept: DataFrame, read_amount: Callable[[Column], Column]) -> DataFrame:
     exploded = explode_aligned(kept, ["_d", "_a"], ["_due", "_amt"], keep=("id", "mis_date"), pad=False)
-    instalments = exploded.select(
-        "id", "seq", _due_date(F.col("_due")).alias("due_date"), _amount(F.col("_amt")).alias("amount"), "mis_date"
-    )
-    return instalments, quarantine
+    return exploded.select("id", "seq", _due_date(F.col("_due")).alias("due_date"), read_amount(F.col("_amt")).alias("amount"), "mis_date")
 
 
 def schedule_refresh(schedules: DataFrame, from_key: int = FROM_KEY) -> tuple[DataFrame, DataFrame]:
     """Latest schedule per loan since ``from_key``, one row per instalment, plus the quarantine."""
-    instalments, quarantine = schedule_instalments(schedules, from_key)
-    return instalments.withColumn("amount", F.col("amount").cast("double")), quarantine
+    return schedule_instalments(schedules, from_key, read_money_double)
 
 
 def write_schedule_refresh(
@@ -102,11 +105,16 @@ def write_schedule_refresh(
 
     ``out_path/instalments`` holds one row per instalment of each loan's latest
     schedule; ``out_path/quarantine`` holds the loans left out, with the reason.
+    The captures are read and judged once; both outputs come from the kept rows.
     """
-    instalments, quarantine = schedule_refresh(schedules, from_key)
     root = out_path.rstrip("/")
-    instalments.write.mode(save_mode).parquet(root + "/instalments")
-    quarantine.write.mode(save_mode).parquet(root + "/quarantine")
+    judged = judged_schedules(schedules, from_key).persist(StorageLevel.DISK_ONLY)
+    try:
+        kept, quarantine = _kept_and_quarantine(judged)
+        _instalments(kept, read_money_double).write.mode(save_mode).parquet(root + "/instalments")
+        quarantine.write.mode(save_mode).parquet(root + "/quarantine")
+    finally:
+        judged.unpersist()
     return spark.read.parquet(root + "/instalments")
 
 
@@ -178,13 +186,13 @@ def schedule_balance_gap(schedules: DataFrame, snapshots: DataFrame, day: dt.dat
     latest = day_rows.withColumn("_r", F.row_number().over(Window.partitionBy("loan_id").orderBy(F.col("etl_ts").desc()))).where(
         F.col("_r") == 1
     )
-    balances = latest.select("loan_id", F.col("loan_id").cast("string").alias("id"), read_money("du_no_cuoi_ky").alias("balance"))
+    balances = latest.select("loan_id", F.col("loan_id").cast("string").alias("id"), read_money_if_exact("du_no_cuoi_ky").alias("exact"), read_money_double("du_no_cuoi_ky").alias("balance"))
     joined = balances.join(remaining, "id")
     return joined.select(
         "loan_id",
         F.col("remaining").cast("double").alias("remaining"),
-        F.col("balance").cast("double").alias("balance"),
-        (F.col("remaining") - F.col("balance")).cast("double").alias("gap"),
+        "balance",
+        difference(F.col("remaining"), F.col("exact"), F.col("remaining").cast("double"), F.col("balance")).alias("gap"),
     )
 
 

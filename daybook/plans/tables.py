@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.flags import is_flag_token
 from daybook.operators.columns import (
     affix_cols,
     convert_to_int,
@@ -24,7 +26,7 @@ from daybook.operators.columns import (
 )
 from daybook.operators.sets import add_rows, checked_union, empty_clone, missing_columns
 from daybook.plans.lending import CLEAN_COLUMNS
-from daybook.sources.store import write_report
+from daybook.sources.store import landed, one_column, write_report
 from daybook.sources.tables import read_table
 
 # Snapshot columns renamed to the names the daily reports use.
@@ -110,9 +112,18 @@ FLAG_COLS = ("is_staff", "is_vip")
 
 
 def parse_bool_cols_job(spark: SparkSession, tables_dir: str, cols: Sequence[str] = FLAG_COLS, quarantine_path: str | None = None) -> DataFrame:
-    """Lenient parse: invalid tokens become NULL and are listed in a quarantine table."""
-    write_report(flag_quarantine_job(spark, tables_dir, cols), "flag-quarantine", quarantine_path)
-    return parse_bool_cols(read_table(spark, tables_dir, "customer_versions"), cols, strict=False)
+    """Lenient parse: invalid tokens become NULL and are listed in a quarantine table.
+
+    The source is read once; the quarantine is taken from the stored rows that
+    kept their original tokens because one of them is invalid.
+    """
+    source = read_table(spark, tables_dir, "customer_versions")
+    valid = reduce(Column.__and__, [is_flag_token(c) for c in cols])
+    tokens = F.when(~valid, F.struct(*[F.col(c) for c in cols]))
+    stored = landed(parse_bool_cols(source.withColumn("_tokens", tokens), cols, strict=False), "parsed-flags")
+    invalid = stored.where(F.col("_tokens").isNotNull()).withColumns({c: F.col(f"_tokens.{c}") for c in cols}).drop("_tokens")
+    write_report(invalid_flag_tokens(invalid, cols), "flag-quarantine", quarantine_path)
+    return stored.drop("_tokens")
 
 
 def flag_quarantine_job(spark: SparkSession, tables_dir: str, cols: Sequence[str] = FLAG_COLS) -> DataFrame:
@@ -167,7 +178,7 @@ def checked_union_job(
     base = snaps.where(F.col("mis_date_d") == F.lit(base_day))
     incoming = snaps.where(F.col("mis_date_d") == F.lit(incoming_day)).drop("etl_ts")
     union, missing = checked_union(base, incoming, allow_missing)
-    write_report(spark.createDataFrame([(c,) for c in missing], "column_name string"), "missing-columns", report_path)
+    write_report(one_column(spark, "column_name", missing), "missing-columns", report_path)
     return union
 
 

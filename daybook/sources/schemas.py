@@ -58,6 +58,7 @@ BRANCH_AREAS = flat_schema(
     ("opened_on", "date"), ("closed_on", "date"),
 )
 LOAN_PRODUCTS = flat_schema(("t24_loan_code", "string"), ("product_name", "string"), ("product_group", "string"), ("is_secured", "string"))
+POSTING_TYPES = flat_schema(("txn_type", "string"), ("type_name", "string"), ("balance_sign", "int"))
 
 TABLES: dict[str, StructType] = {
     "loan_snapshots": LOAN_SNAPSHOTS,
@@ -68,4 +69,5 @@ TABLES: dict[str, StructType] = {
     "collateral_docs": COLLATERAL_DOCS,
     "branch_areas": BRANCH_AREAS,
     "loan_products": LOAN_PRODUCTS,
+    "posting_types": POSTING_TYPES,
 }

@@ -107,6 +107,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(stored_names(spark, path))
 
 
+def landed(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to a new shared work folder and read back, so that a result and its report come from one read of the source."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A small text column made inside the JVM, in one partition."""
+    rows = F.array(*[F.lit(v) for v in values]).cast("array<string>")
+    return spark.range(0, 1, 1, 1).select(F.explode(rows).alias(name))
+
+
 def write_report(report: DataFrame, name: str, path: str | None = None) -> None:
     """Write what a job reports beside its result to ``path`` (default: a new shared work folder), and log where."""
     target = path or new_work_dir(report.sparkSession, name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -25,3 +25,13 @@ def with_trigger(writer: DataStreamWriter, trigger: str = "available_now", inter
     if trigger == "continuous":
         return writer.trigger(processingTime=interval)
     raise ValueError(f"unknown trigger {trigger!r}; use 'available_now' or 'continuous'")
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_with_large_state(spark: SparkSession, writer: DataStreamWriter, trigger: str = "available_now") -> StreamingQuery:
+    """Start a stream whose state grows with the feed: it is kept in RocksDB, not on the JVM heap, unless the session names another store."""
+    if spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return with_trigger(writer, trigger).start()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.plans.postings import BANK_ZONE, daily_totals
 from daybook.sources.schemas import LOAN_POSTINGS
 from daybook.sources.store import write_partitioned
-from daybook.streaming.common import read_landing, with_trigger
+from daybook.streaming.common import read_landing, start_with_large_state
 
 
 def deliver_once(feed: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def posting_dedup_stream(
     """Deliver each posting id once to a Parquet table, however late a copy arrives.
 
     De-duplication state holds every delivered posting id (a copy may come at
-    any time, so no watermark can expire it); use a RocksDB state store for
-    large feeds. The Parquet file sink commits each micro-batch through its
+    any time, so no watermark can expire it), in RocksDB. The Parquet file sink commits each micro-batch through its
     metadata log, so output is exactly once across restarts.
     """
     feed = read_landing(spark, landing_path, LOAN_POSTINGS, max_files_per_trigger)
@@ -42,7 +41,7 @@ def posting_dedup_stream(
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return with_trigger(writer, trigger).start()
+    return start_with_large_state(spark, writer, trigger)
 
 
 def read_delivered(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -75,7 +74,7 @@ def posting_totals_stream(
         write_partitioned(keyed, store_path, ["business_date", "type_key"], mode="overwrite", dynamic=True)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(replace_groups).option("checkpointLocation", checkpoint_path)
-    return with_trigger(writer, trigger).start()
+    return start_with_large_state(spark, writer, trigger)
 
 
 def read_totals(spark: SparkSession, store_path: str) -> DataFrame:

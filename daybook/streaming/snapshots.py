@@ -11,6 +11,9 @@ own partitions instead of adding its rows twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +28,11 @@ BATCH_COL = "ingest_batch"
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-# Parts of the messages with which Parquet readers refuse a file for its content.
+# Parts of the messages with which Parquet readers refuse a file for its content: its footer, or its data.
 BROKEN_FILE_SIGNS = ("is not a Parquet file", "corrupt", "org.apache.parquet.format", "UNABLE_TO_INFER_SCHEMA")
+BROKEN_DATA_SIGNS = (*BROKEN_FILE_SIGNS, "org.apache.parquet.io.ParquetDecodingException", "could not decode", "FAILED_TO_UNCOMPRESS", "IndexOutOfBoundsException", "NegativeArraySizeException")
+# Files looked at side by side; each look is a small Spark job.
+FILES_AT_ONCE = 8
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -54,6 +60,24 @@ def schema_matches(spark: SparkSession, path: str) -> str | None:
     return f"missing {missing}, extra {extra}, other types {differ}"
 
 
+def data_is_readable(spark: SparkSession, path: str) -> str | None:
+    """``None`` when every row of the file can be read, else the reason; an error that has nothing to do with its content is raised."""
+    try:
+        spark.read.schema(LOAN_SNAPSHOTS).parquet(path).write.format("noop").mode("overwrite").save()
+    except Exception as exc:
+        if any(sign in str(exc) for sign in BROKEN_DATA_SIGNS):
+            return "damaged data"
+        raise
+    return None
+
+
+def _split(paths: list[str], check: Callable[[str], str | None]) -> tuple[list[str], list[tuple[str, str]]]:
+    """Paths that pass a check, and the others with the reason; several are checked at a time."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        checked = list(zip(paths, pool.map(check, paths)))
+    return [p for p, reason in checked if reason is None], [(p, reason) for p, reason in checked if reason is not None]
+
+
 def snapshot_file_stream(
     spark: SparkSession,
     landing_path: str,
@@ -66,7 +90,8 @@ def snapshot_file_stream(
     """Append the rows of every landed snapshot file to the date-partitioned store once.
 
     ``max_files_per_trigger`` bounds the file names (and footers checked on the
-    driver) per micro-batch.
+    driver) per micro-batch. If a batch cannot be loaded, its files are read one
+    by one: those with damaged data go to quarantine, and the rest is loaded.
     """
     reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -77,12 +102,21 @@ def snapshot_file_stream(
         session = batch.sparkSession
         # File names of this micro-batch only: bounded by maxFilesPerTrigger.
         paths = sorted(r["path"] for r in batch.collect())
-        checked = [(p, schema_matches(session, p)) for p in paths]
-        good = [p for p, reason in checked if reason is None]
-        bad = [(p, reason) for p, reason in checked if reason is not None]
-        if good:
-            rows = session.read.schema(LOAN_SNAPSHOTS).parquet(*good).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-            write_partitioned(rows, store_path, [PARTITION, BATCH_COL], mode="overwrite", dynamic=True)
+        good, bad = _split(paths, lambda p: schema_matches(session, p))
+
+        def load(files: list[str]) -> None:
+            if files:
+                rows = session.read.schema(LOAN_SNAPSHOTS).parquet(*files).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+                write_partitioned(rows, store_path, [PARTITION, BATCH_COL], mode="overwrite", dynamic=True)
+
+        try:
+            load(good)
+        except Exception:
+            good, damaged = _split(good, lambda p: data_is_readable(session, p))
+            if not damaged:
+                raise
+            bad += damaged
+            load(good)
         for i, (path, reason) in enumerate(bad):
             target = f"{quarantine_path.rstrip('/')}/batch={batch_id}/file={i}"
             copy_file(session, path, target + "/rows/" + path.rsplit("/", 1)[-1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import backfill, calendar, collateral, customers, exposure, lending, portfolio, postings, runs, schedules, snapshots, tables
+from daybook.plans import backfill, calendar, collateral, customers, exposure, history, lending, mart, portfolio, postings, reconciliation, runs, schedules, snapshots, tables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -71,6 +71,13 @@ CASES = [
     (portfolio.product_group_balance_job, portfolio.PRODUCT_GROUP_BALANCE_SQL),
     (portfolio.branch_rollforward_job, portfolio.BRANCH_ROLLFORWARD_SQL),
     (portfolio.exposure_by_customer_type_job, portfolio.EXPOSURE_BY_CUSTOMER_TYPE_SQL),
+    (reconciliation.posting_balance_reconciliation_job, reconciliation.POSTING_BALANCE_RECONCILIATION_SQL),
+    (reconciliation.loan_arrears_job, reconciliation.LOAN_ARREARS_SQL),
+    (mart.loan_mart_job, mart.LOAN_MART_SQL),
+    (mart.loan_book_cube_job, mart.LOAN_BOOK_CUBE_SQL),
+    (history.scope_periods_job, history.SCOPE_PERIODS_SQL),
+    (history.snapshot_change_log_job, history.SNAPSHOT_CHANGE_LOG_SQL),
+    (customers.customer_identity_groups_job, customers.CUSTOMER_IDENTITY_GROUPS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from daybook.sources.tables import read_table
 from daybook.plans import calendar, customers, exposure, lending, postings, runs, schedules, snapshots
 
 
@@ -15,7 +16,10 @@ def plan_text(df) -> str:
 
 
 def test_daily_filters_reach_the_scan(spark, sf01):
-    text = plan_text(lending.loan_daily_clean_job(spark, sf01))
+    snapshots = read_table(spark, sf01, "loan_snapshots")
+    # The job counts the whole day while it reads, so there only the date can reach the scan.
+    assert "PushedFilters: [IsNotNull(mis_date_d), EqualTo(mis_date_d,2021-07-31)]" in plan_text(lending.loan_daily_clean_with_counts(snapshots)[0])
+    text = plan_text(lending.loan_daily_clean(snapshots))
     assert "PushedFilters: [IsNotNull(mis_date_d), IsNotNull(sector_id), EqualTo(mis_date_d,2021-07-31), GreaterThanOrEqual(sector_id,1000), LessThanOrEqual(sector_id,1999)]" in text
     assert "ReadSchema: struct<mis_date_d:date,sector_id:int,ma_cn_pgd:string,ma_kh:string,t24_loan_code:string,du_no_cuoi_ky:string>" in text
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daybook.plans.postings import posting_daily_totals, posting_dedup
+from daybook.sources.schemas import LOAN_SNAPSHOTS
 from daybook.sources.tables import read_table
+from daybook.streaming import snapshots
 from daybook.streaming.collateral import collateral_latest_stream, read_latest
 from daybook.streaming.postings import posting_dedup_stream, posting_totals_stream, read_delivered, read_totals
 from daybook.streaming.snapshots import read_ingested, snapshot_file_stream
@@ -94,3 +99,42 @@ def test_first_deliveries_arrive_in_any_order(spark, sf01, tmp_path):
         posting.write.mode("append").parquet(landing)
         posting_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
     assert {r.posting_id for r in read_delivered(spark, str(tmp_path / "out")).collect()} == {0, 1, 2}
+
+
+def test_files_with_damaged_data_do_not_stop_the_stream(spark, sf001, tmp_path):
+    """Deliberately damaged files, made up for the test: a sound footer over broken pages."""
+    snaps = read_table(spark, sf001, "loan_snapshots").toArrow()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = [f"part{k}.parquet" for k in range(4)]
+    parts = [snaps.slice(k * 500, 500) for k in range(4)]
+    for name, part in zip(names, parts):
+        pq.write_table(part, landing / name)
+    content = bytearray((landing / names[1]).read_bytes())
+    content[4:80] = b"\xff" * 76
+    (landing / names[1]).write_bytes(content)
+    store, quarantine, cp = (str(tmp_path / x) for x in ("store", "quarantine", "cp"))
+    snapshot_file_stream(spark, str(landing), store, quarantine, cp).awaitTermination()
+    pq.write_table(snaps.slice(2000, 500), landing / "later.parquet")
+    snapshot_file_stream(spark, str(landing), store, quarantine, cp).awaitTermination()
+    expected = spark.createDataFrame(pa.concat_tables([parts[0], parts[2], parts[3], snaps.slice(2000, 500)]), LOAN_SNAPSHOTS)
+    assert canon(read_ingested(spark, store).collect()) == canon(expected.collect())
+    reasons = spark.read.option("recursiveFileLookup", "true").json(quarantine + "/*/*/reason").collect()
+    assert [(r.source.rsplit("/", 1)[-1], r.reason) for r in reasons] == [(names[1], "damaged data")]
+
+
+def test_a_passing_read_error_quarantines_nothing(spark, sf001, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    read_table(spark, sf001, "loan_snapshots").limit(100).coalesce(1).write.parquet(landing)
+    store, quarantine, cp = (str(tmp_path / x) for x in ("store", "quarantine", "cp"))
+
+    def lost(*_args, **_options):
+        raise OSError("connection reset")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshots, "write_partitioned", lost)
+        with pytest.raises(Exception, match="connection reset"):
+            snapshot_file_stream(spark, landing, store, quarantine, cp).awaitTermination()
+    assert not os.path.exists(quarantine)
+    snapshot_file_stream(spark, landing, store, quarantine, cp).awaitTermination()
+    assert read_ingested(spark, store).count() == 100
