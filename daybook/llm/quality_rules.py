@@ -4,14 +4,16 @@ Lines are compared by a hash of their normalised form. A line that many
 different documents of one host carry is navigation or another template, not
 content. A document that has too few words left without such lines is
 rejected, as is one that fails the limits on its own.
+
+Copies of one document share their lines too, edited ones included. So a
+document counts only if it has enough words of its own: words in lines that
+few others have, and that are not edited versions of lines that many have.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,14 @@ from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.tables import documents, id_text_key, keep_matching
 from daybook.llm.words import as_bytes, text_stats
-from daybook.sources.store import checkpointed
+from daybook.sources.store import checkpointed, landed
 
 _NUMBERS = re.compile(rb"[0-9]+")
-# Each pair reorders the window hashes in its own way, for a minimum independent of the others.
-_MIXERS = [(np.uint64(xxhash.xxh64_intdigest(b"flip", k)), np.uint64(xxhash.xxh64_intdigest(b"factor", k) | 1)) for k in range(16)]
+# A changed word changes three windows of a line, so a line and its edited version have at least three of six marks in common.
+_WINDOW = 3
+_MARKS = 6
+_FACTORS = [np.uint64(xxhash.xxh64_intdigest(b"word", k) | 1) for k in range(_WINDOW)]
+_CACHED_WORDS = 500_000
 
 
 def normalised_line(line: bytes) -> bytes:
@@ -34,46 +39,56 @@ def normalised_line(line: bytes) -> bytes:
     return _NUMBERS.sub(b"0", b" ".join(line.lower().split()))
 
 
-def _windows(line: bytes, size: int = 5) -> list[int]:
-    """Hashes of the ``size``-word windows of a normalised line."""
-    words = line.split()
-    return [xxhash.xxh64_intdigest(b" ".join(words[k : k + size])) for k in range(max(1, len(words) - size + 1))]
-
-
-def _other_lines(lines: Iterable[bytes]) -> list[bytes]:
-    """For each line, a signature of all others: a byte of each of several independent minima over their windows."""
-    windows = [_windows(line) for line in lines]
-    if len(windows) < 2:
-        return [bytes(len(_MIXERS))] * len(windows)
-    hashes = np.fromiter(chain.from_iterable(windows), np.uint64)
-    starts = np.cumsum([0, *map(len, windows[:-1])])
-    lowest = np.stack([np.minimum.reduceat((hashes ^ flip) * factor, starts) for flip, factor in _MIXERS])
-    two = np.partition(lowest, 1, axis=1)
-    others = np.tile(two[:, 0], (len(windows), 1))
-    others[lowest.argmin(axis=1), np.arange(len(_MIXERS))] = two[:, 1]
-    return [row.tobytes() for row in (others >> np.uint64(24)).astype(np.uint8)]
-
-
-def _lines_of(texts: pa.Array) -> pa.Array:
-    offsets, hashes, words, others = [0], [], [], []
-    for text in as_bytes(texts):
-        found: dict[bytes, int] = {}
-        for line in text.split(b"\n"):
-            if n := len(line.split()):
-                line = normalised_line(line)
-                found[line] = found.get(line, 0) + n
-        hashes += map(xxhash.xxh64_intdigest, found)
-        others += _other_lines(found)
-        words += found.values()
-        offsets.append(len(hashes))
-    at = pa.array(offsets, pa.int32())
-    columns = [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(others, pa.binary()), pa.array(words, pa.int32())]
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, x) for x in columns], ["hashes", "others", "words"])
+def line_marks(lines: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """For each normalised line, the smallest hashes of its word windows, repeated where it has few; ``known`` holds word hashes."""
+    words = [line.split() for line in lines]
+    flat = list(chain.from_iterable(words))
+    if len(known) > _CACHED_WORDS:
+        known.clear()
+    for word in set(flat).difference(known):
+        known[word] = xxhash.xxh64_intdigest(word)
+    hashes = np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat))
+    sizes = np.array([len(w) for w in words])
+    line = np.repeat(np.arange(len(lines)), sizes)
+    # Windows that reach into the next line are left out; a line shorter than a window is one.
+    mixed = hashes * _FACTORS[0]
+    for k in range(1, _WINDOW):
+        mixed[: len(flat) - k] += np.where(line[k:] == line[: len(flat) - k], hashes[k:] * _FACTORS[k], np.uint64(0))
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = place <= np.maximum(np.repeat(sizes, sizes) - _WINDOW, 0)
+    line, mixed = line[whole], (mixed[whole] ^ (mixed[whole] >> np.uint64(31))) * _FACTORS[1] >> np.uint64(33)
+    order = np.lexsort((mixed, line))
+    line, mixed = line[order], mixed[order]
+    counts = np.bincount(line, minlength=len(lines))
+    starts = np.cumsum(counts) - counts
+    return mixed[starts[:, None] + np.minimum(np.arange(_MARKS), counts[:, None] - 1)].astype(np.int32)
+
+
+_LINES = "struct<hashes:array<bigint>,words:array<int>,marks:array<array<int>>>"
 
 
 def line_hashes(text: Column | str) -> Column:
-    """For each text, the hash of each distinct normalised line, a signature of the other lines, and the words that it accounts for."""
-    return arrow_udf(_lines_of, "struct<hashes:array<bigint>,others:array<binary>,words:array<int>>")(text)
+    """For each text, the hash of each distinct normalised line, the words that it accounts for, and its marks."""
+
+    def of(texts: pa.Array) -> pa.Array:
+        offsets, hashes, words, marks, known = [0], [], [], [np.empty((0, _MARKS), np.int32)], {}
+        for text in as_bytes(texts):
+            found: dict[bytes, int] = {}
+            for line in text.split(b"\n"):
+                if n := len(line.split()):
+                    line = normalised_line(line)
+                    found[line] = found.get(line, 0) + n
+            if found:
+                hashes += map(xxhash.xxh64_intdigest, found)
+                words += found.values()
+                marks.append(line_marks(list(found), known))
+            offsets.append(len(hashes))
+        at, all_marks = pa.array(offsets, pa.int32()), np.concatenate(marks)
+        inner = pa.ListArray.from_arrays(pa.array(np.arange(len(all_marks) + 1) * _MARKS, pa.int32()), pa.array(all_marks.ravel()))
+        columns = [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(words, pa.int32()), inner]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, x) for x in columns], ["hashes", "words", "marks"])
+
+    return arrow_udf(of, _LINES)(text)
 
 
 def base_failed(stats: Column, min_words: int = 10, max_repeat_percent: int = 20) -> Column:
@@ -81,41 +96,28 @@ def base_failed(stats: Column, min_words: int = 10, max_repeat_percent: int = 20
     return (stats["n_words"] < min_words) | (100 * stats["n_repeat_words"] > max_repeat_percent * stats["n_words"])
 
 
-def different_signatures(signatures: Iterable[bytes], most: int) -> list[bytes]:
-    """Up to ``most`` signatures of which no two agree in more than half of their bytes."""
-    found, n = np.zeros((most, len(_MIXERS)), np.uint8), 0
-    for signature in signatures:
-        if n == most:
-            break
-        row = np.frombuffer(signature, np.uint8)
-        if not (2 * np.count_nonzero(found[:n] == row, axis=1) > len(row)).any():
-            found[n] = row
-            n += 1
-    return [row.tobytes() for row in found[:n]]
-
-
-def _different_by_line(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Different signatures of each host and line, from rows in the order of these."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    groups = ((*key, different_signatures((r[2] for r in group), most)) for key, group in groupby(rows, itemgetter(0, 1)))
-    while some := list(islice(groups, 10_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), (pa.string(), pa.int64(), pa.list_(pa.binary())))], ["host", "line", "others"])
-
-
-def host_lines(rows: DataFrame, max_documents: int) -> DataFrame:
+def host_lines(rows: DataFrame, max_documents: int, min_words: int, own_share: float = 0.04) -> DataFrame:
     """Lines (host, line) that more than ``max_documents`` different documents of a host carry.
 
-    Copies and near copies of one document are not different documents: their
-    other lines agree in most of several independent minima. However many
-    copies there are, they do not outvote the different documents.
+    Equal texts are one document. Of the others, those count that have
+    ``min_words`` words of their own, and ``own_share`` of all their words. A
+    page with a long menu does, but not an edited copy: its lines are carried
+    by the other copies, or share marks with a line that is. All counts are
+    exact, so the result depends on the data alone.
     """
-    most = max_documents + 1
-    lines = rows.select("host", F.explode(F.arrays_zip("hashes", "others")).alias("at")).select("host", F.col("at.hashes").alias("line"), F.col("at.others").alias("others"))
-    # Each task reduces its share of a line's documents, so a line that all documents carry is not left to one task.
-    parts = lines.distinct().sortWithinPartitions("host", "line", "others").mapInArrow(lambda batches: _different_by_line(batches, most), "host string, line bigint, others array<binary>")
-    count = arrow_udf(lambda lists: pa.array([len(different_signatures(x, most)) for x in lists.to_pylist()], pa.int32()), "int")
-    found = parts.groupBy("host", "line").agg(F.flatten(F.collect_list("others")).alias("others")).where(F.size("others") > max_documents)
-    return found.select("host", "line", count(F.array_sort("others")).alias("different")).where(F.col("different") > max_documents).select("host", "line")
+    texts = rows.select("host", "text_hash", F.col("stats.n_words").alias("n_words"), "hashes", "words", "marks").dropDuplicates(["host", "text_hash"])
+    lines = checkpointed(texts.select("host", "text_hash", "n_words", F.explode(F.arrays_zip("hashes", "words", "marks")).alias("at"))
+        .select("host", "text_hash", "n_words", F.col("at.hashes").alias("line"), F.col("at.words").alias("words"), F.col("at.marks").alias("marks")))
+    # Written tables have a known size, by which the planner chooses how to join them.
+    frequent = landed(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > max_documents).select("host", "line"), "frequent-lines")
+    carried = lines.join(frequent, ["host", "line"])
+    marks = landed(carried.select("host", F.explode("marks").alias("mark")).distinct(), "frequent-marks")
+    others = lines.join(frequent, ["host", "line"], "left_anti").select("host", "text_hash", "line", "words", F.explode("marks").alias("mark"))
+    edited = others.join(marks, ["host", "mark"], "left_semi").select("host", "text_hash", "line", "words").distinct()
+    shared = carried.select("host", "text_hash", "words").unionByName(edited.select("host", "text_hash", "words")).groupBy("host", "text_hash").agg(F.sum("words").alias("shared"))
+    own = F.col("n_words") - F.col("shared")
+    different = carried.join(shared, ["host", "text_hash"]).where((own >= min_words) & (own >= own_share * F.col("n_words")))
+    return landed(different.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > max_documents).select("host", "line"), "template-lines")
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 50, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
@@ -127,14 +129,14 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     row_id, row_hash = id_text_key(id_col, text_col)
     rows = checkpointed(
-        docs.select(F.col(id_col).alias("id"), row_id.alias("row_id"), row_hash.alias("row_hash"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text_stats(text_col).alias("stats"), line_hashes(text_col).alias("lines"))
-        .select("id", "row_id", "row_hash", "host", "stats", "lines.hashes", "lines.others", "lines.words")
+        docs.select(F.col(id_col).alias("id"), row_id.alias("row_id"), row_hash.alias("row_hash"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.xxhash64(text_col).alias("text_hash"), text_stats(text_col).alias("stats"), line_hashes(text_col).alias("lines"))
+        .select("id", "row_id", "row_hash", "host", "text_hash", "stats", "lines.*")
     )
-    frequent = host_lines(rows, max_documents)
+    templates = host_lines(rows, max_documents, min_words)
     template = (
         rows.select("row_id", "row_hash", "host", "hashes", "words").distinct().select("row_id", "row_hash", "host", F.explode(F.arrays_zip("hashes", "words")).alias("at"))
         .select("row_id", "row_hash", "host", F.col("at.hashes").alias("line"), F.col("at.words").alias("words"))
-        .join(frequent, ["host", "line"])
+        .join(templates, ["host", "line"])
         .groupBy("row_id", "row_hash", "host").agg(F.sum("words").alias("template_words"))
     )
     judged = rows.join(template, ["row_id", "row_hash", "host"], "left").withColumns({"template_words": F.coalesce("template_words", F.lit(0)), "base_failed": base_failed(F.col("stats"), min_words, max_repeat_percent)})

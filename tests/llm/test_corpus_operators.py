@@ -114,6 +114,57 @@ def test_copies_of_a_page_do_not_keep_its_menu(spark):
     assert all(verdicts[k].template_words == 0 for k in range(361, len(texts)))
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 50])
+@pytest.mark.parametrize("menu_words", [3, 15])
+def test_menus_are_found_on_pages_that_are_mostly_menu(spark, partitions, menu_words):
+    """Made-up pages of 15 menu lines and 15 words of their own, edited copies of one article, and a syndicated one with short by-lines."""
+    rng = random.Random(7)
+    menu = [prose(rng, menu_words) for _ in range(15)]
+    pages = ["\n".join([*menu[:k % 15], prose(rng, 15), *menu[k % 15 :]]) for k in range(300)]
+    article, syndicated = [prose(rng, 20) for _ in range(12)], "\n".join(prose(rng, 20) for _ in range(12))
+    copies = []
+    for _ in range(100):
+        lines = [line.split() for line in article]
+        for line in rng.sample(lines, 4):
+            line[rng.randrange(len(line))] = prose(rng, 1) + prose(rng, 1)
+        copies.append("\n".join(map(" ".join, lines)))
+    texts = [*pages, "\n".join(menu), *copies, *[f"{syndicated}\n{prose(rng, 4)}" for _ in range(100)]]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate(texts)], "doc_id bigint, text string, source string").repartition(partitions)
+    verdicts = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert {verdicts[k].template_words for k in range(301)} == {15 * menu_words}
+    assert [k for k, v in verdicts.items() if not v.kept] == [300]
+    assert all(verdicts[k].template_words == 0 for k in range(301, len(texts)))
+
+
+def plain_verdicts(rows: list[tuple], max_documents: int) -> dict[int, bool]:
+    """Whether each document is kept, with texts that share no edited lines."""
+    words = {i: [line.lower().split() for line in (t or "").split("\n") if line.split()] for i, t, _ in rows}
+    carriers = defaultdict(set)
+    for i, t, host in rows:
+        for line in words[i]:
+            carriers[host, *line].add(t)
+    frequent = {k for k, v in carriers.items() if len(v) > max_documents}
+    own = {(host, t): sum(len(w) for w in words[i] if (host, *w) not in frequent) for i, t, host in rows}
+    size = {i: sum(map(len, w)) for i, w in words.items()}
+    sizes = {t: size[i] for i, t, _ in rows}
+    templates = {k for k in frequent if sum(own[k[0], t] >= max(10, 0.04 * sizes[t]) for t in carriers[k]) > max_documents}
+    left = {i: sum(len(w) for w in words[i] if (host, *w) not in templates) for i, _, host in rows}
+    return {i: left[i] >= 10 for i in left}
+
+
+def test_verdicts_match_plain_counts(spark):
+    rng = random.Random(11)
+    shared = [prose(rng, rng.randrange(2, 12)) for _ in range(25)]
+    rows = []
+    for k in range(400):
+        lines = [shared[int(25 * rng.random() ** 3)] for _ in range(rng.randrange(8))] + [prose(rng, rng.randrange(1, 14)) for _ in range(rng.randrange(3))]
+        rows.append((k, "\n".join(rng.sample(lines, len(lines))), f"host{k % 3}"))
+    rows += [(1000 + k, *rows[k][1:]) for k in range(100)]
+    verdicts = quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), max_documents=12, max_repeat_percent=100).collect()
+    found = {r.doc_id: r.kept for r in verdicts}
+    assert found == plain_verdicts(rows, 12) and 50 < sum(found.values()) < 450
+
+
 def test_rules_with_odd_rows(docs, odd_rows):
     assert quality_verdicts(docs).count() == len(odd_rows)
     assert quality_verdicts(docs.limit(0)).count() == 0
