@@ -10,6 +10,8 @@ length of the text and turned into a probability.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,8 +33,11 @@ GENERAL_WORDS = (
     "idiot", "moron", "imbecile", "stupid", "loser", "scum", "trash", "garbage", "pathetic", "worthless", "disgusting", "clown", "dumbass", "bastard",
     "arschloch", "dummkopf", "vollidiot", "abschaum", "connard", "salaud", "abruti", "imbécile", "estúpido", "imbécil", "escoria", "gilipollas",
 )
-# Harmless phrases with such words.
-EXCEPTIONS = ("trash can", "trash bin", "garbage collection", "garbage collector", "garbage truck", "clown fish", "circus clown", "stupid question")
+# Harmless phrases with such words, in the same languages ("loser" is German for loose, "escoria" Spanish for slag).
+EXCEPTIONS = (
+    "trash can", "trash bin", "garbage collection", "garbage collector", "garbage truck", "clown fish", "circus clown", "stupid question",
+    "loser tee", "loser verbund", "clownfisch", "poisson clown", "clown de cirque", "escoria volcánica", "escoria de alto horno",
+)
 # Cyrillic and Greek letters that look like the Latin letter below them, as small or as capital letters.
 LOOK_ALIKES = str.maketrans(
     "аеіјкорсухѕԁһтмнвηνοαιρτυκ",
@@ -41,14 +46,23 @@ LOOK_ALIKES = str.maketrans(
 DIGITS_AS_LETTERS = str.maketrans("013457@$", "oieastas")
 # Other ASCII characters that are not letters end a word.
 _BREAKS = str.maketrans({chr(c): " " for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$"})
-_FOLD = {**_BREAKS, **LOOK_ALIKES, **DIGITS_AS_LETTERS}
+# Accents and other marks, and characters that are not shown, such as zero-width spaces.
+_UNSEEN = {c: None for c in range(0x80, 0x10000) if unicodedata.category(chr(c)) in ("Mn", "Me", "Cf")}
+_FOLD = {**_UNSEEN, **_BREAKS, **LOOK_ALIKES, **DIGITS_AS_LETTERS}
+# Three or more single letters with a dot or another sign between them.
+_SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[.*_-][^\W_]){2,}(?![^\W_])")
+_SIGNS = str.maketrans("", "", ".*_-")
 _GENERAL_WEIGHT = 4.0
 _STEM_SIZES = range(4, 11)
 
 
 def fold(text: str) -> str:
-    """Lower case with look-alikes as Latin letters; words have one space before them and no punctuation."""
-    return " " + " ".join(text.lower().translate(_FOLD).split()) + " "
+    """Lower case without accents, with look-alikes as Latin letters; words have one space before them and no punctuation."""
+    if not text.isascii():
+        # Full-width and mathematical letters become plain ones, and accents characters of their own, which are dropped.
+        text = unicodedata.normalize("NFKD", text).translate(_UNSEEN)
+    text = _SPELLED.sub(lambda found: found[0].translate(_SIGNS), text.lower())
+    return " " + " ".join(text.translate(_FOLD).split()) + " "
 
 
 @dataclass(frozen=True)
@@ -85,9 +99,15 @@ def lexicon_weight(text: str, lexicon: Lexicon) -> tuple[float, int]:
             else:
                 start = end - size + 1
                 words[start] = max(words.get(start, 0.0), weight)
-    for a, b in excepted:
-        words = {k: w for k, w in words.items() if not a <= k < b}
-    return sum(words.values()), folded.count(" ") - 1
+    total, at, covered = 0.0, 0, 0
+    excepted.sort()
+    for start in sorted(words):
+        while at < len(excepted) and excepted[at][0] <= start:
+            covered = max(covered, excepted[at][1])
+            at += 1
+        if start >= covered:
+            total += words[start]
+    return total, folded.count(" ") - 1
 
 
 def _measure(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:

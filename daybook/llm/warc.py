@@ -1,10 +1,11 @@
-"""Web archives (WARC 1.1): writing pages as records and reading them back.
+"""Web archives (WARC): writing pages as records and reading them back.
 
 Archives are written and read with Spark's text source, one record per "line";
 the version line that starts each record separates them. So no
 archive is held in memory, and uncompressed ones are split over tasks. Payloads use chunked
 transfer framing, whose breaks keep a version line out of every block.
 Blocks longer than a limit are written as segments and put together again.
+Archives of version 1.1 are written; those of version 1.0 can be read as well.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from daybook.sources.store import checkpointed, new_work_dir
+from daybook.sources.store import checkpointed, landed, new_work_dir
 from daybook.sources.tables import read_table
 
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _TYPES = ("response", "revisit")
-_RECORD = "record_id string, record_type string, url string, refers_to string, payload_digest string, origin_id string, segment int, total_length bigint, block binary, complete boolean"
-_RECORD_TYPES = [pa.string(), pa.string(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
+# Where the id of a page stands; it need not be unique, as record ids are.
+PAGE_FIELD = "Page-ID"
+_RECORD = "record_id string, page string, record_type string, url string, refers_to string, payload_digest string, origin_id string, segment int, total_length bigint, block binary, complete boolean"
+_RECORD_TYPES = [pa.string(), pa.string(), pa.string(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
 _RECORD_NAMES = [f.split()[0] for f in _RECORD.split(", ")]
 
 
@@ -76,9 +79,9 @@ def _one_line(value: str | None) -> str | None:
 def _records(batches: Iterator[pa.RecordBatch], date: str, segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for page, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+        for page, record, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
             revisit = refers_to is not None
-            head = {"WARC-Type": _TYPES[revisit], "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Date": date, "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha256:{digest}"}
+            head = {"WARC-Type": _TYPES[revisit], "WARC-Record-ID": f"<urn:page:{record}>", "WARC-Date": date, "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha256:{digest}", PAGE_FIELD: _one_line(page)}
             if revisit:
                 head |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 out.append(_record(head, b""))
@@ -90,7 +93,7 @@ def _records(batches: Iterator[pa.RecordBatch], date: str, segment_bytes: int) -
                 head["WARC-Segment-Number"] = 1
             out.append(_record(head, segments[0]))
             for k, segment in enumerate(segments[1:], 2):
-                more = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{k}>", "WARC-Date": date, "WARC-Segment-Origin-ID": head["WARC-Record-ID"], "WARC-Segment-Number": k}
+                more = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{record}:{k}>", "WARC-Date": date, "WARC-Segment-Origin-ID": head["WARC-Record-ID"], "WARC-Segment-Number": k}
                 out.append(_record(more | ({"WARC-Segment-Total-Length": len(block)} if k == len(segments) else {}), segment))
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
@@ -100,20 +103,28 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, that with the
     smallest id is stored and the others refer to it. A null payload is empty.
-    Ids must be present and unique; other columns are left out.
+    Pages may repeat an id or have none: records are told apart by id, address
+    and payload, and rows equal in all three are written as often as they are
+    there, none as a reference to another. Other columns are left out.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    rows = rows.withColumn("record", F.lower(F.lpad(F.hex(F.xxhash64(F.col("page").isNull(), "page", F.col("url").isNull(), "url", "digest")), 16, "0")))
     large = F.octet_length("payload") >= min_revisit_bytes
-    stored = rows.where(large).groupBy("digest").agg(F.min("page").alias("stored"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "stored")
-    refers_to = F.when(large & (F.col("stored") != F.col("page")), F.col("stored")).cast("string")
-    records = rows.join(stored, "digest", "left").select(F.col("page").cast("string").alias("page"), "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "digest", refers_to.alias("refers_to"))
+    first = F.min(F.struct(F.col("page").isNull().alias("no_id"), "page", "record"))["record"]
+    stored = rows.where(large).groupBy("digest").agg(first.alias("stored"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "stored")
+    refers_to = F.when(large & (F.col("stored") != F.col("record")), F.col("stored"))
+    # A written table has a known size: a small one is sent to all tasks, and no payload moves.
+    joined = rows.join(landed(stored, "stored-payloads"), "digest", "left")
+    records = joined.select(F.col("page").cast("string").alias("page"), "record", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "digest", refers_to.alias("refers_to"))
     written = records.mapInArrow(lambda batches: _records(batches, date, segment_bytes), "record binary")
     written.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def _parsed(record: bytes) -> tuple:
+    if record.startswith(b"WARC/"):
+        raise ValueError("archives of different WARC versions lie in one folder; read those of each version by themselves")
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = {}
     for line in head.decode("utf-8", "replace").split("\r\n"):
@@ -123,7 +134,7 @@ def _parsed(record: bytes) -> tuple:
     length = number("content-length")
     block = rest[:length]
     return (
-        fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-refers-to"), fields.get("warc-payload-digest"),
+        fields.get("warc-record-id"), fields.get(PAGE_FIELD.lower()), fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-refers-to"), fields.get("warc-payload-digest"),
         fields.get("warc-segment-origin-id"), number("warc-segment-number"), number("warc-segment-total-length"), block, length is not None and len(block) == length,
     )
 
@@ -136,8 +147,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed or compressed archives as they are stored; ``complete``: the block has its stated length."""
-    lines = spark.read.option("lineSep", VERSION).text(path)
+    """The records of uncompressed or compressed archives as they are stored; ``complete``: the block has its stated length.
+
+    All archives in ``path`` must have the version of the first.
+    """
+    first = spark.read.option("lineSep", "\r\n").text(path).first()
+    version = first[0] + "\r\n" if first and first[0].startswith("WARC/") else VERSION
+    lines = spark.read.option("lineSep", version).text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(_parse, _RECORD)
 
 
@@ -156,23 +172,26 @@ def payload_of(block: Column | str) -> Column:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Responses and revisits, segments put together: record_id, record_type, url, refers_to, payload_digest, payload.
+    """Responses and revisits, segments put together: record_id, page, record_type, url, refers_to, payload_digest, payload.
 
     Segments are ordered by number. The payload is null for revisits, and for
     responses with a missing segment, a wrong total length or broken framing.
+    ``page`` is the id that the page was written with. A segmented record that
+    is there several times, with one record id, gives as many rows.
     """
     records = read_records(spark, path)
     whole = records.where(F.col("segment").isNull()).withColumn("block", F.when(F.col("complete"), F.col("block")))
     parts = records.where(F.col("segment").isNotNull()).groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
-        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("record_type", "url", "refers_to", "payload_digest")],
+        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("page", "record_type", "url", "refers_to", "payload_digest")],
         F.max("total_length").alias("total_length"),
         F.bool_and("complete").alias("complete"),
-        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
+        F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("parts"),
+        F.count_if(F.col("segment") == 1).cast("int").alias("copies"),
     )
     joined = F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["block"]))
     right = F.col("complete") & (F.octet_length(joined) == F.col("total_length")) & (F.array_max("parts")["segment"] == F.size("parts"))
-    fields = ["record_id", "record_type", "url", "refers_to", "payload_digest"]
-    found = whole.select(*fields, "block").unionByName(parts.select(*fields, F.when(right, joined).alias("block")))
+    fields = ["record_id", "page", "record_type", "url", "refers_to", "payload_digest"]
+    found = whole.select(*fields, "block").unionByName(parts.select(*fields, F.when(right, joined).alias("block"), F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1))))).drop("col"))
     response = F.when(F.col("record_type") == "response", F.col("block"))
     return found.where(F.col("record_type").isin(*_TYPES)).select(*fields, payload_of(response).alias("payload"))
 
@@ -181,8 +200,11 @@ def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to archives in the shared work folder and list what is read back from them."""
     path = new_work_dir(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
-    records = checkpointed(read_archives(spark, path).select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), F.octet_length("payload").cast("bigint").alias("size"), F.sha2("payload", 256).alias("digest")))
+    found = read_archives(spark, path)
+    records = checkpointed(found.select(F.col("page").cast("bigint").alias("page_id"), "record_id", "record_type", F.col("refers_to").alias("stored_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    responses = records.where("record_type = 'response'")
     # A revisit has the payload of the record that it refers to.
-    stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("size").alias("stored_size"), F.col("digest").alias("stored_digest"))
-    return records.join(stored, "refers_to", "left").select("page_id", F.coalesce("size", "stored_size").alias("payload_bytes"), F.coalesce("digest", "stored_digest").alias("payload_digest"), "record_type", "refers_to")
+    stored = responses.select(F.col("record_id").alias("stored_id"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["stored_id"])
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "stored_id").join(stored, "stored_id", "left")
+    return responses.select(*columns, F.lit(None).cast("bigint").alias("refers_to")).unionByName(revisits.select(*columns, "refers_to"))

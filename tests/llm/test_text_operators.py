@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from daybook.llm.licenses import file_licences
 from daybook.llm.line_dedup import line_chunks, remove_repeated_chunks
 from daybook.llm.subwords import PieceCodec, default_model, encoded_documents
 from daybook.llm.toxicity import GENERAL_WORDS, Lexicon, learn_lexicon, lexicon_weight, toxicity
-from daybook.llm.warc import chunked, dechunked, payload_of, read_archives, read_records, write_archives
+from daybook.llm.warc import archived_pages_job, chunked, dechunked, payload_of, read_archives, read_records, write_archives
 from tests.llm.test_corpus_operators import prose
 
 PLAIN = Lexicon(tuple((w, 4.0) for w in GENERAL_WORDS))
@@ -29,6 +31,43 @@ def test_harmless_phrases_do_not_count(text):
     assert lexicon_weight(text, PLAIN)[0] == 0.0
 
 
+@pytest.mark.parametrize("text", ["ｉｄｉｏｔ", "ídïôt", "id\u200biot", "i\u00addiot", "𝐢𝐝𝐢𝐨𝐭", "𝓘𝓓𝓘𝓞𝓣", "you i.d.i.o.t!", "I-D-I-O-T", "i\u0336d\u0336iot"])
+def test_more_disguises_are_found(text):
+    assert lexicon_weight(text, PLAIN)[0] == 4.0
+
+
+def test_exception_phrases_take_time_in_proportion_to_the_text():
+    def seconds(text: str) -> float:
+        start = time.perf_counter()
+        assert lexicon_weight(text, PLAIN)[0] == 4.0
+        return time.perf_counter() - start
+
+    seconds("trash can " * 1000 + "idiot")
+    assert seconds("trash can " * 160_000 + "idiot") < 40 * seconds("trash can " * 10_000 + "idiot") + 1
+
+
+def plain_weight(text: str, words: dict[str, float], phrases: list[str]) -> float:
+    """Weight of the words of a plain lower-case text, by looking at each of them for every phrase."""
+    tokens = text.split()
+    covered = {k + n for p in phrases for k in range(len(tokens)) for n in range(len(p.split())) if tokens[k : k + len(p.split())] == p.split()}
+    return sum(max((w for stem, w in words.items() if (t + " ").startswith(stem)), default=0.0) for k, t in enumerate(tokens) if k not in covered)
+
+
+def test_weights_match_a_plain_search():
+    rng = random.Random(9)
+    words = {"ab": 1.0, "abc": 2.5, "ca ": 3.0, "bb": 1.5}
+    phrases = ["ab ca", "ca ca bb", "abca"]
+    for _ in range(300):
+        text = " ".join("".join(rng.choices("abc", k=rng.randrange(1, 5))) if rng.random() < 0.5 else rng.choice(["ab", "ca", "bb"]) for _ in range(rng.randrange(30)))
+        assert lexicon_weight(text, Lexicon(tuple(words.items()), tuple(phrases)))[0] == pytest.approx(plain_weight(text, words, phrases))
+
+
+def test_toxicity_of_an_empty_table_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "idiot"), (1, "idiot"), (None, None)], "doc_id bigint, text string")
+    assert len({r[0] for r in docs.where("text = 'idiot'").select(toxicity("text", PLAIN)).collect()}) == 1
+    assert docs.limit(0).select(toxicity("text", PLAIN)).count() == 0
+
+
 def test_learned_words_tell_made_up_toxic_documents(spark):
     rng = random.Random(4)
     rows = [(prose(rng, 40) + (f" grumpf{rng.choice('aei')}x " + prose(rng, 10) if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(300)]
@@ -114,16 +153,17 @@ def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(k, f"http://a.example/{k} WARC/1.1", odd[k % len(odd)]) for k in range(40)] + [(100 + k, None, prose(rng, 700)) for k in range(400)]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)
     write_archives(frame, str(tmp_path / "a"), segment_bytes=10_000)
-    rows = {r.record_id: r for r in read_archives(spark, str(tmp_path / "a")).collect()}
-    assert len(rows) == len(pages)
+    found = read_archives(spark, str(tmp_path / "a")).collect()
+    rows, page_of = {int(r.page): r for r in found}, {r.record_id: int(r.page) for r in found}
+    assert len(rows) == len(page_of) == len(found) == len(pages)
     assert read_records(spark, str(tmp_path / "a")).where("segment > 3").count() > 0
     first = {}
     for page, _, html in pages:
         payload = (html or "").encode()
         stored = first.setdefault(payload, page) if len(payload) >= 100 else page
-        row = rows[f"<urn:page:{page}>"]
+        row = rows[page]
         assert row.payload_digest == "sha256:" + hashlib.sha256(payload).hexdigest()
-        assert (row.record_type, row.refers_to) == (("response", None) if stored == page else ("revisit", f"<urn:page:{stored}>"))
+        assert (row.record_type, page_of.get(row.refers_to)) == (("response", None) if stored == page else ("revisit", stored))
         assert row.payload == (payload if stored == page else None)
 
 
@@ -132,13 +172,41 @@ def test_lost_segments_and_broken_framing_give_no_payload(spark, tmp_path):
     write_archives(frame, str(tmp_path / "a"), segment_bytes=10_000)
     records = spark.read.option("lineSep", "WARC/1.1\r\n").text(str(tmp_path / "a")).where("value != '' and not value like '%Segment-Number: 3%'")
     records.select(F.concat(F.lit("WARC/1.1\r\n"), F.rtrim("value"))).write.option("lineSep", "\r\n\r\n").text(str(tmp_path / "b"))
-    rows = {r.record_id: r.payload for r in read_archives(spark, str(tmp_path / "b")).collect()}
-    assert rows["<urn:page:1>"] is None
+    rows = {r.page: r.payload for r in read_archives(spark, str(tmp_path / "b")).collect()}
+    assert rows == {"1": None, "2": b"small"}
     assert dechunked(b"5\r\nab") is None and dechunked(b"zz\r\n") is None and dechunked(chunked(b"abc" * 9999)) == b"abc" * 9999
     plain = spark.createDataFrame([(bytearray(b"HTTP/1.1 200 OK\r\n\r\nbody"),), (None,)], "block binary").select(payload_of("block").alias("p")).collect()
     assert [r.p for r in plain] == [b"body", None]
 
 
+def test_pages_with_repeated_or_missing_ids_are_all_kept(spark, tmp_path):
+    """Made-up pages: long and short ones that share an id, have none, or repeat a whole row."""
+    rng = random.Random(3)
+    long = [prose(rng, 9000) for _ in range(5)]
+    pages = [(1, "a", long[0]), (1, "b", long[1]), (None, "a", long[2]), (None, "b", long[3]), (2, "a", long[4]), (2, "a", long[4]), (3, None, "short"), (3, None, "short"), (4, "c", long[0]), (None, None, None)]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(4), str(tmp_path / "a"))
+    found = read_archives(spark, str(tmp_path / "a")).collect()
+    whole = {r.record_id: r.payload for r in found if r.payload is not None}
+    payloads = [(r.page, whole[r.refers_to] if r.record_type == "revisit" else r.payload) for r in found]
+    assert sorted(payloads, key=repr) == sorted(((None if p is None else str(p), (html or "").encode()) for p, _, html in pages), key=repr)
+    assert [r.page for r in found if r.record_type == "revisit"] == ["4"]
+
+
+def test_archives_of_version_1_0_are_read(spark, tmp_path):
+    record = "WARC-Type: response\r\nWARC-Record-ID: <urn:{0}>\r\nContent-Length: {1}\r\n\r\nHTTP/1.1 200 OK\r\n\r\npage {0}\r\n\r\n"
+    text = "".join("WARC/1.0\r\n" + record.format(k, 25) for k in range(5))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(text.encode()))
+    assert sorted(r.payload for r in read_archives(spark, str(tmp_path)).collect()) == [b"page %d" % k for k in range(5)]
+    (tmp_path / "b.warc").write_text("WARC/1.1\r\n" + record.format(9, 25), newline="")
+    with pytest.raises(Exception, match="different WARC versions"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
+def test_archived_pages_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert archived_pages_job(spark, str(tmp_path)).count() == 0
+
+
 def test_licences_are_stated_or_inherited(spark):
     text = "made up words that fill the file with content " * 3
     files = {
