@@ -232,3 +232,75 @@ def test_licences_are_stated_or_inherited(spark):
         "ab/file": (None, None, None),
         None: (None, None, None),
     }
+
+
+CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+DISCLAIMER = """THIS SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so.
+"""
+# Openings of licence texts; what follows a title is made up here.
+LICENCE_FILES = {
+    "MIT": f"Copyright (c) 2020 Some Person. All rights reserved.\n\n{MIT}\n{DISCLAIMER}",
+    "BSD-2-Clause": f"Copyright (c) 2020 Some Person\nAll rights reserved.\n\n{CONDITIONS}\n{DISCLAIMER}",
+    "BSD-3-Clause": f"Copyright (c) 2020, Some School\n\n{CONDITIONS}3. Neither the name of the school nor the names of its contributors\n   may be used to endorse or promote products derived from this software\n   without specific prior written permission.\n\n{DISCLAIMER}",
+    "Apache-2.0": "                                 Apache License\n                           Version 2.0, January 2004\n",
+    "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n",
+    "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
+    "LGPL-2.1": "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n",
+    "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
+    "AGPL-3.0": "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n",
+}
+NOTICES = {
+    "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Released under the ISC License.": "ISC",
+    "# SPDX-License-Identifier: MIT": "MIT",
+    "// SPDX-License-Identifier: GPL-2.0-or-later OR Zlib": "GPL-2.0-or-later OR Zlib",
+    "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+    "The contents of this file are subject to the Mozilla Public License\n * Version 1.1 (the License)": "MPL-1.1",
+    "# it under the terms of the GNU Lesser General Public License as published\n# by the Free Software Foundation; either version 2.1 of the\n# License, or any later version.": "LGPL-2.1",
+    "All rights reserved.": "proprietary",
+    "The permission to park was granted for a fee.": None,
+}
+
+
+def test_licence_texts_and_notices_get_their_names(spark):
+    """Each licence file lies in a folder of its own, above a file without a notice."""
+    rng = random.Random(1)
+    body = "\n".join(prose(rng, 12) for _ in range(60))
+    rows = []
+    for name, text in LICENCE_FILES.items():
+        rows += [(f"{name}/LICENSE", text if len(text) > 300 else text + body), (f"{name}/src/deep/code", "made up code")]
+    rows += [(f"notes/{k}", f"{body}\n{notice}\n{body}") for k, notice in enumerate(NOTICES)]
+    frame = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "id bigint, path string, text string")
+    found = {r.path: (r.licence, r.licence_file) for r in file_licences(frame, "id", "path", "text").collect()}
+    for name in LICENCE_FILES:
+        assert found[f"{name}/LICENSE"] == (name, None)
+        assert found[f"{name}/src/deep/code"] == (name, f"{name}/LICENSE")
+    assert [found[f"notes/{k}"][0] for k in range(len(NOTICES))] == list(NOTICES.values())
+
+
+def test_licence_files_in_one_folder_and_odd_texts(spark):
+    long = "word " * 200_000 + "\nReleased under the MIT License."
+    rows = [("a/y", "Released under the MIT License."), ("a/x", "Released under the ISC License."), ("a/b/file", "code"), ("long", long), ("none", None), ("none", None)]
+    frame = spark.createDataFrame([(k, *row, "x") for k, row in enumerate(rows)], "id bigint, path string, text string, licence string")
+    found = file_licences(frame, "id", "path", "text")
+    assert sorted((r.path, r.licence, r.licence_file) for r in found.collect() if r.licence) == [("a/b/file", "ISC", "a/x"), ("a/x", "ISC", None), ("a/y", "MIT", None), ("long", "MIT", None)]
+    assert found.count() == len(rows)
+    assert file_licences(frame.limit(0), "id", "path", "text").count() == 0
