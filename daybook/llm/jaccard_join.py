@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.tables import documents, id_text_key
-from daybook.llm.words import as_bytes
+from daybook.llm.words import WordHashes, as_bytes
 from daybook.operators.components import connected_components
 from daybook.sources.store import checkpointed
 
@@ -31,15 +31,6 @@ CELLS = 1 << 20
 _BLOCK = 1 << 14
 # The suffix filter compares how many shingles two sets have in each of these parts of the hash range.
 PARTS = 64
-_CACHED_WORDS = 500_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
 
 
 class ShingleHasher:
@@ -47,7 +38,7 @@ class ShingleHasher:
 
     def __init__(self, size: int):
         self.size = size
-        self.words = _WordHashes()
+        self.words = WordHashes()
         self.factors = [np.uint64(xxhash.xxh64_intdigest(b"word", k) | 1) for k in range(size)]
         self.mixer = np.uint64(xxhash.xxh64_intdigest(b"mix") | 1)
 

@@ -1,133 +1,175 @@
-"""Passages repeated across documents, found as chunks of lines.
-
-A line here is a sentence or a line of the text. A rolling hash over the
-hashes of two lines decides where a chunk ends, so that the same
-passage is cut in the same places wherever it stands. Chunks of several lines
-that were seen before are removed; they are compared byte by byte, and the
-first document (by id) keeps its copy.
+"""Passages repeated across documents, found as chunks of short lines.
+
+A line here ends at words that a hash chooses, about every fourth, so lines
+are the same wherever a passage stands. A rolling hash over the hashes of two
+lines decides where a chunk of several lines ends. Chunks seen in other places
+only point to a repeat: its text is then fetched from the first document that
+has it, compared byte by byte, and followed to both sides as far as the words
+are equal. That document keeps the passage; the others lose it.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from daybook.llm.tables import documents, id_text_key, unused
-from daybook.llm.words import as_bytes
+from daybook.llm.tables import documents, unused
+from daybook.llm.words import WordHashes, as_bytes
+from daybook.sources.store import checkpointed, landed
+
+_WORD = re.compile(rb"[^ \t-\r]+")
+_LINE_MASK = np.uint64(3)
+_BASE = xxhash.xxh64_intdigest(b"base") | 1
+# Shorter chunks are common phrases; they are found again when the text around them is compared.
+_LEAST_CHUNK = 8
+# At least so many words on either side of the known part of a repeat are compared as well. Ranges begin and
+# end at multiples of it, so that the copies of a passage, however many, ask for few different ones.
+AROUND = 64
+
+
+@lru_cache(4)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2**64."""
+    up, down = np.full(count, _BASE, np.uint64), np.full(count, pow(_BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+
+
+def chunk_edges(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chunk edges as word positions, from 0 to the number of words, and a hash of each chunk. ``words`` holds word hashes."""
+    count = len(words)
+    up, down = _powers(1 << max(10, count.bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:count], dtype=np.uint64)])
+    hashed = lambda edges: (sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]]
+    ends = np.flatnonzero((words >> np.uint64(40)) & _LINE_MASK == 0) + 1
+    lines = np.unique(np.concatenate([[0], ends, [count]]))
+    of_line = hashed(lines)
+    # The sum is mixed, so that its order says nothing about the words.
+    rolled = (of_line[:-1] * np.uint64(31) + of_line[1:]) * np.uint64(_BASE)
+    rolled ^= rolled >> np.uint64(29)
+    lowest = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:])) + 2
+    edges = np.unique(np.concatenate([[0], lines[lowest + 1], [count]])) if len(lowest) else np.array([0, count])
+    return edges, hashed(edges)
+
+
+def text_chunks(text: Column | str) -> Column:
+    """Hash, first word and number of words of each chunk long enough to tell a passage."""
 
-# A line ends after a line feed, or after the white space that follows a full stop, question or exclamation mark.
-_LINE = re.compile(rb"[^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*(?:[.!?]+[^\S\n]*\n?|\n|$)")
-_CHUNK = "struct<start:int,size:int,words:int,high:bigint,low:bigint,first:boolean,content:binary>"
-_WORD_MASK = (1 << 64) - 1
+    def of(texts: pa.Array) -> pa.Array:
+        known, offsets, found = WordHashes(), [0], [np.empty((3, 0), np.int64)]
+        for text in as_bytes(texts):
+            words = np.array([known[w] for w in text.split()], np.uint64)
+            if len(words) >= _LEAST_CHUNK:
+                edges, hashes = chunk_edges(words)
+                sizes = np.diff(edges)
+                long = sizes >= _LEAST_CHUNK
+                found.append(np.stack([hashes.view(np.int64)[long], edges[:-1][long], sizes[long]]))
+            else:
+                found.append(found[0])
+            offsets.append(offsets[-1] + found[-1].shape[1])
+        columns = np.concatenate(found, axis=1)
+        chunks = pa.StructArray.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32))], ["chunk", "start", "words"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), chunks)
+
+    return arrow_udf(of, "array<struct<chunk:bigint,start:int,words:int>>")(text)
+
+
+def _pieces(text: Column | str, ranges: Column | str) -> Column:
+    """The words of each text in given ranges (start, end), with one space between them."""
+
+    def of(texts: pa.Array, asked: pa.Array) -> pa.Array:
+        rows = []
+        for text, wanted in zip(as_bytes(texts), asked.to_pylist()):
+            words = text.split()
+            rows.append([{"start": r["start"], "end": r["end"], "piece": b" ".join(words[r["start"] : r["end"]])} for r in wanted])
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("piece", pa.binary())])))
 
+    return arrow_udf(of, "array<struct<start:int,end:int,piece:binary>>")(text, ranges)
 
-def line_chunks(text: bytes) -> list[tuple[int, int, int]]:
-    """Chunks as (start, end, lines), in bytes; together they are the whole text.
 
-    A paragraph of several lines is cut by itself; paragraphs of one line are
-    taken together with those next to them. Inside, a chunk ends where the
-    rolling hash is smaller than at the lines before and after. So chunks have
-    two lines or more, unless a paragraph stands alone.
-    """
-    paragraphs: list[list[tuple[int, int]]] = [[]]
-    for found in _LINE.finditer(text):
-        if words := found[0].split():
-            paragraphs[-1].append((found.end(), xxhash.xxh64_intdigest(b" ".join(words))))
-            if found[0].endswith(b"\n"):
-                paragraphs.append([])
-    parts: list[list[tuple[int, int]]] = []
-    single = False
-    for paragraph in filter(None, paragraphs):
-        if single and len(paragraph) == 1:
-            parts[-1] += paragraph
-        else:
-            parts.append(paragraph)
-        single = len(paragraph) == 1
-    chunks, start = [], 0
-    for part in parts:
-        rolled = [(before * 31 + here) & _WORD_MASK for (_, before), (_, here) in zip([(0, 0), *part], part)]
-        ends = [k for k in range(1, len(part) - 2) if rolled[k - 1] > rolled[k] < rolled[k + 1]]
-        for first, last in zip([-1, *ends], [*ends, len(part) - 1]):
-            chunks.append((start, part[last][0], last - first))
-            start = part[last][0]
-    if start < len(text):
-        chunks.append((start, len(text), 0))
-    return chunks
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _chunks_column(text: Column | str, min_lines: int, min_words: int, with_content: bool) -> Column:
-    """Chunks of enough lines and words, with a 128-bit hash of their words; ``first``: not a repeat within the text."""
+def without_repeats(text: bytes, repeats: list[tuple[int, bytes]], min_words: int) -> tuple[bytes, int, int]:
+    """``text`` without the words that equal a repeat over ``min_words`` words or more; number of passages and words removed.
 
-    def of(texts: pa.Array) -> pa.Array:
+    A repeat is the position of its first word in ``text`` and the words to compare.
+    """
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = text.split()
+    gone = np.zeros(len(words) + 1, bool)
+    for at, piece in repeats:
+        other = piece.split()
+        skip = max(0, -at)
+        same = np.array([False, *(a == b for a, b in zip(words[at + skip :], other[skip:])), False])
+        change = np.flatnonzero(same[1:] != same[:-1])
+        for start, end in zip(change[::2], change[1::2]):
+            if end - start >= min_words:
+                gone[at + skip + start : at + skip + end] = True
+    change = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
+    parts, kept = [], 0
+    for start, end in zip(change[::2], change[1::2]):
+        parts.append(text[kept : places[start][0]])
+        kept = places[end][0] if end < len(places) else len(text)
+    return b"".join([*parts, text[kept:]]), len(change) // 2, int(gone.sum())
+
+
+def _cleaned(text: Column | str, repeats: Column | str, min_words: int) -> Column:
+    def of(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text in as_bytes(texts):
-            seen, row = set(), []
-            for start, end, lines in line_chunks(text):
-                words = text[start:end].split() if lines >= min_lines else ()
-                if len(words) >= min_words:
-                    content = b" ".join(words)
-                    digest = xxhash.xxh3_128_intdigest(content)
-                    if digest not in seen or not with_content:
-                        row.append((start, end - start, len(words), _signed(digest >> 64), _signed(digest & _WORD_MASK), digest not in seen, content if with_content else None))
-                    seen.add(digest)
-            rows.append([dict(zip(("start", "size", "words", "high", "low", "first", "content"), c)) for c in row])
-        fields = [("start", pa.int32()), ("size", pa.int32()), ("words", pa.int32()), ("high", pa.int64()), ("low", pa.int64()), ("first", pa.bool_()), ("content", pa.binary())]
-        return pa.array(rows, pa.list_(pa.struct(fields)))
-
-    return arrow_udf(of, f"array<{_CHUNK}>")(text)
-
-
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, min_words: int = 12) -> DataFrame:
-    """Chunks to remove, one row per text with any: row_id, row_hash, spans (start and size in bytes), words.
-
-    Chunks of fewer than ``min_lines`` lines or ``min_words`` words are left
-    alone. Of each repeated chunk, the copy in the document with the smallest
-    id stays. Rows without an id lose what any row with an id has, and keep
-    what only such rows share.
+        for text, repeat in zip(texts.cast(pa.binary()), found):
+            if repeat.is_valid:
+                cleaned, passages, words = without_repeats(text.as_py(), [(r["at"], r["piece"]) for r in repeat.as_py()], min_words)
+                rows.append({"text": cleaned, "passages": passages, "words": words} if words else None)
+            else:
+                rows.append(None)
+        return pa.array(rows, pa.struct([("text", pa.binary()), ("passages", pa.int32()), ("words", pa.int64())])).cast(pa.struct([("text", pa.string()), ("passages", pa.int32()), ("words", pa.int64())]))
+
+    return arrow_udf(of, "struct<text:string,passages:int,words:bigint>")(text, repeats)
+
+
+def repeated_passages(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataFrame:
+    """For each row with a repeat: row, and in ``repeats`` where to compare it with which words of an earlier document.
+
+    The first document is that with the smallest id; rows without an id come last.
     """
-    contents = docs.select(F.col(id_col).alias("id"), F.explode(_chunks_column(text_col, min_lines, min_words, True)).alias("c")).select("id", "c.high", "c.low", "c.content")
-    # Equal bytes, not just equal hashes, make a repeat.
-    same = contents.groupBy("high", "low", "content").agg(F.min("id").alias("keeper"), F.count(F.lit(1)).alias("copies"))
-    row_id, row_hash = id_text_key(id_col, text_col)
-    chunks = docs.select(F.col(id_col).alias("id"), row_id.alias("row_id"), row_hash.alias("row_hash"), F.explode(_chunks_column(text_col, min_lines, min_words, False)).alias("c"))
-    chunks = chunks.select("id", "row_id", "row_hash", "c.start", "c.size", "c.words", "c.high", "c.low", "c.first")
-    # A chunk that repeats only within its own text has one copy here.
-    inside = ~F.col("first")
-    found = chunks.join(same.select("high", "low", "keeper", "copies"), ["high", "low"]).where(inside | (F.col("copies") > 1) & ~F.coalesce(F.col("id") == F.col("keeper"), F.col("keeper").isNull()))
-    # A set, since rows that repeat an id and text have the same chunks.
-    removed = found.groupBy("row_id", "row_hash").agg(F.array_sort(F.collect_set(F.struct("start", "size", "words"))).alias("spans"))
-    return removed.withColumn("words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["words"]))
-
-
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, min_words: int = 12) -> DataFrame:
-    """``docs`` without repeated chunks in their texts, and with two more columns: removed_chunks and removed_words.
-
-    A null text stays null. The two columns get underscores at their end where
-    ``docs`` has such names.
+    chunks = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.explode(text_chunks(text_col)).alias("c")).select("id", "row", "c.chunk", "c.start", "c.words")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start"))
+    repeated = chunks.groupBy("chunk").agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    repeated = landed(repeated.select("chunk", F.col("first.row").alias("keeper"), F.col("first.start").alias("keeper_start")), "repeated-chunks")
+    found = chunks.join(repeated, "chunk").where((F.col("row") != F.col("keeper")) | (F.col("start") != F.col("keeper_start")))
+    # Chunks at the same distance from those of one document are one repeat.
+    runs = found.groupBy("row", "keeper", (F.col("start") - F.col("keeper_start")).alias("shift")).agg(F.min("keeper_start").alias("first"), F.max(F.col("keeper_start") + F.col("words")).alias("last"))
+    start, end = F.floor(F.col("first") / AROUND) - 1, F.ceil(F.col("last") / AROUND) + 1
+    runs = checkpointed(runs.select("row", "keeper", "shift", (F.greatest(start, F.lit(0)) * AROUND).cast("int").alias("start"), (end * AROUND).cast("int").alias("end")))
+    asked = runs.select("keeper", "start", "end").distinct().groupBy("keeper").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    keepers = docs.select(row.alias("keeper"), F.col(text_col).alias("text")).join(landed(asked.select("keeper"), "keepers"), "keeper", "left_semi").dropDuplicates(["keeper"])
+    pieces = keepers.join(asked, "keeper").select("keeper", F.explode(_pieces("text", "ranges")).alias("p")).select("keeper", "p.start", "p.end", "p.piece")
+    compared = runs.join(pieces, ["keeper", "start", "end"])
+    return compared.groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("shift")).alias("at"), "piece")).alias("repeats"))
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30) -> DataFrame:
+    """``docs`` without repeated passages in their texts, and with two more columns: removed_passages and removed_words.
+
+    Of each passage of at least ``min_words`` words, the copy in the document
+    with the smallest id stays, and there the first. Rows without an id lose
+    what any row with an id has. Rows that repeat an id and text are treated
+    alike. A null text stays null. The two columns get underscores at their end
+    where ``docs`` has such names.
     """
-    names = [unused(docs, n) for n in ("row_id", "row_hash", "spans", "removed_words", "removed_chunks")]
-    row_id, row_hash, spans, words, count = names
-    a, b = id_text_key(id_col, text_col)
-    joined = docs.withColumns({row_id: a, row_hash: b}).join(repeated_chunks(docs, id_col, text_col, min_lines, min_words).toDF(row_id, row_hash, spans, words), [row_id, row_hash], "left")
-    raw = F.col(text_col).cast("binary")
-    # What stays lies between the end of one span and the start of the next.
-    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["start"] + s["size"]))
-    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text_col)))
-    kept = F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda s: F.substring(raw, s["a"] + 1, s["b"] - s["a"]).cast("string"))
-    cleaned = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
-    others = [F.col(f"`{c}`") if c != text_col else cleaned.alias(c) for c in docs.columns]
-    return joined.select(*others, F.when(F.col(spans).isNull(), 0).otherwise(F.size(spans)).alias(count), F.coalesce(words, F.lit(0)).alias(words))
+    key, repeats, cleaned, passages, words = (unused(docs, n) for n in ("row", "repeats", "cleaned", "removed_passages", "removed_words"))
+    row = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+    found = repeated_passages(docs, row, id_col, text_col).toDF(key, repeats)
+    joined = docs.withColumn(key, row).join(found, key, "left").withColumn(cleaned, _cleaned(text_col, repeats, min_words))
+    others = [F.col(f"`{c}`") if c != text_col else F.coalesce(F.col(f"{cleaned}.text"), F.col(text_col)).alias(c) for c in docs.columns]
+    return joined.select(*others, F.coalesce(F.col(f"{cleaned}.passages"), F.lit(0)).alias(passages), F.coalesce(F.col(f"{cleaned}.words"), F.lit(0)).cast("bigint").alias(words))
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
-    return remove_repeated_chunks(documents(spark, tables_dir).select("doc_id", "text"))
+    return remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
@@ -33,6 +34,16 @@ STAT_FIELDS = [
 ]
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once; forgotten when there are too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text is empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

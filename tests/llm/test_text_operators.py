@@ -7,12 +7,13 @@ import hashlib
 import random
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from daybook.llm.licenses import file_licences
-from daybook.llm.line_dedup import line_chunks, remove_repeated_chunks
+from daybook.llm.line_dedup import chunk_edges, remove_repeated_passages
 from daybook.llm.subwords import PieceCodec, default_model, encoded_documents
 from daybook.llm.toxicity import GENERAL_WORDS, Lexicon, learn_lexicon, lexicon_weight, toxicity
 from daybook.llm.warc import archived_pages_job, chunked, dechunked, payload_of, read_archives, read_records, write_archives
@@ -97,16 +98,19 @@ def test_many_harmless_words_do_not_hide_a_rare_toxic_one(spark):
     assert "zaqqum" in dict(lexicon.weights)
 
 
-def test_chunks_are_the_whole_text_and_do_not_shift():
+def test_chunks_do_not_shift():
     rng = random.Random(6)
-    line = lambda: prose(rng, rng.randint(3, 9)) + rng.choice([". ", ".\n", "! ", "\n"])
-    passage = "".join(line() for _ in range(60)).encode()
-    for before in (b"", b"One more line. ", b"a\n\nb? c. d e f\n"):
-        text = before + passage
-        chunks = line_chunks(text)
-        assert b"".join(text[a:b] for a, b, _ in chunks) == text
-    cut = lambda t: {t[a:b] for a, b, _ in line_chunks(t)}
-    assert len(cut(passage) & cut(b"Another start of one line. " + passage)) >= len(cut(passage)) - 3
+    passage = [rng.getrandbits(64) for _ in range(400)]
+
+    def cut(before: list[int]) -> set[int]:
+        edges, hashes = chunk_edges(np.array(before + passage, np.uint64))
+        assert edges[0] == 0 and edges[-1] == len(before) + 400 and len(hashes) == len(edges) - 1 and (np.diff(edges) > 0).all()
+        return set(hashes.tolist())
+
+    whole = cut([])
+    assert len(whole) > 20
+    for k in (1, 2, 7, 30):
+        assert len(whole & cut([rng.getrandbits(64) for _ in range(k)])) >= len(whole) - 3
 
 
 def test_repeated_passages_are_removed_after_the_first(spark):
@@ -115,16 +119,41 @@ def test_repeated_passages_are_removed_after_the_first(spark):
     passage = "".join(prose(rng, 7) + ". " for _ in range(14))
     texts = {k: own() + (passage if k % 4 == 1 else "") + own() for k in range(20)} | {50: None, 51: "", 52: "short. one.", 53: passage + own() + passage}
     docs = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id bigint, text string, removed_words string").repartition(3)
-    cleaned = remove_repeated_chunks(docs)
-    assert cleaned.columns == [*docs.columns, "removed_chunks", "removed_words_"]
+    cleaned = remove_repeated_passages(docs)
+    assert cleaned.columns == [*docs.columns, "removed_passages", "removed_words_"]
     rows = {r.doc_id: r for r in cleaned.collect()}
     assert len(rows) == len(texts)
     for k, text in texts.items():
         if k in (5, 9, 13, 17, 53):
-            assert rows[k].removed_words_ >= 50 and len(rows[k].text.split()) + rows[k].removed_words_ == len(text.split())
+            assert rows[k].removed_words_ == 98 * (1 + (k == 53)) and rows[k].text == text.replace(passage, "")
         else:
-            assert rows[k].text == text and rows[k].removed_chunks == 0
-    assert remove_repeated_chunks(docs.limit(0)).count() == 0
+            assert rows[k].text == text and rows[k].removed_passages == 0
+    assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def plain_repeats(texts: list[str], size: int) -> list[int]:
+    """Number of words of each text that lie in a window of ``size`` words found earlier, by comparing all windows."""
+    seen, counts = {}, []
+    for n, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for k in range(len(words) - size + 1):
+            if seen.setdefault(tuple(words[k : k + size]), (n, k)) != (n, k):
+                gone.update(range(k, k + size))
+        counts.append(len(gone))
+    return counts
+
+
+def test_repeated_passages_of_fifty_words_are_found_wherever_they_stand(spark):
+    """Made-up texts in one line, with passages of 50 to 120 words inside them, repeated rows and whole copies."""
+    rng = random.Random(8)
+    passages = [prose(rng, rng.randrange(50, 120)) for _ in range(60)]
+    texts = [" ".join(x for k in range(rng.randrange(1, 4)) for x in (prose(rng, rng.randrange(1, 90)), rng.choice(passages))) + " " + prose(rng, 20) for _ in range(200)]
+    texts += texts[:10] + [prose(rng, 3) + " " + t for t in texts[10:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7)
+    removed = {r.doc_id: r.removed_words for r in remove_repeated_passages(docs).collect()}
+    expected = plain_repeats(texts, 30)
+    assert all(removed[k] <= n for k, n in enumerate(expected))
+    assert sum(removed.values()) >= 0.97 * sum(expected)
 
 
 def test_segmentation_equals_the_unigram_library():
