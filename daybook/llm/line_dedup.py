@@ -65,7 +65,8 @@ def text_chunks(text: Column | str) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         known, offsets, found = WordHashes(), [0], [np.empty((3, 0), np.int64)]
         for text in as_bytes(texts):
-            words = np.array([known[w] for w in text.split()], np.uint64)
+            found_words = text.split()
+            words = np.fromiter(map(known.__getitem__, found_words), np.uint64, len(found_words))
             if len(words) >= _LEAST_CHUNK:
                 edges, hashes = chunk_edges(words)
                 sizes = np.diff(edges)
@@ -137,7 +138,8 @@ def repeated_passages(docs: DataFrame, row: Column, id_col: str, text_col: str)
 
     The first document is that with the smallest id; rows without an id come last.
     """
-    chunks = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.explode(text_chunks(text_col)).alias("c")).select("id", "row", "c.chunk", "c.start", "c.words")
+    chunks = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.explode(text_chunks(text_col)).alias("c"))
+    chunks = landed(chunks.select("id", "row", "c.chunk", "c.start", "c.words"), "chunks")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start"))
     repeated = chunks.groupBy("chunk").agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     repeated = landed(repeated.select("chunk", F.col("first.row").alias("keeper"), F.col("first.start").alias("keeper_start")), "repeated-chunks")
@@ -147,9 +149,11 @@ def repeated_passages(docs: DataFrame, row: Column, id_col: str, text_col: str)
     start, end = F.floor(F.col("first") / AROUND) - 1, F.ceil(F.col("last") / AROUND) + 1
     runs = checkpointed(runs.select("row", "keeper", "shift", (F.greatest(start, F.lit(0)) * AROUND).cast("int").alias("start"), (end * AROUND).cast("int").alias("end")))
     asked = runs.select("keeper", "start", "end").distinct().groupBy("keeper").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    keepers = docs.select(row.alias("keeper"), F.col(text_col).alias("text")).join(landed(asked.select("keeper"), "keepers"), "keeper", "left_semi").dropDuplicates(["keeper"])
-    pieces = keepers.join(asked, "keeper").select("keeper", F.explode(_pieces("text", "ranges")).alias("p")).select("keeper", "p.start", "p.end", "p.piece")
-    compared = runs.join(pieces, ["keeper", "start", "end"])
+    # A written table has a known size: while it is small, it is sent to all tasks, and no text moves.
+    keepers = docs.select(row.alias("keeper"), F.col(text_col).alias("text")).join(landed(asked, "asked-ranges"), "keeper")
+    pieces = keepers.select("keeper", F.explode(_pieces("text", "ranges")).alias("p")).select("keeper", "p.start", "p.end", "p.piece")
+    # Rows that repeat an id and text give each piece again.
+    compared = runs.join(pieces.dropDuplicates(["keeper", "start", "end"]), ["keeper", "start", "end"])
     return compared.groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("shift")).alias("at"), "piece")).alias("repeats"))
 
 
