@@ -46,7 +46,7 @@ LOOK_ALIKES = str.maketrans(
 DIGITS_AS_LETTERS = str.maketrans("013457@$", "oieastas")
 # Other ASCII characters that are not letters end a word.
 _BREAKS = str.maketrans({chr(c): " " for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$"})
-# Accents and other marks, and characters that are not shown, such as zero-width spaces.
+# Marks that form no letter, and characters that are not shown, such as zero-width spaces.
 _UNSEEN = {c: None for c in range(0x80, 0x10000) if unicodedata.category(chr(c)) in ("Mn", "Me", "Cf")}
 _FOLD = {**_UNSEEN, **_BREAKS, **LOOK_ALIKES, **DIGITS_AS_LETTERS}
 # Three or more single letters with a dot or another sign between them.
@@ -57,10 +57,10 @@ _STEM_SIZES = range(4, 11)
 
 
 def fold(text: str) -> str:
-    """Lower case without accents, with look-alikes as Latin letters; words have one space before them and no punctuation."""
+    """Lower case with look-alikes as Latin letters; words have one space before them and no punctuation."""
     if not text.isascii():
-        # Full-width and mathematical letters become plain ones, and accents characters of their own, which are dropped.
-        text = unicodedata.normalize("NFKD", text).translate(_UNSEEN)
+        # Full-width and mathematical letters become plain ones. Accented letters stay: without accents, harmless words look like toxic ones.
+        text = unicodedata.normalize("NFKC", text).translate(_UNSEEN)
     text = _SPELLED.sub(lambda found: found[0].translate(_SIGNS), text.lower())
     return " " + " ".join(text.translate(_FOLD).split()) + " "
 
