@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.tables import documents, unused
-from daybook.llm.words import WordHashes, as_bytes
+from daybook.llm.words import as_bytes
 from daybook.sources.store import checkpointed, landed
 
 _WORD = re.compile(rb"[^ \t-\r]+")
@@ -34,6 +34,10 @@ _LEAST_CHUNK = 8
 AROUND = 64
 
 
+_IN_WORD = np.array([byte not in b" \t\n\x0b\x0c\r" for byte in range(256)])
+_BLOCK = 1 << 18
+
+
 @lru_cache(4)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
@@ -42,20 +46,41 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """A 64-bit hash of each word of each text. Words of many texts are hashed together, a block of bytes at a time."""
+    joined = b" ".join([b"", *texts, b""])
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    while at < len(joined) - 1:
+        # A block begins and ends with a space, so that no word is cut.
+        end = joined.rfind(b" ", at + 1, at + _BLOCK)
+        end = end if end > 0 else joined.find(b" ", at + 1)
+        block = np.frombuffer(joined, np.uint8, end + 1 - at, at)
+        inside = _IN_WORD[block]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        up, down = _powers(1 << len(block).bit_length())
+        sums = np.cumsum(block * up[: len(block)], dtype=np.uint64)
+        hashed = (sums[edges[1::2] - 1] - sums[edges[::2] - 1]) * down[edges[::2]]
+        hashes.append((hashed ^ hashed >> np.uint64(32)) * np.uint64(_BASE))
+        starts.append(edges[::2] + at)
+        at = end
+    ends = np.cumsum([len(text) + 1 for text in texts[:-1]], dtype=np.int64) + 1
+    return np.split(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)) if texts else []
+
+
 def chunk_edges(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chunk edges as word positions, from 0 to the number of words, and a hash of each chunk. ``words`` holds word hashes."""
     count = len(words)
     up, down = _powers(1 << max(10, count.bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:count], dtype=np.uint64)])
     hashed = lambda edges: (sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]]
-    ends = np.flatnonzero((words >> np.uint64(40)) & _LINE_MASK == 0) + 1
-    lines = np.unique(np.concatenate([[0], ends, [count]]))
+    ends = np.flatnonzero((words[:-1] >> np.uint64(40)) & _LINE_MASK == 0) + 1
+    lines = np.concatenate([[0], ends, [count]])
     of_line = hashed(lines)
     # The sum is mixed, so that its order says nothing about the words.
     rolled = (of_line[:-1] * np.uint64(31) + of_line[1:]) * np.uint64(_BASE)
     rolled ^= rolled >> np.uint64(29)
     lowest = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:])) + 2
-    edges = np.unique(np.concatenate([[0], lines[lowest + 1], [count]])) if len(lowest) else np.array([0, count])
+    edges = np.concatenate([[0], lines[lowest + 1], [count]])
     return edges, hashed(edges)
 
 
@@ -63,10 +88,8 @@ def text_chunks(text: Column | str) -> Column:
     """Hash, first word and number of words of each chunk long enough to tell a passage."""
 
     def of(texts: pa.Array) -> pa.Array:
-        known, offsets, found = WordHashes(), [0], [np.empty((3, 0), np.int64)]
-        for text in as_bytes(texts):
-            found_words = text.split()
-            words = np.fromiter(map(known.__getitem__, found_words), np.uint64, len(found_words))
+        offsets, found = [0], [np.empty((3, 0), np.int64)]
+        for words in word_hashes(as_bytes(texts)):
             if len(words) >= _LEAST_CHUNK:
                 edges, hashes = chunk_edges(words)
                 sizes = np.diff(edges)
@@ -133,28 +156,36 @@ def _cleaned(text: Column | str, repeats: Column | str, min_words: int) -> Colum
     return arrow_udf(of, "struct<text:string,passages:int,words:bigint>")(text, repeats)
 
 
-def repeated_passages(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataFrame:
-    """For each row with a repeat: row, and in ``repeats`` where to compare it with which words of an earlier document.
+def repeated_passages(docs: DataFrame, row: str, id_col: str, text_col: str) -> DataFrame:
+    """For each row with a repeat: its id and ``row`` hash, and in ``repeats`` where to compare it with which words of an earlier document.
 
     The first document is that with the smallest id; rows without an id come last.
     """
-    chunks = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.explode(text_chunks(text_col)).alias("c"))
+    chunks = docs.select(F.col(id_col).alias("id"), F.col(row).alias("row"), F.explode(text_chunks(text_col)).alias("c"))
     chunks = landed(chunks.select("id", "row", "c.chunk", "c.start", "c.words"), "chunks")
-    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start"))
-    repeated = chunks.groupBy("chunk").agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    repeated = landed(repeated.select("chunk", F.col("first.row").alias("keeper"), F.col("first.start").alias("keeper_start")), "repeated-chunks")
-    found = chunks.join(repeated, "chunk").where((F.col("row") != F.col("keeper")) | (F.col("start") != F.col("keeper_start")))
+    # Most chunks are found once. Counting moves only their hashes; places follow for the others.
+    repeated = landed(chunks.groupBy("chunk").count().where("count > 1").select("chunk"), "repeated-chunks")
+    places = landed(chunks.join(repeated, "chunk"), "repeated-places")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start")).alias("first")
+    firsts = places.groupBy("chunk").agg(first).select("chunk", F.col("first.id").alias("keeper_id"), F.col("first.row").alias("keeper"), F.col("first.start").alias("keeper_start"))
+    found = places.join(firsts, "chunk").where((F.col("row") != F.col("keeper")) | (F.col("start") != F.col("keeper_start")))
     # Chunks at the same distance from those of one document are one repeat.
-    runs = found.groupBy("row", "keeper", (F.col("start") - F.col("keeper_start")).alias("shift")).agg(F.min("keeper_start").alias("first"), F.max(F.col("keeper_start") + F.col("words")).alias("last"))
+    runs = found.groupBy("id", "row", "keeper_id", "keeper", (F.col("start") - F.col("keeper_start")).alias("shift")).agg(F.min("keeper_start").alias("first"), F.max(F.col("keeper_start") + F.col("words")).alias("last"))
     start, end = F.floor(F.col("first") / AROUND) - 1, F.ceil(F.col("last") / AROUND) + 1
-    runs = checkpointed(runs.select("row", "keeper", "shift", (F.greatest(start, F.lit(0)) * AROUND).cast("int").alias("start"), (end * AROUND).cast("int").alias("end")))
-    asked = runs.select("keeper", "start", "end").distinct().groupBy("keeper").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    runs = checkpointed(runs.select("id", "row", "keeper_id", "keeper", "shift", (F.greatest(start, F.lit(0)) * AROUND).cast("int").alias("start"), (end * AROUND).cast("int").alias("end")))
+    asked = runs.select("keeper_id", "keeper", "start", "end").distinct().groupBy("keeper_id", "keeper").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     # A written table has a known size: while it is small, it is sent to all tasks, and no text moves.
-    keepers = docs.select(row.alias("keeper"), F.col(text_col).alias("text")).join(landed(asked, "asked-ranges"), "keeper")
-    pieces = keepers.select("keeper", F.explode(_pieces("text", "ranges")).alias("p")).select("keeper", "p.start", "p.end", "p.piece")
+    asked = landed(asked, "asked-ranges")
+    keepers = docs.join(asked, _same_row(docs, asked, row, "keeper", id_col, "keeper_id"))
+    pieces = keepers.select("keeper", F.explode(_pieces(docs[text_col], asked["ranges"])).alias("p")).select("keeper", "p.start", "p.end", "p.piece")
     # Rows that repeat an id and text give each piece again.
     compared = runs.join(pieces.dropDuplicates(["keeper", "start", "end"]), ["keeper", "start", "end"])
-    return compared.groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("shift")).alias("at"), "piece")).alias("repeats"))
+    return compared.groupBy("id", "row").agg(F.collect_list(F.struct((F.col("start") + F.col("shift")).alias("at"), "piece")).alias("repeats"))
+
+
+def _same_row(docs: DataFrame, other: DataFrame, row: str, other_row: str, id_col: str, other_id: str) -> Column:
+    """Joins rows by hash and id. Where both joins of a job move the texts, they have the same keys, and Spark moves them once."""
+    return (docs[row] == other[other_row]) & docs[id_col].eqNullSafe(other[other_id])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30) -> DataFrame:
@@ -166,10 +197,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     alike. A null text stays null. The two columns get underscores at their end
     where ``docs`` has such names.
     """
-    key, repeats, cleaned, passages, words = (unused(docs, n) for n in ("row", "repeats", "cleaned", "removed_passages", "removed_words"))
-    row = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
-    found = repeated_passages(docs, row, id_col, text_col).toDF(key, repeats)
-    joined = docs.withColumn(key, row).join(found, key, "left").withColumn(cleaned, _cleaned(text_col, repeats, min_words))
+    key, found_id, found_row, repeats, cleaned, passages, words = (unused(docs, n) for n in ("row", "found_id", "found_row", "repeats", "cleaned", "removed_passages", "removed_words"))
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col)))
+    found = repeated_passages(keyed, key, id_col, text_col).toDF(found_id, found_row, repeats)
+    joined = keyed.join(found, _same_row(keyed, found, key, found_row, id_col, found_id), "left").withColumn(cleaned, _cleaned(text_col, repeats, min_words))
     others = [F.col(f"`{c}`") if c != text_col else F.coalesce(F.col(f"{cleaned}.text"), F.col(text_col)).alias(c) for c in docs.columns]
     return joined.select(*others, F.coalesce(F.col(f"{cleaned}.passages"), F.lit(0)).alias(passages), F.coalesce(F.col(f"{cleaned}.words"), F.lit(0)).cast("bigint").alias(words))
 
