@@ -3,6 +3,10 @@
 An Aho-Corasick automaton over the pieces reports, at each position, all
 pieces that end there; each relaxes the best score of a segmentation up to
 that position. One pass finds the best segmentation of a text.
+
+The scores are those of the model. For a unigram model the result equals that
+of its own encoder. A BPE model is encoded by merges instead, so its encoder
+gives other pieces for the same text; decoding restores the text either way.
 """
 
 from __future__ import annotations
