@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import backfill, balances, calendar, collateral, customers, exposure, history, lending, mart, portfolio, postings, reconciliation, runs, schedules, snapshots, tables
+from daybook.plans import backfill, balances, calendar, collateral, customers, exposure, features, history, lending, mart, portfolio, postings, reconciliation, runs, schedules, snapshots, tables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -81,6 +81,7 @@ CASES = [
     (balances.balance_restatement_job, balances.BALANCE_RESTATEMENT_SQL),
     (balances.loan_average_balance_job, balances.LOAN_AVERAGE_BALANCE_SQL),
     (balances.balance_outliers_job, balances.BALANCE_OUTLIERS_SQL),
+    (features.customer_features_job, features.CUSTOMER_FEATURES_SQL),
 ]
 
 
