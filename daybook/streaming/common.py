@@ -28,10 +28,26 @@ def with_trigger(writer: DataStreamWriter, trigger: str = "available_now", inter
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parts the state is split into at least, so that it can spread when a cluster starts small and grows.
+LEAST_STATE_PARTS = 8
 
 
 def start_with_large_state(spark: SparkSession, writer: DataStreamWriter, trigger: str = "available_now") -> StreamingQuery:
-    """Start a stream whose state grows with the feed: it is kept in RocksDB, not on the JVM heap, unless the session names another store."""
+    """Start a stream whose state grows with the feed: it is kept in RocksDB, not on the JVM heap, unless the session names another store.
+
+    Every micro-batch opens and commits each part of the state, however few
+    rows it has. A new stream therefore splits its state by the cluster's cores,
+    not by the session's shuffle partitions, which suit large batch jobs; fewer
+    shuffle partitions are kept. A restarted stream keeps the parts it has.
+    """
     if spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    return with_trigger(writer, trigger).start()
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    parts = min(int(partitions), max(LEAST_STATE_PARTS, spark.sparkContext.defaultParallelism))
+    # The stream takes a copy of the settings when it starts.
+    spark.conf.set(SHUFFLE_PARTITIONS, parts)
+    try:
+        return with_trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

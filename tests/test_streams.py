@@ -138,3 +138,19 @@ def test_a_passing_read_error_quarantines_nothing(spark, sf001, tmp_path, monkey
     assert not os.path.exists(quarantine)
     snapshot_file_stream(spark, landing, store, quarantine, cp).awaitTermination()
     assert read_ingested(spark, store).count() == 100
+
+
+def test_stream_state_is_split_by_cores_not_by_shuffle_partitions(spark, sf001, tmp_path):
+    landing, cp = str(tmp_path / "landing"), str(tmp_path / "cp")
+    feed = read_table(spark, sf001, "loan_postings")
+    feed.coalesce(1).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        posting_totals_stream(spark, landing, str(tmp_path / "totals"), cp).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(cp, "state", "0")) if name.isdigit()]
+    assert 0 < len(parts) <= max(8, spark.sparkContext.defaultParallelism)
+    assert canon(read_totals(spark, str(tmp_path / "totals")).collect()) == canon(posting_daily_totals(feed).collect())
