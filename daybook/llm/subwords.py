@@ -61,9 +61,11 @@ class PieceCodec:
         best = [float("-inf")] * len(text) + [0.0]
         came: list[tuple[int, float, int]] = [(1, 0.0, -1)] * len(text)
         for end, found in self._ends(text):
-            score = best[end - found[0]] + found[1]
+            size, gain, _ = found
+            score = best[end - size] + gain
             if score > best[end]:
-                best[end], came[end] = score, found
+                best[end] = score
+                came[end] = found
         ids, at = [], len(text)
         while at:
             size, _, piece = came[at - 1]
@@ -74,7 +76,8 @@ class PieceCodec:
             elif not ids or ids[-1] != self.processor.unk_id():
                 ids.append(self.processor.unk_id())
             at -= size
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
     def _ends(self, text: str) -> Iterable[tuple[int, tuple[int, float, int]]]:
         """Pieces by their last position, longest first; letters that are no piece count as one, with a low score."""
