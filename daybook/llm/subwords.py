@@ -132,13 +132,21 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _encoded(texts: pa.Array, model: bytes) -> pa.Array:
+    lists = [_codec(model).encode(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *lists])))
+
+
+def _decoded(lists: pa.Array, model: bytes) -> pa.Array:
+    return pa.array([_codec(model).decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None for x in lists], pa.string())
+
+
 def encode_pieces(text: Column | str, model: bytes) -> Column:
     """Piece numbers of each text; none for null and empty texts."""
 
     def of(texts: pa.Array) -> pa.Array:
-        lists = [_codec(model).encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *lists])))
+        return _encoded(texts, model)
 
     return arrow_udf(of, "array<int>")(text)
 
@@ -147,14 +155,28 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     """Text of each list of piece numbers; null lists give null."""
 
     def of(lists: pa.Array) -> pa.Array:
-        return pa.array([_codec(model).decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None for x in lists], pa.string())
+        return _decoded(lists, model)
 
     return arrow_udf(of, "string")(ids)
 
 
+def encode_and_decode(text: Column | str, model: bytes) -> Column:
+    """A struct of each text's ``piece_ids`` and the text ``decoded`` from them.
+
+    Spark would run ``encode_pieces`` a second time for a ``decode_pieces`` of
+    its result, if the query also returns the piece numbers.
+    """
+
+    def of(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["piece_ids", "decoded"])
+
+    return arrow_udf(of, "piece_ids array<int>, decoded string")(text)
+
+
 def encoded_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece numbers of every text and the text they decode to: id, piece_ids, decoded. Repeated rows are all listed."""
-    return docs.select(F.col(id_col), encode_pieces(text_col, model).alias("piece_ids")).withColumn("decoded", decode_pieces("piece_ids", model))
+    return docs.select(F.col(id_col), encode_and_decode(text_col, model).alias("encoded")).select(id_col, "encoded.piece_ids", "encoded.decoded")
 
 
 def default_model() -> bytes:

@@ -176,6 +176,13 @@ def test_every_document_is_decoded_to_its_text(spark):
     assert sorted(r.decoded for r in rows) == ["", "", "A text.", "A text.", "long " * 5000]
 
 
+def test_texts_are_encoded_once_for_both_results(spark):
+    docs = spark.createDataFrame([(1, "A text."), (2, None)], "doc_id bigint, text string")
+    encoded = encoded_documents(docs, default_model()).select("piece_ids", F.size("piece_ids"), F.sha2("decoded", 256))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("(text#") == 1
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rng = random.Random(2)
     odd = ["", None, "x", "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40, "\r\n" * 70, "é" * 50_000, "0\r\n\r\n", prose(rng, 9000)]
