@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared work folder, ``spark.checkpoint.dir``.
 
@@ -63,6 +66,7 @@ def write_partitioned(
     dynamic: bool = False,
     files_per_partition: int | None = None,
     spread_by: str | Iterable[str] | None = None,
+    open_files: int = 0,
 ) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
@@ -73,7 +77,8 @@ def write_partitioned(
     partition columns plus a hash bucket of ``spread_by`` (a deterministic key,
     so a retried task routes every row the same way), which bounds the number
     of files per partition while a large partition still spreads over that
-    many tasks.
+    many tasks. A task keeps up to ``open_files`` partitions open at a time and
+    sorts only the rows of any others.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     if files_per_partition:
@@ -84,7 +89,13 @@ def write_partitioned(
     writer = df.write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, open_files or before)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def stored_names(spark: SparkSession, path: str) -> list[str]:

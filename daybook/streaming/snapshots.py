@@ -33,6 +33,8 @@ BROKEN_FILE_SIGNS = ("is not a Parquet file", "corrupt", "org.apache.parquet.for
 BROKEN_DATA_SIGNS = (*BROKEN_FILE_SIGNS, "org.apache.parquet.io.ParquetDecodingException", "could not decode", "FAILED_TO_UNCOMPRESS", "IndexOutOfBoundsException", "NegativeArraySizeException")
 # Files looked at side by side; each look is a small Spark job.
 FILES_AT_ONCE = 8
+# Reporting dates that a task writes side by side, without sorting its rows first.
+DATES_AT_ONCE = 32
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -107,7 +109,7 @@ def snapshot_file_stream(
         def load(files: list[str]) -> None:
             if files:
                 rows = session.read.schema(LOAN_SNAPSHOTS).parquet(*files).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-                write_partitioned(rows, store_path, [PARTITION, BATCH_COL], mode="overwrite", dynamic=True)
+                write_partitioned(rows, store_path, [PARTITION, BATCH_COL], mode="overwrite", dynamic=True, open_files=DATES_AT_ONCE)
 
         try:
             load(good)
@@ -117,13 +119,17 @@ def snapshot_file_stream(
                 raise
             bad += damaged
             load(good)
-        for i, (path, reason) in enumerate(bad):
-            target = f"{quarantine_path.rstrip('/')}/batch={batch_id}/file={i}"
+
+        def set_aside(number: int, path: str, reason: str) -> None:
+            target = f"{quarantine_path.rstrip('/')}/batch={batch_id}/file={number}"
             copy_file(session, path, target + "/rows/" + path.rsplit("/", 1)[-1])
             session.createDataFrame([(path, reason, batch_id)], "source string, reason string, batch_id bigint").write.mode(
                 "overwrite"
             ).json(target + "/reason")
 
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            list(pool.map(lambda k: set_aside(k, *bad[k]), range(len(bad))))
+
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
