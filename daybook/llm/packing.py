@@ -16,25 +16,35 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.tables import documents
 
-# Byte-level pre-tokenisation always starts a new token at such a space.
-_CUT = re.compile(r" (?=\S)")
-_TEXT_AT_ONCE = 1 << 20
+_TEXT_AT_ONCE = 1 << 23
 _CACHED_WORDS = 1_000_000
+_LONGEST_CACHED = 64
 _ID_BYTES = 4
 _WORDS_AT_ONCE = 2000
 
+# Words with no other white space than the space before them can be encoded joined.
+_SPACED_WORD = re.compile(r" \S+")
+_ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# The apostrophe stays with the word before it, since some tokenizers keep "'s" there.
+_ENDS_ALNUM = np.array([b < 128 and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
+# First bytes of characters that are surely no white space; the four others also begin some wide spaces.
+_NO_SPACE = np.array([not chr(b).isspace() if b < 128 else b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    The ids equal those of encoding the whole text, since tokens never reach
-    across a single space. Ids are little-endian unsigned 32-bit integers.
+    The ids equal those of encoding the whole text, since tokens reach neither
+    across the start of a space before a word nor from an ASCII letter or digit
+    to the punctuation or space after it. Texts that spell out an added token
+    are not cut. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,31 +54,68 @@ class WordEncoder:
         self.tokenizer = t = Tokenizer.from_str(tokenizer_json)
         # In byte-level vocabularies this letter stands for a space.
         self.spaced = np.array([(t.id_to_token(k) or "").startswith("Ġ") for k in range(t.get_vocab_size())])
+        self.added = "|".join(re.escape(token.content) for token in t.get_added_tokens_decoder().values())
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space: joined, then cut at the ids that start with one."""
-        plain = [w for w in words if " " not in w]
-        for k in range(0, len(plain), _WORDS_AT_ONCE):
-            some = plain[k : k + _WORDS_AT_ONCE]
-            ids = self._encode([" " + " ".join(some)])[0]
-            starts = np.flatnonzero(self.spaced[ids]) * _ID_BYTES
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; those that follow a space are joined, then cut at the ids that start with one."""
+        found = [b""] * len(words)
+        spaced, others = [], []
+        for k, word in enumerate(words):
+            (spaced if _SPACED_WORD.fullmatch(word) else others).append(k)
+        for at in range(0, len(spaced), _WORDS_AT_ONCE):
+            some = spaced[at : at + _WORDS_AT_ONCE]
+            ids = self._encode(["".join([words[k] for k in some])])[0]
+            starts = (np.flatnonzero(self.spaced[ids]) * _ID_BYTES).tolist()
             packed = ids.tobytes()
-            self.words.update(zip(some, [packed[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(packed)])]))
-        others = [w for w in words if " " in w]
-        self.words.update(zip(others, [ids.tobytes() for ids in self._encode([" " + w for w in others])]))
+            for k, a, b in zip(some, starts, [*starts[1:], len(packed)]):
+                found[k] = packed[a:b]
+        for k, ids in zip(others, self._encode([words[k] for k in others])):
+            found[k] = ids.tobytes()
+        return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_CUT.split(t) for t in texts]
-        starts = self._encode([s[0] for s in split])
+    def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        self._learn(list({w for s in split for w in s[1:]}.difference(self.words)))
-        known = self.words.__getitem__
-        return [start.tobytes() + b"".join(map(known, s[1:])) for start, s in zip(starts, split)]
+        found = list(map(self.words.get, words))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self._encode_words([words[k] for k in new])):
+            found[k] = ids
+            if len(words[k]) <= _LONGEST_CACHED:
+                self.words[words[k]] = ids
+        return found
+
+    def _word_starts(self, texts: pa.LargeStringArray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places in ``data``, the bytes of all texts, where a word or a text starts."""
+        starts = np.zeros(len(data), bool)
+        starts[:-1] = (data[:-1] == ord(" ")) & _NO_SPACE[data[1:]]
+        filled = bounds[:-1][np.diff(bounds) > 0]
+        starts[filled - 1] = False  # the last byte of a text, whatever the next one starts with
+        starts[1:] |= _ALNUM[data[:-1]] & _ENDS_ALNUM[data[1:]]
+        if self.added:
+            for k in np.flatnonzero(pc.match_substring_regex(texts, self.added)):
+                starts[bounds[k] : bounds[k + 1]] = False
+        starts[filled] = True
+        return np.flatnonzero(starts)
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        texts = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        _, bounds, content = texts.buffers()
+        bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if not len(texts) or bounds[0] == bounds[-1]:
+            return [b""] * len(texts)
+        content = content.slice(bounds[0], bounds[-1] - bounds[0])
+        bounds = bounds - bounds[0]
+        starts = self._word_starts(texts, np.frombuffer(content, np.uint8), bounds)
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, bounds[-1])), content).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        _, ends, packed = ids.buffers()
+        of_texts = np.frombuffer(ends, np.int64)[np.searchsorted(starts, bounds)]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(of_texts), packed]).to_pylist()
 
 
 @lru_cache(1)
@@ -132,18 +179,13 @@ class Packer:
             left -= size
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of a batch, about a million characters at a time."""
-    ids, texts, size = [], [], 0
-    for doc, text in zip(batch.column(0), batch.column(1)):
-        ids.append(doc.as_py())
-        texts.append(text.as_py() or "")
-        size += len(texts[-1])
-        if size >= _TEXT_AT_ONCE:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch, about eight million bytes of text at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // _TEXT_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", size: int = 1024, open_windows: int = 32, end_id: int = 0) -> DataFrame:
@@ -176,8 +218,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
 
         for batch in batches:
             id_arrow = batch.schema.field(0).type
-            for ids, texts in _chunks(batch):
-                for doc, encoded in zip(ids, encoder.encode(texts)):
+            for rows in _chunks(batch):
+                for doc, encoded in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1))):
                     packer.add(doc, encoded + end)
                 yield finished()
         packer.close()

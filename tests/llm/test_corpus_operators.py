@@ -310,3 +310,27 @@ def test_words_encoded_one_by_one_equal_whole_texts():
     texts = ["", " ", "  two  spaces ", "line\n next x  y", "it's 12 345 don't", " \t mixed \n\n end ", "é ü 漢字 🙂 x", "a " * 50, "tab\t tab"]
     plain = Tokenizer.from_str(default_tokenizer())
     assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(default_tokenizer()).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_odd_mixtures_encode_like_whole_texts():
+    from daybook.llm.packing import WordEncoder
+
+    rng = random.Random(3)
+    # Mixtures made up for this test.
+    parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "a", "Word", "12", "'s", "'", "it's", ".", ",", "_", "é", "ở", "“", "漢字", "🙂", "\u00a0", "\u2003", "\x1c", "\u0301", "<|endoftext|>"]
+    texts = [None, "x\n <|endoftext|> y", "a café\n", " <|endoftext|>", *["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]]
+    encoder = WordEncoder(default_tokenizer())
+    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [e.ids for e in whole]
+    assert encoder.encode([]) == [] and encoder.encode([None, ""]) == [b"", b""]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(monkeypatch):
+    from daybook.llm.packing import WordEncoder
+
+    given, encode = [], WordEncoder._encode
+    monkeypatch.setattr(WordEncoder, "_encode", lambda self, texts: given.extend(texts) or encode(self, texts))
+    encoder = WordEncoder(default_tokenizer())
+    encoder.encode(["one stone, two stone. A stone!", "my stone\nis a stone (red), no stone: none"])
+    encoder.encode(["this stone; that stone"])
+    assert "".join(given).count("stone") == 1
