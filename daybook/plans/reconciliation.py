posting_balance_reconciliation: keep each balance once, without room for sums

Symptom: tasks hold far more than the balances they read, and spill once memory is short.
Evidence: every balance was doubled into a closing and an opening row, and each of these got a hash table entry with room for seven decimal sums of postings. At 0.08 GB one task held up to 336 MB.
Fix: a balance stays one narrow row and finds the one before it through a window per loan, bounded by the reporting dates. The totals of postings, final already, are passed along only where a loan has any.
Effect: at 1 GB of input CPU 1088 -> 625 s, shuffle 3.84 -> 2.84 GB, spill 2.24 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 1678 -> 470 MB; at 6 GB of input CPU 5134 -> 2629 s, shuffle 22.96 -> 17.08 GB, spill 14.35 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1208 -> 503 MB; with hot keys, at 1 GB of input CPU 1044 -> 638 s, shuffle 3.81 -> 2.81 GB, spill 2.13 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 1678 -> 470 MB.

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import MONEY_TYPE, difference, exact_amount, read_money_double, read_money_if_exact
@@ -54,28 +54,45 @@ def posting_balance_reconciliation(snapshots: DataFrame, nets: DataFrame) -> Dat
 
     ``nets`` comes from :func:`posting_nets`. A loan without a row on a date
     has balance 0 there; an unreadable balance is NULL, and so are the change
-    and the gap. Each snapshot row is both the closing balance of its own
-    period and the opening balance of the next, so one aggregation brings all
-    sides together without joining the large tables.
+    and the gap. Each balance is kept once and finds the one before it through
+    a window per loan, which the calendar bounds.
     """
     loads = snapshots.select("loan_id", "mis_date_d", "etl_ts", read_money_if_exact("du_no_cuoi_ky").alias("exact"), read_money_double("du_no_cuoi_ky").alias("value"))
     latest = loads.groupBy("loan_id", "mis_date_d").agg(F.max_by("exact", "etl_ts").alias("exact"), F.max_by("value", "etl_ts").alias("value"))
-    calendar = reporting_calendar(snapshots)
-    dated = latest.join(F.broadcast(calendar), "mis_date_d")
-    sides = dated.select("loan_id", "exact", "value", F.explode(F.array(F.struct(F.col("mis_date_d"), F.lit(True).alias("closes")), F.struct(F.col("next_date").alias("mis_date_d"), F.lit(False).alias("closes")))).alias("s"))
     names = [f"net_{t.lower()}" for t in TXN_TYPES] + ["net"]
-    events = sides.select("loan_id", "s.*", "exact", "value").unionByName(nets.select("loan_id", "mis_date_d", *names), allowMissingColumns=True)
-    side = lambda column, closes: F.max(F.when(F.col("closes") == closes, F.col(column)))
-    balance = lambda column, closes, zero: F.when(F.count_if(F.col("closes") == closes) == 0, F.lit(0).cast(zero)).otherwise(side(column, closes))
-    found = events.where(F.col("mis_date_d").isNotNull()).groupBy("loan_id", "mis_date_d").agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast(MONEY_TYPE).alias(n) for n in names],
-        balance("exact", False, MONEY_TYPE).alias("prev_exact"), balance("value", False, "double").alias("prev_balance"),
-        balance("exact", True, MONEY_TYPE).alias("exact"), balance("value", True, "double").alias("balance"),
-    )
-    found = found.join(F.broadcast(calendar.select("mis_date_d", "prev_date").where(F.col("prev_date").isNotNull())), "mis_date_d")
-    change = difference(F.col("exact"), F.col("prev_exact"), F.col("balance"), F.col("prev_balance"))
-    gap = F.coalesce((F.col("exact") - F.col("prev_exact") - F.col("net")).cast("double"), change - F.col("net").cast("double"))
-    return found.select("loan_id", "mis_date_d", "prev_date", *[F.col(n).cast("double").alias(n) for n in names], "prev_balance", "balance", change.alias("balance_change"), gap.alias("gap"))
+    balances = latest.select("loan_id", "mis_date_d", F.struct("exact", "value").alias("balance"))
+    rows = balances.unionByName(nets.select("loan_id", "mis_date_d", F.struct(*names).alias("nets")), allowMissingColumns=True)
+    dated = rows.join(F.broadcast(reporting_calendar(snapshots)), "mis_date_d")
+
+    # On a date a loan has its postings, which have no balance and so sort first, its balance, or both.
+    by_loan = Window.partitionBy("loan_id").orderBy("mis_date_d", F.col("balance").asc_nulls_first())
+    reported = F.col("balance").isNotNull()
+    earlier = by_loan.rowsBetween(Window.unboundedPreceding, -1)
+    known = dated.withColumns({
+        "last_balance": F.last("balance", ignorenulls=True).over(earlier),
+        "last_reported": F.last(F.when(reported, F.col("mis_date_d")), ignorenulls=True).over(earlier),
+        "nets": F.coalesce("nets", F.when(F.lag("mis_date_d").over(by_loan) == F.col("mis_date_d"), F.lag("nets").over(by_loan))),
+        "following": F.lead("mis_date_d").over(by_loan),
+    })
+
+    def period(end: str, start: str, nets: Column, opening: Column, closing: Column) -> Column:
+        return F.struct(F.col(end).alias("mis_date_d"), F.col(start).alias("prev_date"), nets.alias("nets"), opening.alias("opening"), closing.alias("closing"))
+
+    zero = F.lit(0).cast(MONEY_TYPE)
+    no_postings, no_balance = F.struct(*[zero.alias(n) for n in names]), F.struct(zero.alias("exact"), F.lit(0.0).alias("value"))
+    opening = F.when(F.col("last_reported") == F.col("prev_date"), F.col("last_balance"))
+    own = period("mis_date_d", "prev_date", F.coalesce("nets", no_postings), F.coalesce(opening, no_balance), F.coalesce("balance", no_balance))
+    is_own = F.col("prev_date").isNotNull() & ~F.col("following").eqNullSafe(F.col("mis_date_d"))
+    # A loan with neither balance nor postings on the next date still closes there, at 0.
+    left = period("next_date", "mis_date_d", no_postings, F.col("balance"), no_balance)
+    has_left = reported & F.col("next_date").isNotNull() & ~F.col("following").eqNullSafe(F.col("next_date"))
+    periods = known.select("loan_id", F.explode(F.array(F.when(is_own, own), F.when(has_left, left))).alias("period"))
+    found = periods.where(F.col("period").isNotNull()).select("loan_id", "period.*")
+
+    exact, prev_exact, balance, prev_balance, net = (F.col(c) for c in ("closing.exact", "opening.exact", "closing.value", "opening.value", "nets.net"))
+    change = difference(exact, prev_exact, balance, prev_balance)
+    gap = F.coalesce((exact - prev_exact - net).cast("double"), change - net.cast("double"))
+    return found.select("loan_id", "mis_date_d", "prev_date", *[F.col(f"nets.{n}").cast("double").alias(n) for n in names], prev_balance.alias("prev_balance"), balance.alias("balance"), change.alias("balance_change"), gap.alias("gap"))
 
 
 def postings_outside_periods(nets: DataFrame) -> DataFrame:

@@ -50,6 +50,31 @@ def test_postings_explain_balance_changes(spark):
     assert "NestedLoop" not in nets._jdf.queryExecution().toString()
 
 
+def test_reconciliation_follows_each_loan_through_gaps(spark):
+    """Made-up rows with repeated loads, missing loan ids, dates and load times, and loans that leave, return or only have postings."""
+    rng = random.Random(3)
+    dates = [dt.date(2021, 6, 1) + dt.timedelta(7 * k) for k in range(5)]
+    loads = [(rng.choice([None, *range(12)]), rng.choice([None, *dates]), rng.choice(["N/A", None, "10", "20.5"]), rng.choice([None, 1, 2])) for _ in range(60)]
+    loads = list({(loan, date, load): (loan, date, text, load) for loan, date, text, load in loads}.values()) * 2 + [(99, d, "1", 1) for d in dates]
+    moves = [(k, rng.choice([None, *range(15)]), dates[0] + dt.timedelta(rng.randrange(-3, 32)), rng.choice([None, 1.5, 2.0])) for k in range(50)]
+    snapshots = spark.createDataFrame([(loan, date, None, None, None, None, text, None, None, load and dt.datetime(2021, 9, load)) for loan, date, text, load in loads], LOAN_SNAPSHOTS)
+    postings = spark.createDataFrame([posting(k, loan, day.isoformat(), amount) for k, loan, day, amount in moves], LOAN_POSTINGS)
+
+    newest = {(loan, date): text for loan, date, text, load in sorted(loads, key=lambda r: r[3] or 0) if date and load}
+    book = {(loan, date): None for loan, date, *_ in loads if date} | {k: float(v) if v and v != "N/A" else None for k, v in newest.items()}
+    expected = {}
+    for before, date in zip(dates, dates[1:]):
+        inside = [(loan, amount) for _, loan, day, amount in moves if before < day <= date]
+        for loan in {k[0] for k in book if k[1] in (before, date)} | {loan for loan, _ in inside}:
+            expected[loan, date] = (before, -sum(amount or 0 for who, amount in inside if who == loan), book.get((loan, before), 0), book.get((loan, date), 0))
+    nets = reconciliation.posting_nets(postings, spark.createDataFrame([("REPAY", "", -1)], POSTING_TYPES), snapshots)
+    found = reconciliation.posting_balance_reconciliation(snapshots, nets.checkpoint())
+    rows = found.collect()
+    assert {(r.loan_id, r.mis_date_d): (r.prev_date, r.net, r.prev_balance, r.balance) for r in rows} == expected and len(rows) == len(expected)
+    # The totals of postings are final: no balance may need room for sums of them.
+    assert "sum(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_arrears_settle_the_oldest_instalments_first(spark):
     """Made-up schedules and payments: part payment, overpayment, none, several instalments on one day, gaps in amounts."""
     rng = random.Random(8)
