snapshot_change_log: shuffle rows as stored, add calendar and text afterwards

Symptom: the log shuffles several times what it reads.
Evidence: after keeping the latest loads, all rows are shuffled again to their loan's window. They carried their values as arrays of text and the dates before and after each reporting date, 157 MB at 0.08 GB of input. The entries were then picked from arrays by a filter that Spark interprets row by row.
Fix: the second shuffle carries the stored columns only; the calendar is joined, by broadcast as before, and text is made after the window. Empty entries are dropped by a plain row filter.
Effect: at 1 GB of input CPU 722 -> 549 s, shuffle 4.37 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3307 -> 2369 s, shuffle 30.16 -> 25.55 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 758 -> 584 s, shuffle 4.40 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -68,21 +68,28 @@ def snapshot_change_log(snapshots: DataFrame) -> DataFrame:
     compared and kept as text, as stored. Each snapshot row finds its
     neighbours through one window per loan; no two large tables are joined.
     """
-    latest = snapshot_dedup_latest_load(snapshots.select("loan_id", "mis_date_d", "etl_ts", *LOGGED))
-    dated = latest.select("loan_id", "mis_date_d", F.array(*[F.col(c).cast("string") for c in LOGGED]).alias("values")).join(F.broadcast(reporting_calendar(snapshots)), "mis_date_d")
+    dated = snapshots.where(F.col("mis_date_d").isNotNull()).select("loan_id", "mis_date_d", "etl_ts", *LOGGED)
     by_loan = Window.partitionBy("loan_id").orderBy("mis_date_d")
-    before = F.when(F.lag("mis_date_d").over(by_loan) == F.col("prev_date"), F.lag("values").over(by_loan))
-    reported = F.coalesce(F.lead("mis_date_d").over(by_loan) == F.col("next_date"), F.lit(False))
-    known = dated.withColumns({"before": before, "leaves": F.col("next_date").isNotNull() & ~reported})
-
-    def entry(day: Column, change: Column, k: int, old: Column, new: Column) -> Column:
-        return F.struct(day.alias("mis_date_d"), F.lit(LOGGED[k]).alias("column_name"), change.alias("change"), old.alias("old_value"), new.alias("new_value"))
-
-    nothing, old, new = F.lit(None).cast("string"), F.col("before"), F.col("values")
-    is_new = old.isNull()
-    own = [F.when(is_new | ~old[k].eqNullSafe(new[k]), entry(F.col("mis_date_d"), F.when(is_new, "NEW").otherwise("CHANGED"), k, old[k], new[k])) for k in range(len(LOGGED))]
-    gone = [F.when(F.col("leaves"), entry(F.col("next_date"), F.lit("GONE"), k, new[k], nothing)) for k in range(len(LOGGED))]
-    return known.select("loan_id", F.explode(F.array_compact(F.array(*own, *gone))).alias("entry")).select("loan_id", "entry.*")
+    # Rows are shuffled to the window as they are stored; the calendar and the text of the values are added after it.
+    beside = snapshot_dedup_latest_load(dated).drop("etl_ts").withColumns({
+        "date_before": F.lag("mis_date_d").over(by_loan),
+        "date_after": F.lead("mis_date_d").over(by_loan),
+        **{f"{c}_before": F.lag(c).over(by_loan) for c in LOGGED},
+    })
+    known = beside.join(F.broadcast(reporting_calendar(snapshots)), "mis_date_d")
+    stayed = F.coalesce(F.col("date_before") == F.col("prev_date"), F.lit(False))
+    leaves = F.col("next_date").isNotNull() & ~F.col("date_after").eqNullSafe(F.col("next_date"))
+
+    def entry(day: str, column: str, change: Column, old: Column, new: Column) -> Column:
+        return F.struct(F.col(day).alias("mis_date_d"), F.lit(column).alias("column_name"), change.alias("change"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+
+    def own(c: str) -> Column:
+        old, new = F.col(f"{c}_before"), F.col(c)
+        return F.when(~stayed | ~old.eqNullSafe(new), entry("mis_date_d", c, F.when(stayed, "CHANGED").otherwise("NEW"), F.when(stayed, old), new))
+
+    gone = [F.when(leaves, entry("next_date", c, F.lit("GONE"), F.col(c), F.lit(None))) for c in LOGGED]
+    entries = known.select("loan_id", F.explode(F.array(*map(own, LOGGED), *gone)).alias("entry"))
+    return entries.where(F.col("entry").isNotNull()).select("loan_id", "entry.*")
 
 
 def book_on(log: DataFrame, day: dt.date | str) -> DataFrame:

@@ -135,6 +135,34 @@ def test_change_log_rebuilds_the_book(spark, sf001, day):
     assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, book.collect()), key=repr) != []
 
 
+def test_change_log_of_odd_rows(spark):
+    """Made-up rows with repeated loads, missing loan ids, dates and values, and loans that leave and return."""
+    rng = random.Random(4)
+    dates = [dt.date(2021, 6, 1) + dt.timedelta(9 * k) for k in range(5)]
+    days = [None, dt.date(2021, 1, 1), dt.date(2021, 1, 2)]
+    loads = {}
+    for _ in range(70):
+        loan, date, load = rng.choice([None, *range(12)]), rng.choice([None, *dates]), rng.choice([1, 2])
+        loads[loan, date, load] = (rng.choice([None, 1, 2]), *[rng.choice([None, "", "a", "a ", "A"]) for _ in range(4)], rng.choice(days), rng.choice(days))
+    loads |= {(99, date, 1): (1, "b", "c", "t", "1", None, None) for date in dates}
+    rows = [(loan, date, *values, dt.datetime(2021, 9, load)) for (loan, date, load), values in loads.items()]
+    book = {(loan, date): [None if v is None else str(v) for v in values] for (loan, date, load), values in sorted(loads.items(), key=lambda r: r[0][2])}
+
+    expected = set()
+    for before, date in zip([None, *dates], dates):
+        for loan in {k[0] for k in book}:
+            old, new = book.get((loan, before)) if before else None, book.get((loan, date))
+            change = "CHANGED" if old and new else "NEW" if new else "GONE"
+            pairs = zip(history.LOGGED, old or [None] * 7, new or [None] * 7) if old or new else []
+            expected |= {(loan, date, c, change, a, b) for c, a, b in pairs if a != b or change != "CHANGED"}
+    log = history.snapshot_change_log(spark.createDataFrame(rows * 2, LOAN_SNAPSHOTS))
+    found = [tuple(r) for r in log.collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    # The calendar is joined after the rows were shuffled to their loan's window, not sent along with them.
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("Window ")
+
+
 def test_sketches_stay_within_their_limits(spark, sf01, tmp_path):
     snapshots, path = read_table(spark, sf01, "loan_snapshots"), str(tmp_path / "sketches")
     balance_sketches.store_sketches(snapshots, path)
